@@ -73,6 +73,7 @@ def game_flow(actions: DataFrame) -> DataFrame:
         scored,
         ["game_id"],
         ["period", *ORDER_OF_PLAY],
+        totals={"step_no": F.lit(1)},
         previous={
             "last_lead": F.expr("nullif(lead, 0)"),
             "last_home": F.col("score_home"),
@@ -81,8 +82,8 @@ def game_flow(actions: DataFrame) -> DataFrame:
     )
     # The steps between consecutive scores add up to the difference between the periods' closing scores.
     return steps.groupBy("game_id", "period").agg(
-        F.max_by("score_home", F.struct(*ORDER_OF_PLAY)).alias("score_home"),
-        F.max_by("score_away", F.struct(*ORDER_OF_PLAY)).alias("score_away"),
+        F.expr("max_by(score_home, step_no) AS score_home"),
+        F.expr("max_by(score_away, step_no) AS score_away"),
         F.expr("sum(score_home - coalesce(last_home, 0L)) AS home_points"),
         F.expr("sum(score_away - coalesce(last_away, 0L)) AS away_points"),
         F.expr("count_if(sign(lead) * sign(last_lead) < 0) AS lead_changes"),

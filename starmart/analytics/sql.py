@@ -7,7 +7,8 @@ _POINTS = """CASE WHEN shot_result = 'Made'
 _SEASON = "year(full_date - INTERVAL 6 MONTH)::INT"
 
 _RESULTS = """
-SELECT *, unnest([home_team_id, away_team_id]) AS team_id, unnest([away_team_id, home_team_id]) AS opponent_id,
+SELECT *, unnest([home_team_id, away_team_id]) AS team_id,
+       unnest([away_team_id, home_team_id]) AS opponent_id,
        unnest([1, -1]) * (home_score::BIGINT - away_score) AS margin
 FROM unique_games
 WHERE game_status = 3 AND home_score IS NOT NULL AND away_score IS NOT NULL
@@ -145,7 +146,8 @@ WHERE order_number IS NOT NULL AND credited <> 0 AND stat IN (action_type, 'assi
 SHOT_CHART = over_model("""
 SELECT *, made / attempts AS field_goal_pct, sum(made) OVER cell / sum(attempts) OVER cell AS overall_pct
 FROM (
-    SELECT team_id, least(floor(x_coord / 10), 9)::INT AS cell_x, least(floor(y_coord / 10), 9)::INT AS cell_y,
+    SELECT team_id, least(floor(x_coord / 10), 9)::INT AS cell_x,
+           least(floor(y_coord / 10), 9)::INT AS cell_y,
            count(*) AS attempts, count(*) FILTER (shot_result = 'Made') AS made
     FROM unique_actions
     WHERE is_field_goal AND team_id IS NOT NULL AND shot_result IN ('Made', 'Missed')
@@ -187,11 +189,11 @@ SELECT game_id, possession AS team_id, count(*) AS possessions, count(scored) AS
 FROM (
     SELECT game_id, possession, sum({_POINTS}) FILTER (team_id = possession) AS scored
     FROM (
-        SELECT *, row_number() OVER (PARTITION BY game_id ORDER BY order_number, action_number)
-            - row_number() OVER (PARTITION BY game_id, period, possession ORDER BY order_number, action_number)
-            AS run
+        SELECT *, row_number() OVER game - row_number() OVER with_ball AS run
         FROM unique_actions
         WHERE order_number IS NOT NULL AND period IS NOT NULL AND possession <> 0
+        WINDOW game AS (PARTITION BY game_id ORDER BY order_number, action_number),
+               with_ball AS (PARTITION BY game_id, period, possession ORDER BY order_number, action_number)
     )
     GROUP BY game_id, period, possession, run
 )

@@ -12,7 +12,7 @@ PLAYERS_ON_COURT = 5
 REGULAR_PERIODS = 4
 PERIOD_SECONDS = 12 * 60
 
-CLOCK = r"^(\d{2}):(\d{2})\z"
+CLOCK = r"^\d{2}:\d{2}\z"
 
 
 def names_someone(id_column: str) -> Column:
@@ -41,8 +41,13 @@ def home_lead() -> Column:
     return F.col("score_home").cast("bigint") - F.col("score_away")
 
 
+def has_readable_clock() -> Column:
+    """Whether an action's clock is of the form MM:SS."""
+    return F.col("clock").rlike(CLOCK)
+
+
 def seconds_left_in_game() -> Column:
-    """Seconds until regular time, or the current overtime, runs out; null for an unreadable clock."""
-    minutes, seconds = (F.regexp_extract("clock", CLOCK, part).try_cast("int") for part in (1, 2))
+    """Seconds until regular time, or the current overtime, runs out, given a readable clock."""
+    minutes, seconds = (F.substring("clock", start, 2).try_cast("int") for start in (1, 4))
     periods_to_come = F.greatest(REGULAR_PERIODS - F.col("period").cast("bigint"), F.lit(0))
     return periods_to_come * PERIOD_SECONDS + minutes * 60 + seconds

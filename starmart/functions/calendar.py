@@ -30,7 +30,7 @@ def season_of(date: Column) -> Column:
 
 
 def floor_to_minutes(time: Column, minutes: int) -> Column:
-    """Round a wall-clock time down to a multiple of `minutes` past the hour."""
+    """Truncate a wall-clock time to a multiple of `minutes` past the hour."""
     minute = F.minute(time)
     return F.make_timestamp_ntz(
         F.year(time), F.month(time), F.dayofmonth(time), F.hour(time), minute - minute % minutes, F.lit(0)

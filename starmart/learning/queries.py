@@ -9,7 +9,7 @@ from starmart.learning import plus_minus, shots, styles, win_probability
 from starmart.model.star import StarModel
 from starmart.model.tables import ACTIONS
 from starmart.sources.delivery import NEXT_DELIVERY
-from starmart.storage.scratch import checkpoint, scratch_folder
+from starmart.storage.scratch import checkpoint, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 def score_new_shots(spark: SparkSession, folder: str) -> DataFrame:
     """Store a shot model, and give the chance of each shot in the newly delivered games."""
     history = StarModel.landed(spark, folder)
-    model_path = f"{scratch_folder(spark, 'models')}/shots"
+    model_path = scratch_path(spark, "shots")
     shots.train_shot_model(history.actions, model_path)
     scored = checkpoint(shots.score_shots(_actions_of_new_games(spark, folder, history), model_path))
     log.info("Scored %d shots with a mean squared error of %s", *shots.prediction_error(scored))
@@ -27,7 +27,7 @@ def score_new_shots(spark: SparkSession, folder: str) -> DataFrame:
 def trace_new_games(spark: SparkSession, folder: str) -> DataFrame:
     """Store a win-probability model, and trace the home side's chance through the newly delivered games."""
     history = StarModel.landed(spark, folder)
-    model_path = f"{scratch_folder(spark, 'models')}/win_probability"
+    model_path = scratch_path(spark, "win_probability")
     win_probability.train_win_model(history.actions, history.games, model_path)
     return win_probability.trace_win_probability(_actions_of_new_games(spark, folder, history), model_path)
 
@@ -35,7 +35,7 @@ def trace_new_games(spark: SparkSession, folder: str) -> DataFrame:
 def player_styles(spark: SparkSession, folder: str, summary_path: str | None = None) -> DataFrame:
     """Each regular player's rates and style. The styles' sizes and mean rates go to `summary_path`."""
     assigned = styles.assign_styles(styles.per36_profiles(StarModel.landed(spark, folder).player_lines))
-    summary_path = summary_path or f"{scratch_folder(spark, 'models')}/styles"
+    summary_path = summary_path or scratch_path(spark, "styles")
     styles.describe_styles(assigned).write.parquet(summary_path)
     log.info("Wrote the styles' sizes and mean rates to %s", summary_path)
     return assigned

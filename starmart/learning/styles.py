@@ -27,8 +27,8 @@ def per36_profiles(player_stats: DataFrame, min_minutes: int = 100) -> DataFrame
 def assign_styles(profiles: DataFrame, styles: int = 5, seed: int = 1) -> DataFrame:
     """Add each profile's `cluster`, by k-means on rates standardised so that each counts equally."""
     moments = {f"{rate}_{kind}": f"{kind}({rate})" for rate in RATES for kind in ("avg", "stddev_pop")}
-    profiles, found = checkpoint_and_measure(profiles, players="count(*)", **moments)
-    if not found["players"]:
+    profiles, found = checkpoint_and_measure(profiles, **moments)
+    if not any(found[f"{rate}_stddev_pop"] for rate in RATES):
         return profiles.withColumn("cluster", F.lit(0))
 
     standardised = [

@@ -13,6 +13,7 @@ from starmart.functions.basketball import (
     PERIOD_SECONDS,
     REGULAR_PERIODS,
     has_final_score,
+    has_readable_clock,
     home_lead,
     seconds_left_in_game,
 )
@@ -36,14 +37,14 @@ _SITUATION = ["margin", "share_left"]
 
 def game_states(actions: DataFrame) -> DataFrame:
     """The actions after which score, period and clock are all known, each with its situation."""
-    states = actions.select(
+    states = actions.where(has_readable_clock()).select(
         "game_id",
         "action_number",
         "period",
         "clock",
         home_lead().alias("lead"),
         seconds_left_in_game().alias("seconds_left"),
-    ).where("period > 0 AND lead IS NOT NULL AND seconds_left IS NOT NULL")
+    ).where("period > 0 AND lead IS NOT NULL")
     return states.selectExpr(
         "* EXCEPT (seconds_left)",
         f"greatest(-{DECISIVE_LEAD}, least(lead, {DECISIVE_LEAD})) AS margin",

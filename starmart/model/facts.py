@@ -74,14 +74,16 @@ def build_player_stats(boxscore: DataFrame, carry: tuple[str, ...] = ()) -> Data
         carry: Further columns of `boxscore` to repeat on each of its players.
     """
     lists = {
-        "player_id": "{side}Team_players.personId",
+        # The lambda also keeps these lists out of whole-stage code generation, which would extract them
+        # anew for every player, in one method too large for the JVM to compile.
+        "player_id": "transform({side}Team_players.personId, id -> nullif(id, 0))",
         **copied(["jersey_num", "position", "starter"], "{side}Team_players."),
         **copied(PLAYER_MEASURES, "{side}Team_players.statistics."),
     }
     header = {"game_id": "gameId", "team_id": "{side}Team_teamId", "feed_row": "feedRow"}
     sides = unpivot_sides(boxscore, header | {name: name for name in carry} | lists)
     columns = {name: name for name in [*PLAYER_STATS.columns, *SOURCE_ORDER, *carry]}
-    listed = unnest(sides, list(lists)).where(names_someone("player_id"))
+    listed = unnest(sides, list(lists)).where("player_id IS NOT NULL")
     return project(listed, columns | {"starter": "starter <=> '1'"})
 
 

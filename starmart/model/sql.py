@@ -30,7 +30,8 @@ def whole_number(value: str, type_name: str = "INT") -> str:
 
 
 def _number(value: str) -> str:
-    return f"CASE WHEN NOT isnan({value}) THEN {value} END"
+    """NaN is found as text, since DuckDB may answer `isnan` from file statistics, which leave NaN out."""
+    return f"CASE WHEN {value}::VARCHAR NOT LIKE '%nan' THEN {value} END"
 
 
 def _both_sides(select: str) -> str:

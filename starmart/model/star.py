@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.model import dimensions, facts
 from starmart.model.lineage import first_delivered
@@ -20,9 +21,7 @@ from starmart.model.tables import (
     TEAM_STATS,
     TEAMS,
 )
-from starmart.operators.keys import keep_first
 from starmart.sources.delivery import FIRST_DELIVERY, Delivery
-from starmart.sources.feeds import FEED_ROW
 
 # Each table's builder, and the feeds that it takes.
 _RECIPES = {
@@ -99,7 +98,9 @@ class StarModel(Mapping[str, DataFrame]):
     @cached_property
     def first_player_lists(self) -> DataFrame:
         """All player rows of each game's first box score, players listed twice included."""
-        return facts.build_player_stats(keep_first(self.feeds["boxscore"], ["gameId"], [FEED_ROW]))
+        by_game = self.feeds["boxscore"].where("gameId IS NOT NULL").groupBy("gameId")
+        first_rows = by_game.agg(F.expr("min(feedRow) AS feed_row"))
+        return self[PLAYER_STATS.name].join(first_rows, "feed_row", "left_semi")
 
     @cached_property
     def actions(self) -> DataFrame:

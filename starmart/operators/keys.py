@@ -7,9 +7,36 @@ from pyspark.sql import functions as F
 
 from starmart.functions.convert import quote
 
+# This many ids, or pairs of them, take a few tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
+
 _RANK = "_rank"
 
 
+class KeySet:
+    """Keys to look up in a much larger table, measured once so that the lookup can be cheap.
+
+    Few keys are broadcast, which spares the table a shuffle; more take an ordinary join. The range of the
+    first column lets a Parquet scan skip the files that lie outside it.
+    """
+
+    def __init__(self, keys: DataFrame):
+        self.columns = keys.columns
+        leading = F.col(self.columns[0])
+        self.size, lowest, highest = keys.agg(F.expr("count(*)"), F.min(leading), F.max(leading)).first()
+        self.in_range = leading.between(F.lit(lowest), F.lit(highest))
+        self.is_broadcast = self.size <= MAX_BROADCAST_KEYS
+        self._keys = F.broadcast(keys) if self.is_broadcast else keys
+
+    def select_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that hold one of the keys."""
+        return rows.where(self.in_range).join(self._keys, self.columns, "left_semi")
+
+    def remove_from(self, rows: DataFrame) -> DataFrame:
+        """The rows that hold none of the keys."""
+        return rows.join(self._keys, self.columns, "left_anti")
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """Whether at least one of `columns` is null."""
     return F.expr(" OR ".join(f"{quote(name)} IS NULL" for name in columns))

@@ -5,7 +5,6 @@ These show what a load would do without touching a real warehouse. Every result
 
 import datetime as dt
 import logging
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,6 @@ from starmart.quality.queries import AS_OF
 from starmart.quality.report import summarise
 from starmart.schema import BIGINT, STRING, literal_rows, record
 from starmart.sources.delivery import FIRST_DELIVERY, JSON_EXPORT, NEXT_DELIVERY, Delivery, landing_path
-from starmart.storage.scratch import scratch_folder
 from starmart.warehouse.database import Database, publish_tables
 from starmart.warehouse.gates import DeliveryRejected
 from starmart.warehouse.inventory import daily_inventory, game_inventory
@@ -143,7 +141,7 @@ def publish_to_database(spark: SparkSession, folder: str) -> DataFrame:
     scratch space, which only works where the executors share the application's process.
     """
     url = spark.conf.get(DATABASE_URL_SETTING, None)
-    database = Database(url) if url else Database.embedded(urlparse(scratch_folder(spark, "database")).path)
+    database = Database(url) if url else Database.embedded(spark)
     warehouse = _loaded_warehouse(spark, folder)
     publish_tables(spark, database, warehouse, LoadMode.FULL_REFRESH)
     load = run_etl(warehouse, Delivery.landed(spark, folder, NEXT_DELIVERY), validate=False).load

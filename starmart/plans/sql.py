@@ -16,7 +16,8 @@ def _fill(template: str, table: str) -> str:
     """Put a table's name, key and test for complete rows in place of `@table`, `@key` and `@complete`."""
     spec = TABLES[table]
     complete = " AND ".join(f"{column} IS NOT NULL" for column in spec.required)
-    return template.replace("@table", table).replace("@key", ", ".join(spec.key)).replace("@complete", complete)
+    key = ", ".join(spec.key)
+    return template.replace("@table", table).replace("@key", key).replace("@complete", complete)
 
 
 def _per_table(template: str) -> str:
@@ -30,7 +31,8 @@ def _stage(stage: str, template: str, tables: Iterable[str] = TABLES) -> dict[st
 def _screening(built: Mapping[str, str], before: str, after: str) -> dict[str, str]:
     """In the stage `<before>_screened` between the two, a game lacks its arena if that is incomplete."""
     loadable = _fill(f"SELECT arena_id FROM {before}_@table WHERE @complete", "dim_arenas")
-    games = f"SELECT * REPLACE (IF(arena_id IN ({loadable}), arena_id, NULL) AS arena_id) FROM {before}_@table"
+    arena_id = f"IF(arena_id IN ({loadable}), arena_id, NULL) AS arena_id"
+    games = f"SELECT * REPLACE ({arena_id}) FROM {before}_@table"
     complete = f"SELECT * FROM {before}_screened_@table WHERE @complete"
     return (
         {f"{before}_{name}": sql for name, sql in built.items()}
@@ -144,7 +146,8 @@ FROM offered_@table
 STRICT_LOAD = using(
     _STAGES,
     f"""
-    SELECT * EXCLUDE (rows_if_merged, accepted), IF(accepted, rows_if_merged, rows_before) rows_after, accepted
+    SELECT * EXCLUDE (rows_if_merged, accepted),
+           IF(accepted, rows_if_merged, rows_before) AS rows_after, accepted
     FROM (
         SELECT *, sum(missing_value_rows + repeated_keys) OVER () = 0 AS accepted
         FROM ({_per_table(_FAULT_COUNTS)})
@@ -197,7 +200,7 @@ count(*) - (SELECT count(*) FROM first_@table) AS quarantined_rows
 FROM built_screened_@table WHERE @complete
 """
 _INCOMPLETE_ROWS = " UNION ALL ".join(
-    f"SELECT '{name}', 'missing_value', '{column}', count(*) FROM built_screened_{name} WHERE {column} IS NULL"
+    f"SELECT '{name}', 'missing_value', '{column}', count(*) - count({column}) FROM built_screened_{name}"
     for name, spec in TABLES.items()
     for column in spec.required
 )

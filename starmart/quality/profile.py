@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from starmart.functions.convert import convert, quote
+from starmart.operators.keys import KeySet
 from starmart.schema import BIGINT, BINARY, STRING, TableSpec, literal_rows, record, types_of
 from starmart.storage.table import StoredTable
 
@@ -52,7 +53,8 @@ def store_action_sketches(sketches: StoredTable, delivery: str, actions: DataFra
             F.expr(f"{_sketch('game_id', 'action_number')} AS actions"),
         )
     )
-    sketches.upsert(per_team, scope=literal_rows(actions.sparkSession, [[delivery]], record(delivery=STRING)))
+    this_delivery = literal_rows(actions.sparkSession, [[delivery]], record(delivery=STRING))
+    sketches.upsert(per_team, scope=KeySet(this_delivery))
 
 
 def estimate_distinct(sketches: DataFrame) -> DataFrame:

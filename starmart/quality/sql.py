@@ -22,7 +22,7 @@ CHECKS = {
     """,
     6: "SELECT DISTINCT game_id FROM fact_team_game_stats ANTI JOIN fact_games USING (game_id)",
     7: "SELECT game_id, arena_id FROM fact_games ANTI JOIN dim_arenas USING (arena_id)",
-    8: "SELECT game_id, home_score, away_score FROM fact_games WHERE list_count([home_score, away_score]) < 2",
+    8: "SELECT game_id, home_score, away_score FROM fact_games WHERE (home_score = away_score) IS NULL",
     9: """
         SELECT game_id, player_id, points, rebounds_total, assists FROM fact_player_game_stats
         WHERE least(points, rebounds_total, assists) < 0
@@ -39,8 +39,10 @@ CHECKS = {
     13: """
         SELECT DISTINCT game_id, home_score, away_score, home_team_points, away_team_points
         FROM fact_games
-        NATURAL JOIN (SELECT game_id, points AS home_team_points FROM fact_team_game_stats WHERE is_home_team)
-        NATURAL JOIN (SELECT game_id, points away_team_points FROM fact_team_game_stats WHERE NOT is_home_team)
+        JOIN (SELECT game_id, points AS home_team_points FROM fact_team_game_stats WHERE is_home_team)
+            USING (game_id)
+        JOIN (SELECT game_id, points AS away_team_points FROM fact_team_game_stats WHERE NOT is_home_team)
+            USING (game_id)
         WHERE home_score <> home_team_points OR away_score <> away_team_points
     """,
     14: """

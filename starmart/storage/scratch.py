@@ -1,39 +1,47 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.storage.files import FileSystem
+from starmart.storage.files import FileSystem, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="starmart-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts until the application ends."""
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return tempfile.gettempdir()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in this application's own part of the shared folder, which goes when it ends."""
     parent = shared_folder(spark)
-    return FileSystem(spark, parent).create_temporary_folder(parent, f"starmart-{purpose}")
+    owner = (spark.sparkContext.applicationId, parent)
+    if owner not in _application_folders:
+        _application_folders[owner] = FileSystem(spark, parent).create_temporary_folder(parent, "starmart")
+    return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and cut their lineage, keeping them in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute `rows` now and cut their lineage, by writing them to the shared folder as Parquet.
+
+    Unlike `DataFrame.checkpoint`, this tells the optimiser their true size. Estimates carried through the
+    joins of an iterative job grow until merely calculating with them takes longer than the job.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "checkpoint")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def checkpoint_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

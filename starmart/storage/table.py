@@ -15,11 +15,13 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from posixpath import basename
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.conform import conform
+from starmart.operators.keys import KeySet
 from starmart.operators.reshape import stack
 from starmart.schema import TableSpec, literal_rows
 from starmart.storage.files import PARQUET_SUFFIX, FileSystem, literal_path
@@ -78,16 +80,6 @@ class StoredTable:
         """The rows of the latest version, or of `version`, in the declared types."""
         return self.scan((version or self.version()).files)
 
-    def read_near(self, rows: DataFrame, column: str | None = None) -> DataFrame:
-        """The stored rows within the range that `rows` span in `column`, by default the key's first.
-
-        Use it before joining a small batch to a large table: Parquet's statistics then let the scan skip
-        all the files that lie outside the range.
-        """
-        column = column or self.spec.cluster_column
-        lowest, highest = rows.agg(F.min(column), F.max(column)).first()
-        return self.read().where(F.col(column).between(F.lit(lowest), F.lit(highest)))
-
     def scan(self, files: Sequence[str]) -> DataFrame:
         """The rows of some of the table's files."""
         if not files:
@@ -102,20 +94,18 @@ class StoredTable:
         """Create the table empty, unless it exists."""
         self.publish(self.plan_append(Batch()))
 
-    def append(self, rows: DataFrame, progress: tuple[str, int] | None = None) -> Change:
-        """Add rows, without looking at their keys.
-
-        Args:
-            progress: A streaming writer's name and batch id. A batch that is replayed is added only once.
-        """
-        replayed = progress and self.version().progress.get(progress[0], -1) >= progress[1]
-        return self.publish(self.plan_append(Batch() if replayed else self.write(rows)), progress)
+    def append(self, rows: DataFrame) -> Change:
+        """Add rows, without looking at their keys."""
+        return self.publish(self.plan_append(self.write(rows)))
 
     def insert_new(self, rows: DataFrame) -> Change:
         """Add those of the rows, one per key, whose key is not stored yet."""
-        return self.append(rows.join(self.read_near(rows), list(self.spec.key), "left_anti"))
+        batch = self.write(rows)
+        keys = self.scan(batch.files).select(*self.spec.key)
+        stored = KeySet(keys).select_from(self.read()).select(*self.spec.key)
+        return self.publish(self.plan_append(self.without(batch, KeySet(stored))))
 
-    def upsert(self, rows: DataFrame, scope: DataFrame | None = None) -> Change:
+    def upsert(self, rows: DataFrame, scope: KeySet | None = None) -> Change:
         """Add rows, one per key, in place of the stored rows with their keys or within `scope`."""
         return self.publish(self.plan_upsert(self.write(rows), scope))
 
@@ -151,19 +141,31 @@ class StoredTable:
         """The data files in one of the table's folders."""
         return [f"{folder}/{name}" for name in self._fs.file_names(f"{self.path}/{folder}", PARQUET_SUFFIX)]
 
-    def write(self, rows: DataFrame) -> Batch:
-        """Write rows by column name into evenly sized, clustered files, without publishing them."""
+    def write(self, rows: DataFrame, *, clustered: bool = False) -> Batch:
+        """Write rows by column name into evenly sized, sorted files, without publishing them.
+
+        Args:
+            clustered: The rows are partitioned like the table's files already, and need no shuffle.
+        """
+        rows = conform(rows, self.spec.schema, strict=True)
+        if not clustered:
+            rows = rows.hint("rebalance", F.col(self.spec.cluster_column))
         folder, written = self.new_folder(), Observation()
-        (
-            conform(rows, self.spec.schema, strict=True)
-            .hint("rebalance", F.col(self.spec.cluster_column))
-            .sortWithinPartitions(*self.spec.file_order)
-            .observe(written, F.expr("count(*) AS rows"))
-            .write.parquet(f"{self.path}/{folder}")
-        )
+        in_order = rows.sortWithinPartitions(*self.spec.file_order)
+        in_order.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.path}/{folder}")
         count = written.get["rows"]
         return Batch(self.files_in(folder), count) if count else Batch()
 
+    def without(self, batch: Batch, *unwanted: KeySet) -> Batch:
+        """A batch less the rows with some keys. It is written anew only if there are such keys."""
+        unwanted = tuple(keys for keys in unwanted if keys.size)
+        if not unwanted or not batch.files:
+            return batch
+        rows = self.scan(batch.files)
+        for keys in unwanted:
+            rows = keys.remove_from(rows)
+        return self.write(rows, clustered=all(keys.is_broadcast for keys in unwanted))
+
     def plan_append(self, batch: Batch) -> Change:
         """The change that adds `batch` to the stored rows."""
         base = self.version()
@@ -174,7 +176,7 @@ class StoredTable:
         base = self.version()
         return Change(base, batch.files, batch, self.read(base).count() if base.files else 0)
 
-    def plan_upsert(self, batch: Batch, scope: DataFrame | None = None) -> Change:
+    def plan_upsert(self, batch: Batch, scope: KeySet | None = None) -> Change:
         """The change that adds `batch` and removes the stored rows that it replaces.
 
         A pass over the key columns finds the files that hold such rows, and only those are rewritten.
@@ -184,31 +186,28 @@ class StoredTable:
             scope: Values of the key's first column whose stored rows all go, replaced or not.
         """
         base = self.version()
-        if not base.files or (not batch.files and scope is None):
+        claims = self._claims(batch, scope) if base.files else []
+        if not claims:
             return Change(base, [*base.files, *batch.files], batch)
 
-        # No stored row matches two claims, so none is counted twice.
-        claims = [self.scan(batch.files).select(*self.spec.key)]
-        if scope is not None:
-            scope = scope.select(self.spec.cluster_column)
-            claims = [scope, claims[0].join(scope, self.spec.cluster_column, "left_anti")]
-
         stored_keys = self.read(base).select(*self.spec.key, "_metadata.file_name")
-        replaced = stack(stored_keys.join(claim, claim.columns, "left_semi") for claim in claims)
+        replaced = stack(claim.select_from(stored_keys) for claim in claims)
         replaced_per_file = dict(replaced.groupBy("file_name").count().collect())
-        touched = {file for file in base.files if file.rpartition("/")[2] in replaced_per_file}
-
-        files = [file for file in base.files if file not in touched]
-        if touched:
-            survivors = self.scan(sorted(touched))
-            for claim in claims:
-                survivors = survivors.join(claim, claim.columns, "left_anti")
-            files += self.write(survivors).files
-        return Change(base, [*files, *batch.files], batch, sum(replaced_per_file.values()))
+        touched = [file for file in base.files if basename(file) in replaced_per_file]
+        untouched = [file for file in base.files if basename(file) not in replaced_per_file]
+        survivors = self.without(Batch(touched), *claims)
+        files = [*untouched, *survivors.files, *batch.files]
+        return Change(base, files, batch, sum(replaced_per_file.values()))
 
     def publish(self, change: Change, progress: tuple[str, int] | None = None) -> Change:
-        """Make a change visible, in one step. One that changes nothing adds no version."""
+        """Make a change visible, in one step. One that changes nothing adds no version.
+
+        Args:
+            progress: A streaming writer's name and batch id. A batch that is replayed is applied only once.
+        """
         base = change.base
+        if progress and base.progress.get(progress[0], -1) >= progress[1]:
+            return Change(base, base.files)
         if base.number and list(change.files) == list(base.files):
             return change
         advanced = dict([progress]) if progress else {}
@@ -220,5 +219,11 @@ class StoredTable:
             raise ConcurrentChangeError(message) from error
         return change
 
+    def _claims(self, batch: Batch, scope: KeySet | None) -> list[KeySet]:
+        """What an upsert displaces: the scope, and the batch's keys outside it. No row matches both."""
+        keys = self.scan(batch.files).select(*self.spec.key)
+        claims = [scope, KeySet(scope.remove_from(keys))] if scope else [KeySet(keys)]
+        return [claim for claim in claims if claim.size]
+
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

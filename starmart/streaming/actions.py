@@ -1,16 +1,15 @@
 """Keeping a stored action table current, with each action exactly once."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.model.facts import build_actions
-from starmart.model.lineage import first_delivered
 from starmart.model.tables import ACTIONS
-from starmart.operators.keys import any_null
+from starmart.operators.keys import KeySet
 from starmart.schema import BIGINT, TableSpec, record, types_of
 from starmart.storage.table import StoredTable
 from starmart.streaming.runner import StreamJob, stream_id
-from starmart.warehouse.screening import MISSING_VALUE, as_quarantine_records
+from starmart.warehouse.screening import MISSING_VALUE, stage
+from starmart.warehouse.store import QUARANTINE
 
 # Each action keeps its `feed_row`, so that an earlier version can displace it whenever that arrives.
 LIVE_ACTIONS = TableSpec(
@@ -21,6 +20,9 @@ LIVE_ACTIONS = TableSpec(
     sort_by=ACTIONS.sort_by,
 )
 
+# A table has one writer, so the stream does not share the quarantine of batch loads.
+LIVE_QUARANTINE = QUARANTINE.extended("live_quarantine")
+
 
 def ingest_actions(pbp: DataFrame, actions: StoredTable, quarantine: StoredTable) -> StreamJob:
     """Store the first-sent version of each action in `actions`, and rows without a key in `quarantine`.
@@ -29,12 +31,15 @@ def ingest_actions(pbp: DataFrame, actions: StoredTable, quarantine: StoredTable
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        keyless = batch.where(any_null(ACTIONS.key)).withColumn("reason", F.lit(MISSING_VALUE))
-        records = as_quarantine_records(keyless, actions.spec, f"batch-{batch_id}")
-        quarantine.append(records, progress=(stream_id(batch), batch_id))
-
-        stored = actions.read_near(batch).selectExpr(*ACTIONS.key, "feed_row AS stored_row")
-        contested = first_delivered(batch, ACTIONS.key).join(stored, list(ACTIONS.key), "left")
-        actions.upsert(contested.where("stored_row IS NULL OR feed_row < stored_row"))
+        staged = stage(batch, actions)
+        if staged.missing_value.rows:
+            keyless = quarantine.write(staged.quarantine_records(f"batch-{batch_id}", [MISSING_VALUE]))
+            quarantine.publish(quarantine.plan_append(keyless), progress=(stream_id(batch), batch_id))
+
+        incoming = actions.scan(staged.accepted.files).select(*ACTIONS.key, "feed_row")
+        rivals = KeySet(incoming.drop("feed_row")).select_from(actions.read())
+        contested = incoming.join(rivals.selectExpr(*ACTIONS.key, "feed_row AS stored"), list(ACTIONS.key))
+        resent = KeySet(contested.where("stored <= feed_row").select(*ACTIONS.key))
+        actions.publish(actions.plan_upsert(actions.without(staged.accepted, resent)))
 
     return StreamJob(build_actions(pbp), apply)

@@ -42,8 +42,7 @@ def raise_alerts(pbp: DataFrame, games: DataFrame, players: DataFrame, alerts: S
 
     # Joining per batch lets Spark adapt to the many actions without a player, which all have one key.
     def apply(batch: DataFrame, batch_id: int) -> None:
-        raised = broken_rules(batch, games, players).distinct()
-        alerts.append(raised.join(alerts.read_near(batch), list(ACTION_ALERTS.key), "left_anti"))
+        alerts.insert_new(broken_rules(batch, games, players).distinct())
 
     watched = ["feed_row", "game_id", "action_number", "team_id", "player_id", "score_home", "score_away"]
     return StreamJob(build_actions(pbp).select(*watched), apply)

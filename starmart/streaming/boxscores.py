@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.model.facts import build_player_stats
 from starmart.model.lineage import first_delivered
 from starmart.model.tables import PLAYER_STATS
-from starmart.operators.keys import keep_first
+from starmart.operators.keys import KeySet, keep_first
 from starmart.schema import BIGINT, INT, STRING, TableSpec, record
 from starmart.storage.table import StoredTable
 from starmart.streaming.runner import StreamJob
@@ -27,20 +27,21 @@ def apply_boxscores(boxscores: DataFrame, lines: StoredTable, versions: StoredTa
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        offered = batch.selectExpr("gameId AS game_id", "load_no", "feedRow AS feed_row")
-        stored = versions.read_near(offered).toDF("game_id", "stored_load", "stored_row")
-        is_better = "load_no > stored_load OR (load_no = stored_load AND feed_row < stored_row)"
-        better = versions.write(
-            keep_first(offered, ["game_id"], [F.desc("load_no"), "feed_row"])
-            .join(stored, "game_id", "left")
-            .where(f"stored_load IS NULL OR {is_better}")
+        sent = batch.selectExpr("gameId AS game_id", "load_no", "feedRow AS feed_row")
+        best = versions.write(keep_first(sent, ["game_id"], [F.desc("load_no"), "feed_row"]), clustered=True)
+        offered = versions.scan(best.files)
+        stored = KeySet(offered.select("game_id")).select_from(versions.read())
+        outdated = offered.join(stored.toDF("game_id", "stored_load", "stored_row"), "game_id").where(
+            "stored_load > load_no OR (stored_load = load_no AND stored_row <= feed_row)"
         )
+        better = versions.without(best, KeySet(outdated.select("game_id")))
         if not better.rows:
             return
         winners = versions.scan(better.files)
         listed = build_player_stats(batch, carry=("load_no",)).join(winners, winners.columns, "left_semi")
-        lines.upsert(first_delivered(listed, PLAYER_STATS.key), scope=winners)
+        lines.upsert(first_delivered(listed, PLAYER_STATS.key), scope=KeySet(winners.select("game_id")))
         # Versions go last: after a failure before this point, the replayed batch still counts as better.
         versions.publish(versions.plan_upsert(better))
 
-    return StreamJob(boxscores, apply)
+    sides = ["homeTeam_teamId", "homeTeam_players", "awayTeam_teamId", "awayTeam_players"]
+    return StreamJob(boxscores.select("gameId", "load_no", "feedRow", *sides), apply)

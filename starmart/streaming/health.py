@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import floor_to_minutes
 from starmart.model.facts import build_actions
+from starmart.operators.keys import KeySet
 from starmart.schema import BIGINT, INT, STRING, TIMESTAMP, TableSpec, record
 from starmart.storage.table import StoredTable
 from starmart.streaming.runner import StreamJob, stream_id
@@ -49,12 +50,13 @@ FEED_HEALTH = TableSpec(
 def tally_arrivals(actions: DataFrame) -> DataFrame:
     """Count action rows by window and key, in the shape of `ARRIVALS`."""
     return (
-        _with_window(actions)
-        .groupBy("window_id", "window_start", "game_id", "action_number")
+        actions.withColumn("window_start", floor_to_minutes(F.col("time_actual"), WINDOW_MINUTES))
+        .groupBy("window_start", "game_id", "action_number")
         .agg(
             F.expr("count(*) AS delivered_rows"),
             F.expr("count_if(score_home IS NULL OR score_away IS NULL) AS scoreless_rows"),
         )
+        .selectExpr(f"coalesce(string(window_start), '{NO_TIME}') AS window_id", "*")
     )
 
 
@@ -74,15 +76,10 @@ def monitor_feed_health(pbp: DataFrame, arrivals: StoredTable, health: StoredTab
     """After each micro-batch, publish or revise in `health` every window that it has rows for."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrivals.append(tally_arrivals(batch), progress=(stream_id(batch), batch_id))
-        touched = _with_window(batch).select("window_id").distinct()
-        affected = arrivals.read_near(touched, "window_id").join(touched, "window_id", "left_semi")
-        health.upsert(window_health(affected))
+        tallies = arrivals.write(tally_arrivals(batch))
+        arrivals.publish(arrivals.plan_append(tallies), progress=(stream_id(batch), batch_id))
+        touched = KeySet(arrivals.scan(tallies.files).select("window_id").distinct())
+        health.upsert(window_health(touched.select_from(arrivals.read())))
 
     watched = ["game_id", "action_number", "time_actual", "score_home", "score_away"]
     return StreamJob(build_actions(pbp).select(*watched), apply)
-
-
-def _with_window(actions: DataFrame) -> DataFrame:
-    windowed = actions.withColumn("window_start", floor_to_minutes(F.col("time_actual"), WINDOW_MINUTES))
-    return windowed.withColumn("window_id", F.expr(f"coalesce(string(window_start), '{NO_TIME}')"))

@@ -15,7 +15,10 @@ _CHILD_COUNTS = {
     LEADERS.name: "leader_rows",
 }
 _COUNTS = {GAMES.name: "game_rows"} | _CHILD_COUNTS
-_DETAILS = {GAMES.name: ["game_date_id", "home_score", "away_score"], PLAYER_STATS.name: ["points", "assists"]}
+_DETAILS = {
+    GAMES.name: ["game_date_id", "home_score", "away_score"],
+    PLAYER_STATS.name: ["points", "assists"],
+}
 
 
 def game_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:

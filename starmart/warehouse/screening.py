@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from starmart.model.lineage import source_order
 from starmart.operators.conform import conform
 from starmart.operators.keys import any_null, group_sizes
-from starmart.operators.reshape import stack
 from starmart.operators.skew import has_heavy_group
 from starmart.schema import BIGINT, TableSpec, record, types_of
 from starmart.storage.table import Batch, StoredTable
@@ -21,7 +20,8 @@ from starmart.storage.table import Batch, StoredTable
 ACCEPTED = "accepted"
 MISSING_VALUE = "missing_value"
 REPEATED_KEY = "repeated_key"
-VERDICTS = (ACCEPTED, MISSING_VALUE, REPEATED_KEY)
+REASONS = (MISSING_VALUE, REPEATED_KEY)
+VERDICTS = (ACCEPTED, *REASONS)
 
 
 @dataclass(frozen=True)
@@ -37,16 +37,20 @@ class StagedRows:
     def rejected_rows(self) -> int:
         return self.missing_value.rows + self.repeated_key.rows
 
-    def quarantine_records(self, load_id: str) -> DataFrame:
-        """The rejected rows, of which there must be some, in the shape of the quarantine table."""
+    def quarantine_records(self, load_id: str, reasons: Sequence[str] = REASONS) -> DataFrame:
+        """The rows rejected for `reasons`, which must exist, in the shape of the quarantine table."""
         spec = self.table.spec
-        reader = self.table.spark.read.schema(record(**types_of(spec.schema), feed_row=BIGINT))
-        rejected = stack(
-            reader.parquet(*self.table.locate(batch.files)).withColumn("reason", F.lit(reason))
-            for reason, batch in [(MISSING_VALUE, self.missing_value), (REPEATED_KEY, self.repeated_key)]
-            if batch.files
+        files = [file for reason in reasons for file in getattr(self, reason).files]
+        reader = self.table.spark.read.schema(record(**types_of(spec.schema) | {"feed_row": BIGINT}))
+        missing = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in spec.required)
+        return reader.parquet(*self.table.locate(files)).select(
+            F.lit(spec.name).alias("table_name"),
+            F.lit(load_id).alias("load_id"),
+            F.when(any_null(spec.required), MISSING_VALUE).otherwise(REPEATED_KEY).alias("reason"),
+            F.expr(f"array_compact(array({missing})) AS missing_columns"),
+            "feed_row",
+            F.expr(f"to_json(struct({', '.join(spec.columns)})) AS row"),
         )
-        return as_quarantine_records(rejected, spec, load_id)
 
 
 def screen(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -54,9 +58,9 @@ def screen(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     Rows that do not carry their place in the feed are ranked by their values, to be repeatable.
     """
-    places = source_order(rows)
+    order = source_order(rows) or spec.columns
+    places = [name for name in order if name not in spec.columns]
     rows = conform(rows, spec.schema, keep=places).withColumn("_incomplete", any_null(spec.required))
-    order = places or spec.columns
     cluster = F.col(spec.cluster_column)
 
     # Rows meet only others in the same lane. Incomplete rows compete with nobody, so they stay spread out.
@@ -91,18 +95,6 @@ def stage(rows: DataFrame, table: StoredTable) -> StagedRows:
     return StagedRows(table, **batches)
 
 
-def as_quarantine_records(rejected: DataFrame, spec: TableSpec, load_id: str) -> DataFrame:
-    """Describe rows of `spec`, with their `reason` and `feed_row`, for the quarantine table."""
-    missing = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in spec.required)
-    return rejected.selectExpr(
-        f"'{spec.name}' AS table_name",
-        "reason",
-        f"array_compact(array({missing})) AS missing_columns",
-        "feed_row",
-        f"to_json(struct({', '.join(spec.columns)})) AS row",
-    ).withColumn("load_id", F.lit(load_id))
-
-
 def summarise_quarantine(quarantine: DataFrame) -> DataFrame:
     """Why rows were kept out: their number per table, reason and missing column.
 

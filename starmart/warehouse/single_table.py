@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.conform import conform, unconvertible_columns
 from starmart.operators.diff import compare_by_key, label_upserted
+from starmart.operators.keys import KeySet
 from starmart.storage.table import Batch, Change, StoredTable
 
 log = logging.getLogger(__name__)
@@ -40,8 +41,8 @@ def replace_games(table: StoredTable, rows: DataFrame, games: DataFrame) -> Chan
 
     A delivery without games changes nothing, whatever rows it brings.
     """
-    scope = _game_ids(games)
-    change = table.publish(table.plan_append(Batch())) if scope.isEmpty() else table.upsert(rows, scope)
+    scope = KeySet(_game_ids(games))
+    change = table.upsert(rows, scope) if scope.size else table.publish(table.plan_append(Batch()))
     log.info("%s: %d rows deleted, %d inserted", table.spec.name, change.removed_rows, change.inserted.rows)
     return change
 

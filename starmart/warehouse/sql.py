@@ -14,7 +14,7 @@ _LOOSE_COLUMNS = {
 }
 _CONVERTED = ", ".join(f"{whole_number(source)} AS {name}" for name, source in _LOOSE_COLUMNS.items())
 _FAILURES = " + ".join(
-    f"({name} IS NULL AND {source} IS NOT NULL AND (typeof({source}), {source}::TEXT) <> ('DOUBLE', 'nan'))::INT"
+    f"({name} IS NULL AND (typeof({source}) || {source} <> 'DOUBLEnan') IS TRUE)::INT"
     for name, source in _LOOSE_COLUMNS.items()
 )
 
@@ -110,7 +110,8 @@ FROM replaced
 PLAYER_STAT_CHANGES = f"""
 {_replaced("fact_player_game_stats")}
 SELECT game_id, player_id,
-       CASE WHEN a.place IS NULL THEN 'added' WHEN b.place IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       CASE WHEN a.place IS NULL THEN 'added' WHEN b.place IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
        CASE WHEN change = 'changed' THEN concat_ws(',',
            CASE WHEN a.assists IS DISTINCT FROM b.assists THEN 'assists' END,
            CASE WHEN a.minutes IS DISTINCT FROM b.minutes THEN 'minutes' END,

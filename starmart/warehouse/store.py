@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType
 
 from starmart.model.tables import TABLES
 from starmart.schema import BIGINT, STRING, TableSpec, record
-from starmart.storage.scratch import scratch_folder
+from starmart.storage.scratch import scratch_path
 from starmart.storage.table import StoredTable
 
 # Rows kept out of the warehouse. `row` is the built row as JSON, and `feed_row` its place in the feed.
@@ -37,7 +37,7 @@ class Warehouse(Mapping[str, DataFrame]):
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared scratch space, gone when the application ends."""
-        return cls(spark, scratch_folder(spark, "warehouse"))
+        return cls(spark, scratch_path(spark, "warehouse"))
 
     def table(self, spec: TableSpec) -> StoredTable:
         """Any table kept in the warehouse's folder, whether part of the star schema or not."""

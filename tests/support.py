@@ -2,10 +2,15 @@
 
 import math
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from starmart.schema import literal_rows
 
 
 def data_folder(scale: str) -> str:
@@ -22,26 +27,45 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in ascending order with nulls first."""
-    return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_sort_key)
+    return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(rows: DataFrame, sql: str, folder: str) -> None:
     """Assert that a DataFrame has the columns and, in any order, the rows that DuckDB gives for `sql`."""
     with connect(folder) as connection:
         result = connection.execute(sql)
-        assert frame.columns == [column[0] for column in result.description]
+        assert rows.columns == [column[0] for column in result.description]
         expected = sorted(result.fetchall(), key=_sort_key)
-    found = rows_of(frame)
+    found = rows_of(rows)
     for row, wanted in zip(found, expected):
         assert row == wanted or all(map(_same, row, wanted)), f"{row} != {wanted}"
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
-def plan_of(frame: DataFrame) -> str:
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for a while."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
+def frame(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:
+    """A small DataFrame with columns given as in `"id int, name string"`."""
+    return literal_rows(spark, rows, StructType.fromDDL(columns))
+
+
+def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def _sort_key(row: tuple) -> tuple:
