@@ -7,7 +7,7 @@ built far faster than the equivalent tree of `Column` objects.
 
 from pyspark.sql import types as T
 
-WHOLE_NUMBER = r"^\s*([+-]?\d+)(?:\.0*)?\s*\z"
+WHOLE_NUMBER_WITH_POINT = r"^\s*([+-]?\d+)\.0*\s*\z"
 DECIMAL_NUMBER = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*\z"
 LEADING_DATE = r"^(\d{4}-\d{2}-\d{2})"
 ISO_TIME = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?)(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
@@ -94,7 +94,8 @@ def _to_integer(value: str, source: T.DataType, target: T.DataType) -> str | Non
     type_name = target.simpleString()
     match source:
         case T.StringType():
-            return _parse(value, WHOLE_NUMBER, type_name)
+            with_point = _parse(value, WHOLE_NUMBER_WITH_POINT, type_name)
+            return f"IF(contains({value}, '.'), {with_point}, try_cast({value} AS {type_name}))"
         case T.FractionalType():
             return f"IF({value} % 1 = 0, try_cast({value} AS {type_name}), NULL)"
         case T.IntegralType() | T.BooleanType():

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +45,22 @@ class StarModel(Mapping[str, DataFrame]):
     Args:
         feeds: Typed feeds by name, such as a `Delivery`.
         known_arenas: The stored arena dimension, whose ids must be kept.
+        for_quarantine: Give a null `arena_id` to the games at an arena that lacks a required value.
+            Screening then quarantines them with it, instead of storing games that point nowhere.
     """
 
-    def __init__(self, feeds: Mapping[str, DataFrame], known_arenas: DataFrame | None = None):
+    def __init__(
+        self,
+        feeds: Mapping[str, DataFrame],
+        known_arenas: DataFrame | None = None,
+        *,
+        for_quarantine: bool = False,
+    ):
         self.feeds = feeds
         self.known_arenas = known_arenas
+        self.for_quarantine = for_quarantine
         self._built: dict[str, DataFrame] = {}
+        self._locks = {name: Lock() for name in TABLES}
 
     @classmethod
     def landed(cls, spark: SparkSession, folder: str, delivery: str = FIRST_DELIVERY) -> "StarModel":
@@ -57,16 +68,22 @@ class StarModel(Mapping[str, DataFrame]):
         return cls(Delivery.landed(spark, folder, delivery))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._built:
-            build, feed_names = _RECIPES[name]
-            inputs = [self.feeds[feed] for feed in feed_names]
-            if name == ARENAS.name:
-                inputs.append(self.known_arenas)
-            elif name == GAMES.name:
-                inputs.append(self[ARENAS.name])
-            self._built[name] = build(*inputs)
+        with self._locks[name]:
+            if name not in self._built:
+                self._built[name] = self._build(name)
         return self._built[name]
 
+    def _build(self, name: str) -> DataFrame:
+        build, feed_names = _RECIPES[name]
+        feeds = [self.feeds[feed] for feed in feed_names]
+        if name == ARENAS.name:
+            return build(*feeds, self.known_arenas)
+        if name == GAMES.name and self.for_quarantine:
+            return facts.look_up_arenas(*feeds, self[ARENAS.name].dropna(subset=ARENAS.required))
+        if name == GAMES.name:
+            return build(*feeds, self[ARENAS.name])
+        return build(*feeds)
+
     def __contains__(self, name: object) -> bool:
         return name in _RECIPES and all(feed in self.feeds for feed in _RECIPES[name][1])
 

@@ -1,8 +1,9 @@
 """Operators on keys: choosing one row per key, and finding repeated or dangling keys."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.convert import quote
@@ -21,20 +22,32 @@ class KeySet:
     """
 
     def __init__(self, keys: DataFrame):
-        self.columns = keys.columns
-        leading = F.col(self.columns[0])
-        self.size, lowest, highest = keys.agg(F.expr("count(*)"), F.min(leading), F.max(leading)).first()
-        self.in_range = leading.between(F.lit(lowest), F.lit(highest))
-        self.is_broadcast = self.size <= MAX_BROADCAST_KEYS
-        self._keys = F.broadcast(keys) if self.is_broadcast else keys
+        self.keys = keys
+
+    @cached_property
+    def _measured(self) -> Row:
+        leading = quote(self.keys.columns[0])
+        return self.keys.selectExpr("count(*) size", f"min({leading}) low", f"max({leading}) high").first()
+
+    @property
+    def size(self) -> int:
+        return self._measured.size
+
+    @property
+    def is_broadcast(self) -> bool:
+        return self.size <= MAX_BROADCAST_KEYS
 
     def select_from(self, rows: DataFrame) -> DataFrame:
         """The rows that hold one of the keys."""
-        return rows.where(self.in_range).join(self._keys, self.columns, "left_semi")
+        in_range = F.col(self.keys.columns[0]).between(self._measured.low, self._measured.high)
+        return self._join(rows.where(in_range), "left_semi")
 
     def remove_from(self, rows: DataFrame) -> DataFrame:
         """The rows that hold none of the keys."""
-        return rows.join(self._keys, self.columns, "left_anti")
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.keys) if self.is_broadcast else self.keys, self.keys.columns, how)
 
 
 def any_null(columns: Sequence[str]) -> Column:

@@ -106,8 +106,9 @@ def _walk_slices(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], totals: list[str], previous: list[str]
 ) -> DataFrame:
     """Walk equally sized slices of the sorted rows in parallel, then carry each one's end state on."""
+    slices = shuffle_partitions(rows.sparkSession)
     # Range boundaries come from a sample; the checkpoint makes both uses below see the same ones.
-    in_ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *group, *order)
+    in_ranges = rows.repartitionByRange(slices, *group, *order)
     sliced = checkpoint(in_ranges.withColumn(_SLICE, F.spark_partition_id()))
 
     end_states = sliced.groupBy(*group, _SLICE).agg(
@@ -125,7 +126,7 @@ def _walk_slices(
     # Only a slice's first group can have begun earlier, so this holds at most one row per slice.
     carried = F.broadcast(start_states.where("_earlier_slices > 0"))
 
-    walked = _walk_groups(sliced, [*group, _SLICE], order, totals, previous)
+    walked = _walk_groups(sliced.repartitionById(slices, _SLICE), [*group, _SLICE], order, totals, previous)
     return (
         join_null_safe(walked, carried, [*group, _SLICE], "left")
         .withColumns({name: F.col(name) + F.coalesce(f"_start_{name}", F.lit(0)) for name in totals})

@@ -6,17 +6,21 @@ slower form, which splits groups.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.session import shuffle_partitions
+from starmart.storage.files import FileSystem
 
 SPLIT_SETTING = "spark.starmart.splitHeavyGroups"
 SPLIT_MODES = ("auto", "always", "never")
 
-# A smaller group is never worth splitting.
+# A smaller group is never worth splitting, and less input than this is not even worth a look.
 MIN_HEAVY_ROWS = 50_000
+MIN_INPUT_BYTES = 3 * 2**20
 SAMPLE_FRACTION = 0.001
 
 
@@ -36,6 +40,8 @@ def has_heavy_group(rows: DataFrame, group: Sequence[str], *, unique_by: Sequenc
         raise ValueError(f"{SPLIT_SETTING} must be one of {', '.join(SPLIT_MODES)}, not {mode!r}")
     if mode != "auto":
         return mode == "always"
+    if _reads_little(rows):
+        return False
 
     if unique_by:
         sample = rows.where(F.xxhash64(*unique_by) < -(2**63) + int(SAMPLE_FRACTION * 2**64))
@@ -45,3 +51,9 @@ def has_heavy_group(rows: DataFrame, group: Sequence[str], *, unique_by: Sequenc
     if total is None:
         return False
     return largest > max(MIN_HEAVY_ROWS * SAMPLE_FRACTION, total / shuffle_partitions(spark))
+
+
+def _reads_little(rows: DataFrame) -> bool:
+    files = rows.inputFiles()
+    sizes = (FileSystem(rows.sparkSession, path).size(path) for path in map(unquote, files))
+    return bool(files) and all(total < MIN_INPUT_BYTES for total in accumulate(sizes))

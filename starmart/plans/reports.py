@@ -12,6 +12,7 @@ from starmart.model.tables import (
     ARENAS,
     DATES,
     GAMES,
+    LEADERS,
     PLAYER_STATS,
     PLAYERS,
     ROSTER,
@@ -19,7 +20,7 @@ from starmart.model.tables import (
     TEAMS,
 )
 from starmart.operators.counts import row_counts
-from starmart.quality import integrity, profile, reconcile, statistics
+from starmart.quality import integrity, profile, reconcile, rules, statistics
 from starmart.quality.history import QualityHistory
 from starmart.schema import TableSpec
 from starmart.warehouse.inventory import game_inventory
@@ -82,6 +83,8 @@ REPORTS = {
     "team-vs-players": Report(reconcile.team_totals_vs_players, (TEAM_STATS, PLAYER_STATS)),
     "derived-stats": Report(reconcile.derived_team_stats, (TEAM_STATS,)),
     "actions-vs-players": Report(reconcile.actions_vs_player_stats, (ACTIONS, PLAYER_STATS)),
+    "leaders-vs-players": Report(reconcile.leaders_vs_player_stats, (LEADERS, PLAYER_STATS)),
+    "row-rules": Report(rules.row_rule_report),
     "action-sequence": Report(reconcile.action_sequence_faults, (ACTIONS,)),
     "outliers": Report(statistics.stat_outliers, (PLAYER_STATS,)),
     "percentiles": Report(statistics.stat_percentiles, (PLAYER_STATS,)),

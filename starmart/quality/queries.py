@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from starmart.model.facts import describe_games
 from starmart.model.lineage import first_delivered
 from starmart.model.star import StarModel
-from starmart.model.tables import ACTIONS, ARENAS, GAMES, TEAM_STATS, TEAMS
+from starmart.model.tables import ACTIONS, ARENAS, GAMES, LEADERS, TEAM_STATS, TEAMS
 from starmart.operators.reshape import HOME
-from starmart.quality import checks, integrity, profile, reconcile, statistics
+from starmart.quality import checks, integrity, profile, reconcile, rules, statistics
 from starmart.quality.report import run_checks
 from starmart.session import concurrently
 from starmart.sources.delivery import FIRST_DELIVERY, NEXT_DELIVERY, Delivery, landing_path
@@ -25,7 +25,7 @@ AS_OF = dt.datetime(2025, 1, 1)
 
 def report(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Store the ten tables unscreened, as another loader might have, and run all standard checks on them."""
-    model, warehouse = dict(StarModel.landed(spark, folder)), Warehouse.temporary(spark)
+    model, warehouse = StarModel(dict(Delivery.landed(spark, folder))), Warehouse.temporary(spark)
     concurrently(spark, lambda name: warehouse.tables[name].append(model[name]), model)
     return run_checks(warehouse, as_of)
 
@@ -147,6 +147,18 @@ def actions_vs_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.actions_vs_player_stats(model.actions, model.player_lines)
 
 
+def leaders_vs_player_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Points leaders in the schedule whom the box score does not confirm."""
+    model = StarModel.landed(spark, folder)
+    leaders = first_delivered(model[LEADERS.name], LEADERS.key)
+    return reconcile.leaders_vs_player_stats(leaders, model.player_lines)
+
+
+def row_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows break each rule of the game or of the feeds' codes."""
+    return rules.row_rule_report(_without_arena_ids(spark, folder))
+
+
 def action_sequence_faults(spark: SparkSession, folder: str) -> DataFrame:
     """Games whose action log is out of order."""
     return reconcile.action_sequence_faults(StarModel.landed(spark, folder).actions)

@@ -97,6 +97,27 @@ def actions_vs_player_stats(actions: DataFrame, player_stats: DataFrame) -> Data
     return differences.join(covered, "game_id")
 
 
+def leaders_vs_player_stats(leaders: DataFrame, player_stats: DataFrame) -> DataFrame:
+    """Reported points leaders whom their game's box score does not bear out, each with the `problem`.
+
+    That is `not_listed`, `other_points`, or `outscored` by a teammate. Games without lines are skipped.
+    """
+    lines = player_stats.selectExpr("game_id", "player_id", "team_id", "points", "true AS listed")
+    team_best = lines.groupBy("game_id", "team_id").agg(F.max("points").alias("team_best"))
+    reported = leaders.where("stat_type = 'points'").selectExpr("game_id", "player_id", "value AS reported")
+    problem = """CASE
+        WHEN listed IS NULL THEN 'not_listed'
+        WHEN NOT (reported <=> points) THEN 'other_points'
+        WHEN points < team_best THEN 'outscored' END AS problem"""
+    return (
+        reported.join(lines.select("game_id").distinct(), "game_id")
+        .join(lines, ["game_id", "player_id"], "left")
+        .join(team_best, ["game_id", "team_id"], "left")
+        .selectExpr("game_id", "player_id", problem, "reported", "points", "team_best")
+        .where("problem IS NOT NULL")
+    )
+
+
 def action_sequence_faults(actions: DataFrame) -> DataFrame:
     """Games whose log, in order of play, repeats an order number, lowers a score or goes back a period."""
     state = ["order_number", "score_home", "score_away", "period"]

@@ -241,6 +241,66 @@ WHERE from_actions <> from_boxscore
   AND game_id IN (SELECT game_id FROM unique_actions INTERSECT SELECT game_id FROM player_lines)
 """)
 
+LEADERS_VS_PLAYER_STATS = over_model("""
+SELECT game_id, player_id,
+       CASE WHEN NOT listed THEN 'not_listed' WHEN reported IS DISTINCT FROM points THEN 'other_points'
+            WHEN points < team_best THEN 'outscored' END AS problem,
+       reported, points, team_best
+FROM (
+    SELECT game_id, player_id, value AS reported, points, line.place IS NOT NULL AS listed,
+           (SELECT max(points) FROM player_lines WHERE game_id = line.game_id AND team_id = line.team_id)
+           AS team_best
+    FROM fact_game_leaders leader LEFT JOIN player_lines line USING (game_id, player_id)
+    WHERE leader.team_id IS NOT NULL AND game_id IN (SELECT game_id FROM player_lines)
+    QUALIFY row_number() OVER (PARTITION BY game_id, leader.team_id, player_id ORDER BY leader.place) = 1
+)
+WHERE problem IS NOT NULL
+""")
+
+
+def _rule_counts(table: str, tests: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, rule, counts[1] AS checked_rows, counts[2] AS broken_rows
+    FROM (
+        UNPIVOT (
+            SELECT [count(COLUMNS(*)), count(nullif(COLUMNS(*), true))] FROM (SELECT {tests} FROM {table})
+        )
+        ON COLUMNS(*) INTO NAME rule VALUE counts
+    )
+    """
+
+
+_ROW_RULES = {
+    "fact_player_roster": """
+        roster_status BETWEEN 0 AND 1 AS known_roster_status,
+        to_year >= from_year AS years_of_service_in_order,
+        season_experience > -2 AS possible_experience
+    """,
+    "fact_games": """
+        game_status BETWEEN 1 AND 3 AS known_game_status,
+        CASE WHEN home_team_id <> 0 THEN home_team_id <> away_team_id END AS two_different_teams,
+        CASE WHEN game_status = 3 THEN (home_score <> away_score) IS TRUE END AS final_game_has_winner,
+        CASE WHEN length(series_text) > 0 THEN season_type = 'Playoffs' END AS series_only_in_playoffs,
+        strftime(game_datetime_est, '%Y%m%d')::INT = game_date_id AS starts_on_its_date,
+        game_datetime_utc AT TIME ZONE 'UTC' AT TIME ZONE 'America/New_York' = game_datetime_est
+            AS eastern_time_matches_utc
+    """,
+    "fact_player_game_stats": """
+        NOT (field_goals_made > field_goals_attempted OR three_pointers_made > three_pointers_attempted
+             OR free_throws_made > free_throws_attempted) AS makes_within_attempts,
+        points::BIGINT - free_throws_made - three_pointers_made = 2::BIGINT * field_goals_made
+            AS points_add_up,
+        rebounds_total::BIGINT - rebounds_offensive = rebounds_defensive AS rebounds_add_up
+    """,
+    "fact_play_by_play": """
+        period >= 1 AS positive_period,
+        abs(x_coord - 50) <= 50 AND abs(y_coord - 50) <= 50 AS place_on_court,
+        (action_type SIMILAR TO '[23]pt') = is_field_goal AS field_goal_flag_matches_type,
+        CASE WHEN assist_person_id <> 0 THEN shot_result = 'Made' END AS assist_only_on_made_shot
+    """,
+}
+ROW_RULES = over_model(" UNION ALL ".join(_rule_counts(*item) for item in _ROW_RULES.items()))
+
 ACTION_SEQUENCE_FAULTS = over_model("""
 SELECT game_id, count(*) AS actions, count(*) FILTER (repeated) AS repeated_orders,
        count(*) FILTER (score_fell) AS score_drops, count(*) FILTER (period_fell) AS period_drops

@@ -39,7 +39,7 @@ class TableSpec:
     """A stored table's columns, constraints and layout.
 
     Attributes:
-        key: The primary key. Rows that share its first column are kept in the same file.
+        key: The primary key, if there is one. Rows that share its first column are kept together.
         optional: The columns that may be null; all others are required.
         parents: For each foreign-key column, the table whose key it holds.
         sort_by: The order of rows within a file, which lets scans skip row groups; the key by default.
@@ -48,7 +48,7 @@ class TableSpec:
 
     name: str
     schema: T.StructType
-    key: tuple[str, ...]
+    key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()

@@ -149,7 +149,7 @@ class StoredTable:
         """
         rows = conform(rows, self.spec.schema, strict=True)
         if not clustered:
-            rows = rows.hint("rebalance", F.col(self.spec.cluster_column))
+            rows = rows.hint("rebalance", *self.spec.key[:1])
         folder, written = self.new_folder(), Observation()
         in_order = rows.sortWithinPartitions(*self.spec.file_order)
         in_order.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.path}/{folder}")

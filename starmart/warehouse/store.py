@@ -21,7 +21,7 @@ QUARANTINE = TableSpec(
         feed_row=BIGINT,
         row=STRING,
     ),
-    key=("table_name", "load_id", "reason", "feed_row"),
+    sort_by=("table_name", "feed_row"),
 )
 
 
