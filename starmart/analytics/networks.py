@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.graph import connected_components, page_rank
-from starmart.operators.keys import group_sizes
+from starmart.operators.keys import group_sizes, look_up
 
 
 def rank_playmakers(actions: DataFrame, iterations: int = 20) -> DataFrame:
@@ -27,5 +27,5 @@ def teammate_pools(player_stats: DataFrame, squad: Sequence[str] = ("game_id", "
         squad: The columns that identify one list of teammates.
     """
     anchors = player_stats.groupBy(*squad).agg(F.min("player_id").alias("b"))
-    edges = player_stats.selectExpr(*squad, "player_id AS a").join(anchors, list(squad))
+    edges = look_up(player_stats.selectExpr(*squad, "player_id AS a"), anchors, squad)
     return connected_components(edges).toDF("player_id", "component_id", "component_size")

@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_from_id, season_of
-from starmart.operators.keys import group_sizes
+from starmart.model.tables import HEADLINE_STATS
+from starmart.operators.keys import group_sizes, look_up
 from starmart.operators.ordered import number_rows, running, trailing
 from starmart.operators.reshape import unpivot_measures
 
-HEADLINE_STATS = ["points", "rebounds_total", "assists"]
-
 
 def top_scorers(player_stats: DataFrame, players: DataFrame, places: int = 10) -> DataFrame:
     """The best single-game lines by points. Nothing is summed, so a player can appear more than once."""
     ranking = [F.desc_nulls_last("points"), "game_id", "player_id"]
     names = players.selectExpr("player_id", "first_name || ' ' || last_name AS player")
-    lines = player_stats.join(names, "player_id").select("game_id", "player_id", "player", *HEADLINE_STATS)
-    best = lines.orderBy(*ranking).limit(places)
+    named = look_up(player_stats, names, ["player_id"])
+    best = named.select("game_id", "player_id", "player", *HEADLINE_STATS).orderBy(*ranking).limit(places)
     return best.select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "*")
 
 
@@ -125,4 +124,4 @@ def _games_played(player_stats: DataFrame, games: DataFrame) -> DataFrame:
     """The lines of those who played, which is to say have points, in games with a known `full_date`."""
     dated = games.where("game_date_id IS NOT NULL")
     dates = dated.select("game_id", date_from_id(F.col("game_date_id")).alias("full_date"))
-    return player_stats.where("points IS NOT NULL").join(dates, "game_id")
+    return look_up(player_stats.where("points IS NOT NULL"), dates, ["game_id"])

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.analytics import lineups, networks, players, plays, teams
 from starmart.model.lineage import first_delivered
 from starmart.model.star import StarModel
-from starmart.model.tables import ARENAS, DATES, GAMES, PLAYER_STATS, PLAYERS, ROSTER, TEAMS
+from starmart.model.tables import ARENAS, DATES, GAMES, HEADLINE_STATS, PLAYERS, ROSTER, TEAMS
 from starmart.operators.reshape import stack
 from starmart.sources.delivery import FIRST_DELIVERY, NEXT_DELIVERY
 
@@ -13,7 +13,7 @@ from starmart.sources.delivery import FIRST_DELIVERY, NEXT_DELIVERY
 def top_scorers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best single-game scoring lines, with the players' names."""
     model = StarModel.landed(spark, folder)
-    return players.top_scorers(model.player_lines, model[PLAYERS.name])
+    return players.top_scorers(model.player_lines(*HEADLINE_STATS), model[PLAYERS.name])
 
 
 def games_at_arena(spark: SparkSession, folder: str, arena_name: str = "Old Granary Hall") -> DataFrame:
@@ -27,25 +27,26 @@ def player_game_log(spark: SparkSession, folder: str, player_id: int | None = No
     """One player's games, newest first; by default, those of the player listed most often."""
     model = StarModel.landed(spark, folder)
     if player_id is None:
-        player_id = players.most_listed_player(model.player_lines)
-    return players.game_log(model.player_lines, model.games, model[DATES.name], player_id)
+        player_id = players.most_listed_player(model.player_lines())
+    return players.game_log(model.player_lines(*HEADLINE_STATS), model.games, model[DATES.name], player_id)
 
 
 def rolling_form(spark: SparkSession, folder: str) -> DataFrame:
     """Every player's averages over their last five games, after each game."""
     model = StarModel.landed(spark, folder)
-    return players.rolling_form(model.player_lines, model.games)
+    return players.rolling_form(model.player_lines(*HEADLINE_STATS), model.games)
 
 
 def season_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every player's totals per season and team."""
     model = StarModel.landed(spark, folder)
-    return players.season_totals(model.player_lines, model.games)
+    details = ["starter", "minutes", "field_goals_made", "field_goals_attempted", *HEADLINE_STATS]
+    return players.season_totals(model.player_lines(*details), model.games)
 
 
 def game_leaders(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's top three in points, rebounds and assists in every game."""
-    return players.game_leaders(StarModel.landed(spark, folder).player_lines)
+    return players.game_leaders(StarModel.landed(spark, folder).player_lines(*HEADLINE_STATS))
 
 
 def roster_spells(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +93,7 @@ def possession_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 def stints(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of every game in which the same two lineups faced each other."""
     model = StarModel.landed(spark, folder)
-    return lineups.stints(model.team_lines, model.first_player_lists, model.actions)
+    return lineups.stints(model.team_lines, model.first_player_lists("starter"), model.actions)
 
 
 def lineup_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,5 +108,5 @@ def playmaker_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def teammate_pools(spark: SparkSession, folder: str) -> DataFrame:
     """Pools of players connected through teammates. Every delivered list counts, whatever its ids."""
-    listed = StarModel.landed(spark, folder)[PLAYER_STATS.name]
+    listed = StarModel.landed(spark, folder).player_rows()
     return networks.teammate_pools(listed, squad=["feed_row", "side_no"])

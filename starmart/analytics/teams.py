@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.basketball import has_final_score, has_two_teams
 from starmart.functions.calendar import date_from_id, season_of
+from starmart.operators.keys import look_up
 from starmart.operators.reshape import unpivot_sides
 from starmart.storage.scratch import checkpoint
 
@@ -14,12 +15,10 @@ ITERATIONS_PER_CHECKPOINT = 5
 def games_at_arena(games: DataFrame, arenas: DataFrame, teams: DataFrame, arena_name: str) -> DataFrame:
     """The games, played or not, at every arena of exactly that name, with both teams' names."""
     names = teams.select("team_id", "team_name")
-    return (
-        games.join(arenas.where(F.col("arena_name") == arena_name), "arena_id", "left_semi")
-        .join(names.toDF("home_team_id", "home_team"), "home_team_id")
-        .join(names.toDF("away_team_id", "away_team"), "away_team_id")
-        .select("game_id", "home_team", "away_team", "home_score", "away_score")
-    )
+    found = games.join(arenas.where(F.col("arena_name") == arena_name), "arena_id", "left_semi")
+    for team in ("home_team", "away_team"):
+        found = look_up(found, names.toDF(f"{team}_id", team), [f"{team}_id"])
+    return found.select("game_id", "home_team", "away_team", "home_score", "away_score")
 
 
 def standings_by_date(games: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ def strength_ratings(games: DataFrame, iterations: int = 20) -> DataFrame:
         ratings = faced.groupBy("team_id").agg(figures[-1])
         if done % ITERATIONS_PER_CHECKPOINT == 0:
             ratings = checkpoint(ratings)
-        faced = pairings.join(ratings.toDF("opponent_id", "opponent_rating"), "opponent_id")
+        faced = look_up(pairings, ratings.toDF("opponent_id", "opponent_rating"), ["opponent_id"])
     return faced.groupBy("team_id").agg(*figures)
 
 

@@ -8,6 +8,7 @@ from starmart.analytics.queries import stints
 from starmart.learning import plus_minus, shots, styles, win_probability
 from starmart.model.star import StarModel
 from starmart.model.tables import ACTIONS
+from starmart.operators.keys import look_up
 from starmart.sources.delivery import NEXT_DELIVERY
 from starmart.storage.scratch import checkpoint, scratch_path
 
@@ -34,7 +35,8 @@ def trace_new_games(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_styles(spark: SparkSession, folder: str, summary_path: str | None = None) -> DataFrame:
     """Each regular player's rates and style. The styles' sizes and mean rates go to `summary_path`."""
-    assigned = styles.assign_styles(styles.per36_profiles(StarModel.landed(spark, folder).player_lines))
+    lines = StarModel.landed(spark, folder).player_lines("minutes", *styles.RATES.values())
+    assigned = styles.assign_styles(styles.per36_profiles(lines))
     summary_path = summary_path or scratch_path(spark, "styles")
     styles.describe_styles(assigned).write.parquet(summary_path)
     log.info("Wrote the styles' sizes and mean rates to %s", summary_path)
@@ -48,4 +50,4 @@ def adjusted_plus_minus(spark: SparkSession, folder: str) -> DataFrame:
 
 def _actions_of_new_games(spark: SparkSession, folder: str, history: StarModel) -> DataFrame:
     seen = history[ACTIONS.name].select("game_id").distinct()
-    return StarModel.landed(spark, folder, NEXT_DELIVERY).actions.join(seen, "game_id", "left_anti")
+    return look_up(StarModel.landed(spark, folder, NEXT_DELIVERY).actions, seen, ["game_id"], "left_anti")

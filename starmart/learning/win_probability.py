@@ -18,6 +18,7 @@ from starmart.functions.basketball import (
     seconds_left_in_game,
 )
 from starmart.learning.logistic import fit_logistic, with_probability
+from starmart.operators.keys import look_up
 
 # A larger lead tells no more, and is mostly a spike in the feed.
 DECISIVE_LEAD = 40
@@ -58,7 +59,7 @@ def train_win_model(actions: DataFrame, games: DataFrame, model_path: str) -> No
     outcomes = decided.selectExpr("game_id", "home_score > away_score AS home_won")
     lower, upper = (Matrices.dense(1, len(_TERMS), bounds) for bounds in zip(*_TERMS.values()))
     model = fit_logistic(
-        game_states(actions).join(outcomes, "game_id"),
+        look_up(game_states(actions), outcomes, ["game_id"]),
         _SITUATION,
         "home_won",
         list(_TERMS),

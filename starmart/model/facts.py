@@ -5,24 +5,25 @@ can quarantine them and the checks can count them. Besides its table's columns,
 the row's place in the feed (see `lineage.SOURCE_ORDER`). Only the arena lookup can need a shuffle.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.basketball import names_someone
 from starmart.functions.calendar import date_id
 from starmart.model.dimensions import ARENA_NATURAL_KEY
-from starmart.model.lineage import SOURCE_ORDER, copied
-from starmart.model.tables import (
-    ACTIONS,
-    ARENAS,
-    GAMES,
-    PLAYER_MEASURES,
-    PLAYER_STATS,
-    ROSTER,
-    TEAM_MEASURES,
-)
+from starmart.model.lineage import copied
+from starmart.model.tables import ACTIONS, ARENAS, GAMES, PLAYER_MEASURES, ROSTER, TEAM_MEASURES
 from starmart.operators.keys import join_null_safe
-from starmart.operators.reshape import project, unnest, unpivot_sides
+from starmart.operators.reshape import project, unpivot_sides
+
+# Where each column of the player statistics lies within an element of a player list.
+_PLAYER_FIELDS = {
+    "player_id": "personId",
+    **copied(["jersey_num", "position", "starter"]),
+    **copied(PLAYER_MEASURES, "statistics."),
+}
 
 
 def build_roster(players: DataFrame) -> DataFrame:
@@ -67,24 +68,30 @@ def build_team_stats(boxscore: DataFrame) -> DataFrame:
     )
 
 
-def build_player_stats(boxscore: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def build_player_stats(
+    boxscore: DataFrame, details: Sequence[str] | None = None, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row for each listed player with an id, including those who did not play.
 
     Args:
+        details: The columns wanted besides the ids; all by default. Spark reads every field of a list that
+            it explodes, so naming a few here is the only way to keep the others out of the scan.
         carry: Further columns of `boxscore` to repeat on each of its players.
     """
-    lists = {
-        # The lambda also keeps these lists out of whole-stage code generation, which would extract them
-        # anew for every player, in one method too large for the JVM to compile.
-        "player_id": "transform({side}Team_players.personId, id -> nullif(id, 0))",
-        **copied(["jersey_num", "position", "starter"], "{side}Team_players."),
-        **copied(PLAYER_MEASURES, "{side}Team_players.statistics."),
-    }
-    header = {"game_id": "gameId", "team_id": "{side}Team_teamId", "feed_row": "feedRow"}
-    sides = unpivot_sides(boxscore, header | {name: name for name in carry} | lists)
-    columns = {name: name for name in [*PLAYER_STATS.columns, *SOURCE_ORDER, *carry]}
-    listed = unnest(sides, list(lists)).where("player_id IS NOT NULL")
-    return project(listed, columns | {"starter": "starter <=> '1'"})
+    players, fields = "{side}Team_players", _PLAYER_FIELDS
+    if details is not None:
+        paths = {name: fields[name] for name in ["player_id", *details]}
+        players = f"arrays_zip({', '.join(f'{players}.{path}' for path in paths.values())})"
+        fields = {name: path.removeprefix("statistics.") for name, path in paths.items()}
+
+    header = copied(["game_id", "feed_row"]) | {"team_id": "{side}Team_teamId"} | dict(zip(carry, carry))
+    sides = unpivot_sides(boxscore, header | {"players": players})
+    listed = sides.selectExpr(*header, "side_no", "posexplode_outer(players) AS (list_position, player)")
+    values = {name: f"player.{field}" for name, field in fields.items()}
+    if "starter" in values:
+        values["starter"] += " <=> '1'"
+    places = {name: name for name in [*header, "side_no", "list_position"]}
+    return project(listed, places | values).where(names_someone("player_id"))
 
 
 def build_actions(pbp: DataFrame) -> DataFrame:
@@ -100,7 +107,8 @@ def build_actions(pbp: DataFrame) -> DataFrame:
 
 def build_leaders(schedule: DataFrame) -> DataFrame:
     """The leaders that the schedule reports for each game, unranked; tied players all appear."""
-    listed = schedule.selectExpr("gameId", "feedRow", "posexplode(pointsLeaders) AS (list_position, leader)")
+    # Before a plain explode Spark would add a filter for empty lists, and so decode each list twice more.
+    listed = schedule.selectExpr("*", "posexplode_outer(pointsLeaders) AS (list_position, leader)")
     return listed.selectExpr(
         "gameId AS game_id",
         "leader.teamId AS team_id",

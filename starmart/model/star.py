@@ -102,24 +102,26 @@ class StarModel(Mapping[str, DataFrame]):
         """Each game once, as first scheduled. Arenas are given by name, which saves numbering them."""
         return first_delivered(facts.describe_games(self.feeds["schedule"]), GAMES.key)
 
-    @cached_property
-    def player_lines(self) -> DataFrame:
-        """Each player's line in each game once, as first reported."""
-        return first_delivered(self[PLAYER_STATS.name], PLAYER_STATS.key)
-
     @cached_property
     def team_lines(self) -> DataFrame:
         """The two team rows of each game's first box score."""
         return first_delivered(self[TEAM_STATS.name], ["game_id", "is_home_team"])
 
-    @cached_property
-    def first_player_lists(self) -> DataFrame:
-        """All player rows of each game's first box score, players listed twice included."""
-        by_game = self.feeds["boxscore"].where("gameId IS NOT NULL").groupBy("gameId")
-        first_rows = by_game.agg(F.expr("min(feedRow) AS feed_row"))
-        return self[PLAYER_STATS.name].join(first_rows, "feed_row", "left_semi")
-
     @cached_property
     def actions(self) -> DataFrame:
         """Each action once, as first sent."""
         return first_delivered(self[ACTIONS.name], ACTIONS.key)
+
+    def player_rows(self, *details: str) -> DataFrame:
+        """Every listed player's ids and the named `details`, which are all that is read of the lists."""
+        return facts.build_player_stats(self.feeds["boxscore"], details)
+
+    def player_lines(self, *details: str) -> DataFrame:
+        """Of `player_rows`, each player's first in each game."""
+        return first_delivered(self.player_rows(*details), PLAYER_STATS.key)
+
+    def first_player_lists(self, *details: str) -> DataFrame:
+        """Of `player_rows`, those of each game's first box score, players listed twice included."""
+        by_game = self.feeds["boxscore"].where("gameId IS NOT NULL").groupBy("gameId")
+        first_rows = by_game.agg(F.expr("min(feedRow) AS feed_row"))
+        return self.player_rows(*details).join(first_rows, "feed_row", "left_semi")

@@ -175,6 +175,7 @@ PLAYER_MEASURES = dict(
     fouls_personal=INT,
     plus_minus=INT,
 )
+HEADLINE_STATS = ("points", "rebounds_total", "assists")
 PLAYER_STATS = TableSpec(
     "fact_player_game_stats",
     record(

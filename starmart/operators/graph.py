@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.keys import look_up
 from starmart.storage.scratch import checkpoint, checkpoint_and_measure
 
 
@@ -46,17 +47,19 @@ def page_rank(links: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` of the undirected edges `a`-`b`, the lowest node of its `component` and its `size`.
 
-    Uses randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node merges into the member
-    of its neighbourhood with the lowest hash. That removes a constant share of the nodes whatever the
-    graph's shape, so long chains take logarithmically many steps, each on a smaller graph. An edge from
-    a node to itself lists a node without neighbours.
+    Uses randomised contraction (Bögeholz, Brand and Todor, ICDE 2020): each node chooses the member of its
+    neighbourhood with the lowest hash, and merges into that one's own choice. This removes a constant
+    share of the nodes whatever the graph's shape, so long chains take logarithmically many steps, each on
+    a smaller graph. An edge from a node to itself lists a node without neighbours.
     """
     merges = []
     graph = checkpoint(edges.select("a", "b").distinct())
     for step in count():
         neighbours = graph.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
         lowest = F.expr(f"min_by(neighbour, xxhash64(neighbour, {step})) AS merged")
-        merges.append(checkpoint(neighbours.groupBy("node").agg(lowest)))
+        choices = neighbours.groupBy("node").agg(lowest)
+        followed = look_up(choices.toDF("node", "via"), choices.toDF("via", "merged"), ["via"])
+        merges.append(checkpoint(followed.select("node", "merged")))
         contracted = (
             graph.join(merges[-1].toDF("a", "new_a"), "a")
             .join(merges[-1].toDF("b", "new_b"), "b")
@@ -74,4 +77,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         roots = followed.selectExpr("node", "coalesce(root, merged) AS root")
     roots = checkpoint(roots)
     components = roots.groupBy("root").agg(F.expr("min(node) AS component"), F.expr("count(*) AS size"))
-    return roots.join(components, "root").select("node", "component", "size")
+    return look_up(roots, components, ["root"]).select("node", "component", "size")

@@ -97,12 +97,26 @@ def orphan_rows(child: DataFrame, roles: Sequence[str], parent: DataFrame, paren
     known = parent.select(parent_key).distinct()
     matched = child
     for role in roles:
-        matched = matched.join(known.toDF(f"_known_{role}"), F.expr(f"{role} = _known_{role}"), "left")
+        matched = look_up(matched, known.toDF(role).selectExpr("*", f"true AS _known_{role}"), [role], "left")
     return matched.where(any_null([f"_known_{role}" for role in roles])).select(*child.columns)
 
 
+def look_up(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may hold a large share, to a side that holds each key once.
+
+    Adaptive execution splits a skewed join only if both sides come straight out of a shuffle and nothing
+    relies on the result's partitioning. That fails for a side just grouped by the key, and before a step
+    that groups by it. Comparing the keys through an expression hides those partitionings from the planner.
+    """
+    return _join_by(rows, dimension, on, "greatest({left}, {left}) = greatest({right}, {right})", how)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left join on equally named columns in which null equals null."""
+    return _join_by(left, right, on, "{left} <=> {right}", how)
+
+
+def _join_by(left: DataFrame, right: DataFrame, on: Sequence[str], equal: str, how: str) -> DataFrame:
     renamed = {name: f"_right_{name}" for name in on}
-    condition = " AND ".join(f"{quote(name)} <=> {quote(other)}" for name, other in renamed.items())
+    condition = " AND ".join(equal.format(left=quote(name), right=quote(renamed[name])) for name in on)
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())

@@ -1,4 +1,4 @@
-"""Operators that change the shape of rows: stacking, unpivoting and unnesting."""
+"""Operators that change the shape of rows: stacking, projecting and unpivoting."""
 
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -37,18 +37,6 @@ def unpivot_sides(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return project(both, {name: by_side(value) for name, value in columns.items()} | {"side_no": "side_no"})
 
 
-def unnest(rows: DataFrame, lists: Sequence[str]) -> DataFrame:
-    """One row per position, `list_position`, of several equally long lists; none if they are null.
-
-    Exploding a list of records makes Spark read every field of it. With one list per field, as in
-    `players.points`, it reads only the Parquet columns that the query goes on to use.
-    """
-    first, *others = lists
-    elements = {first: "_element"} | {name: f"get({name}, list_position)" for name in others}
-    exploded = rows.selectExpr("*", f"posexplode({first}) AS (list_position, _element)")
-    return project(exploded, {name: elements.get(name, name) for name in [*rows.columns, "list_position"]})
-
-
 def unpivot_measures(
     rows: DataFrame, ids: Sequence[str], measures: Mapping[str, str], label: str = "measure"
 ) -> DataFrame:

@@ -12,8 +12,18 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model.tables import ACTIONS, ARENAS, GAMES, PLAYER_STATS, PLAYERS, ROSTER, TEAM_STATS, TEAMS
-from starmart.operators.keys import group_sizes, orphan_keys, orphan_rows, repeated_keys
+from starmart.model.tables import (
+    ACTIONS,
+    ARENAS,
+    GAMES,
+    HEADLINE_STATS,
+    PLAYER_STATS,
+    PLAYERS,
+    ROSTER,
+    TEAM_STATS,
+    TEAMS,
+)
+from starmart.operators.keys import group_sizes, look_up, orphan_keys, orphan_rows, repeated_keys
 
 Tables = Mapping[str, DataFrame]
 
@@ -85,9 +95,8 @@ def missing_scores(tables: Tables) -> DataFrame:
 
 def negative_stats(tables: Tables) -> DataFrame:
     """Player lines with negative points, rebounds or assists."""
-    counts = ["points", "rebounds_total", "assists"]
-    negative = " OR ".join(f"{name} < 0" for name in counts)
-    return tables[PLAYER_STATS.name].select(*PLAYER_STATS.key, *counts).where(negative)
+    lines = tables[PLAYER_STATS.name].select(*PLAYER_STATS.key, *HEADLINE_STATS)
+    return lines.where(" OR ".join(f"{name} < 0" for name in HEADLINE_STATS))
 
 
 def missing_names(tables: Tables) -> DataFrame:
@@ -137,7 +146,7 @@ def off_roster(tables: Tables) -> DataFrame:
     """Appearances for a team on whose roster the player has not been in any season."""
     membership = ["player_id", "team_id"]
     rosters = tables[ROSTER.name].select(*membership).distinct()
-    strangers = tables[PLAYER_STATS.name].join(rosters, membership, "left_anti")
+    strangers = look_up(tables[PLAYER_STATS.name], rosters, membership, "left_anti")
     return strangers.select("game_id", *membership).distinct()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.basketball import FINAL, LIVE, SCHEDULED
 from starmart.model.tables import TABLES
-from starmart.operators.keys import group_sizes, join_null_safe
+from starmart.operators.keys import group_sizes, join_null_safe, look_up
 from starmart.operators.reshape import stack
 from starmart.quality.checks import Tables
 from starmart.schema import INT, STRING, TableSpec, literal_rows, record
@@ -60,7 +60,7 @@ def shared_tricodes(teams: DataFrame) -> DataFrame:
     """Active teams whose three-letter code is not theirs alone. Team 0 stands for no team."""
     active = teams.where("NOT is_defunct AND team_id != 0 AND team_tricode != ''")
     shared = group_sizes(active, ["team_tricode"], "teams_sharing").where("teams_sharing > 1")
-    return active.join(shared, "team_tricode").select("team_id", "team_tricode", "teams_sharing")
+    return look_up(active, shared, ["team_tricode"]).select("team_id", "team_tricode", "teams_sharing")
 
 
 def feed_coverage(games: DataFrame, team_stats: DataFrame, actions: DataFrame) -> DataFrame:

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from starmart.model.facts import describe_games
 from starmart.model.lineage import first_delivered
 from starmart.model.star import StarModel
-from starmart.model.tables import ACTIONS, ARENAS, GAMES, LEADERS, TEAM_STATS, TEAMS
+from starmart.model.tables import (
+    ACTIONS,
+    ARENAS,
+    GAMES,
+    HEADLINE_STATS,
+    LEADERS,
+    PLAYER_STATS,
+    TEAM_STATS,
+    TEAMS,
+)
 from starmart.operators.reshape import HOME
 from starmart.quality import checks, integrity, profile, reconcile, rules, statistics
 from starmart.quality.report import run_checks
@@ -37,7 +46,7 @@ def duplicate_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Players listed more than once for a game, in one box score or in several."""
-    return checks.duplicate_player_stats(StarModel.landed(spark, folder))
+    return checks.duplicate_player_stats(_with_player_details(spark, folder))
 
 
 def duplicate_team_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +56,7 @@ def duplicate_team_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def orphan_players(spark: SparkSession, folder: str) -> DataFrame:
     """Players in box scores whom the players feed does not know."""
-    return checks.orphan_players(StarModel.landed(spark, folder))
+    return checks.orphan_players(_with_player_details(spark, folder))
 
 
 def orphan_game_teams(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +85,7 @@ def missing_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def negative_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Listed players with negative points, rebounds or assists."""
-    return checks.negative_stats(StarModel.landed(spark, folder))
+    return checks.negative_stats(_with_player_details(spark, folder, *HEADLINE_STATS))
 
 
 def missing_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +115,7 @@ def score_differs_from_actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def off_roster(spark: SparkSession, folder: str) -> DataFrame:
     """Every appearance of a player for a team that has never had them on its roster."""
-    return checks.off_roster(StarModel.landed(spark, folder))
+    return checks.off_roster(_with_player_details(spark, folder))
 
 
 def foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,10 +139,9 @@ def team_totals_vs_players(spark: SparkSession, folder: str) -> DataFrame:
     model = StarModel.landed(spark, folder)
     # An unscreened box score may have no team, or the same one, on both sides.
     side = ["game_id", "is_home_team"]
-    listed = model.first_player_lists.withColumn("is_home_team", F.col("side_no") == HOME)
-    return reconcile.team_totals_vs_players(
-        model.team_lines, first_delivered(listed, [*side, "player_id"]), side
-    )
+    listed = model.first_player_lists(*reconcile.ADDITIVE_MEASURES)
+    lines = first_delivered(listed.withColumn("is_home_team", F.col("side_no") == HOME), [*side, "player_id"])
+    return reconcile.team_totals_vs_players(model.team_lines, lines, side)
 
 
 def derived_team_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,14 +152,14 @@ def derived_team_stats(spark: SparkSession, folder: str) -> DataFrame:
 def actions_vs_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Player statistics that a recount from the play-by-play does not confirm."""
     model = StarModel.landed(spark, folder)
-    return reconcile.actions_vs_player_stats(model.actions, model.player_lines)
+    return reconcile.actions_vs_player_stats(model.actions, model.player_lines(*HEADLINE_STATS))
 
 
 def leaders_vs_player_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Points leaders in the schedule whom the box score does not confirm."""
     model = StarModel.landed(spark, folder)
     leaders = first_delivered(model[LEADERS.name], LEADERS.key)
-    return reconcile.leaders_vs_player_stats(leaders, model.player_lines)
+    return reconcile.leaders_vs_player_stats(leaders, model.player_lines("points"))
 
 
 def row_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,12 +174,13 @@ def action_sequence_faults(spark: SparkSession, folder: str) -> DataFrame:
 
 def stat_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Statistically implausible points, rebounds and assists."""
-    return statistics.stat_outliers(StarModel.landed(spark, folder).player_lines)
+    return statistics.stat_outliers(StarModel.landed(spark, folder).player_lines(*HEADLINE_STATS))
 
 
 def stat_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of the main player statistics, for starters and reserves."""
-    return statistics.stat_percentiles(StarModel.landed(spark, folder).player_lines)
+    lines = StarModel.landed(spark, folder).player_lines("starter", "minutes", *HEADLINE_STATS)
+    return statistics.stat_percentiles(lines)
 
 
 def team_stat_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,3 +206,9 @@ def _without_arena_ids(spark: SparkSession, folder: str) -> checks.Tables:
     """The built tables, sparing checks that do not look at arenas the work of numbering them."""
     model = StarModel.landed(spark, folder)
     return ChainMap({GAMES.name: describe_games(model.feeds["schedule"])}, model)
+
+
+def _with_player_details(spark: SparkSession, folder: str, *details: str) -> checks.Tables:
+    """The built tables, of whose player statistics only the ids and `details` are read."""
+    model = StarModel.landed(spark, folder)
+    return ChainMap({PLAYER_STATS.name: model.player_rows(*details)}, model)

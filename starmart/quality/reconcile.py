@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.basketball import names_someone, points_scored
 from starmart.model.lineage import feed_name
+from starmart.operators.keys import look_up
 from starmart.operators.ordered import running
 
 # Team measures that are the plain sum of the players'. Total rebounds are not: some go to the team itself.
@@ -94,7 +95,7 @@ def actions_vs_player_stats(actions: DataFrame, player_stats: DataFrame) -> Data
         "game_id", "player_id", f"stack({len(measures)}, {pairs}) AS (measure, from_actions, from_boxscore)"
     ).where("from_actions != from_boxscore")
     covered = actions.select("game_id").distinct().join(player_stats.select("game_id").distinct(), "game_id")
-    return differences.join(covered, "game_id")
+    return look_up(differences, covered, ["game_id"])
 
 
 def leaders_vs_player_stats(leaders: DataFrame, player_stats: DataFrame) -> DataFrame:
@@ -109,10 +110,10 @@ def leaders_vs_player_stats(leaders: DataFrame, player_stats: DataFrame) -> Data
         WHEN listed IS NULL THEN 'not_listed'
         WHEN NOT (reported <=> points) THEN 'other_points'
         WHEN points < team_best THEN 'outscored' END AS problem"""
+    covered = look_up(reported, lines.select("game_id").distinct(), ["game_id"])
+    with_line = covered.join(lines, ["game_id", "player_id"], "left")
     return (
-        reported.join(lines.select("game_id").distinct(), "game_id")
-        .join(lines, ["game_id", "player_id"], "left")
-        .join(team_best, ["game_id", "team_id"], "left")
+        look_up(with_line, team_best, ["game_id", "team_id"], "left")
         .selectExpr("game_id", "player_id", problem, "reported", "points", "team_best")
         .where("problem IS NOT NULL")
     )

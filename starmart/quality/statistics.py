@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model.lineage import feed_name
-from starmart.model.tables import TEAM_MEASURES
+from starmart.model.tables import HEADLINE_STATS, TEAM_MEASURES
 from starmart.operators.keys import group_sizes
 from starmart.operators.ordered import running
 from starmart.operators.reshape import unpivot_measures
@@ -21,9 +21,7 @@ PERCENTILES = (1, 25, 50, 75, 95, 99)
 PERCENTILE_ACCURACY = 10_000
 
 
-def stat_outliers(
-    player_stats: DataFrame, measures: Sequence[str] = ("points", "rebounds_total", "assists")
-) -> DataFrame:
+def stat_outliers(player_stats: DataFrame, measures: Sequence[str] = HEADLINE_STATS) -> DataFrame:
     """Values strictly outside the outer fences of their measure, such as 200 points in a game."""
     values = unpivot_measures(player_stats, ["game_id", "player_id"], _by_feed_name(measures))
     fences = exact_quartiles(values).selectExpr(
@@ -40,12 +38,12 @@ def stat_outliers(
 
 
 def exact_quartiles(values: DataFrame) -> DataFrame:
-    """Each `measure`'s lower and upper quartile by nearest rank, read off a histogram instead of a sort."""
+    """The quartiles, by nearest rank, of each of a few `measure`s, from a histogram instead of a sort."""
     histogram = checkpoint(group_sizes(values, ["measure", "value"], "occurrences"))
     ranked = running(histogram, ["measure"], ["value"], totals={"rank": F.col("occurrences")})
     sizes = histogram.groupBy("measure").agg(F.sum("occurrences").alias("n"))
     return (
-        ranked.join(sizes, "measure")
+        ranked.join(F.broadcast(sizes), "measure")
         .groupBy("measure")
         .agg(
             F.expr("min(value) FILTER (WHERE 4 * rank >= n) AS q1"),
@@ -56,7 +54,7 @@ def exact_quartiles(values: DataFrame) -> DataFrame:
 
 def stat_percentiles(
     player_stats: DataFrame,
-    measures: Sequence[str] = ("minutes", "points", "rebounds_total", "assists"),
+    measures: Sequence[str] = ("minutes", *HEADLINE_STATS),
     percentiles: Sequence[int] = PERCENTILES,
 ) -> DataFrame:
     """Estimated percentiles of each measure for starters and for reserves, from mergeable sketches."""

@@ -71,5 +71,6 @@ class TableSpec:
         return self.sort_by or self.key
 
     def extended(self, name: str, **columns: T.DataType) -> "TableSpec":
-        """Another table with this one's key and layout, and further columns."""
-        return replace(self, name=name, schema=record(**types_of(self.schema), **columns))
+        """Another table with this one's key and layout and further columns, that requires only the key."""
+        schema = record(**types_of(self.schema), **columns)
+        return replace(self, name=name, schema=schema, optional=tuple(set(schema.names) - set(self.key)))

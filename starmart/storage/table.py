@@ -68,12 +68,12 @@ class StoredTable:
         self.spec = spec
         self._fs = FileSystem(spark, root)
         self.path = self._fs.qualify(f"{root}/{spec.name}")
+        self._last_seen: int | None = None
 
     def version(self, number: int | None = None) -> Version:
         """The latest version, or an earlier one. A table that was never created is at version 0."""
         if number is None:
-            names = self._fs.file_names(f"{self.path}/versions", ".json")
-            number = int(names[-1].removesuffix(".json")) if names else 0
+            number = self._latest_number()
         return Version(**json.loads(self._fs.read_text(self._version_path(number)))) if number else Version()
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -141,18 +141,17 @@ class StoredTable:
         """The data files in one of the table's folders."""
         return [f"{folder}/{name}" for name in self._fs.file_names(f"{self.path}/{folder}", PARQUET_SUFFIX)]
 
-    def write(self, rows: DataFrame, *, clustered: bool = False) -> Batch:
+    def write(self, rows: DataFrame, *, arranged: bool = False) -> Batch:
         """Write rows by column name into evenly sized, sorted files, without publishing them.
 
         Args:
-            clustered: The rows are partitioned like the table's files already, and need no shuffle.
+            arranged: The rows are laid out like the table's files already, and need no shuffle or sort.
         """
         rows = conform(rows, self.spec.schema, strict=True)
-        if not clustered:
-            rows = rows.hint("rebalance", *self.spec.key[:1])
+        if not arranged:
+            rows = rows.hint("rebalance", *self.spec.key[:1]).sortWithinPartitions(*self.spec.file_order)
         folder, written = self.new_folder(), Observation()
-        in_order = rows.sortWithinPartitions(*self.spec.file_order)
-        in_order.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.path}/{folder}")
+        rows.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.path}/{folder}")
         count = written.get["rows"]
         return Batch(self.files_in(folder), count) if count else Batch()
 
@@ -164,7 +163,7 @@ class StoredTable:
         rows = self.scan(batch.files)
         for keys in unwanted:
             rows = keys.remove_from(rows)
-        return self.write(rows, clustered=all(keys.is_broadcast for keys in unwanted))
+        return self.write(rows, arranged=all(keys.is_broadcast for keys in unwanted))
 
     def plan_append(self, batch: Batch) -> Change:
         """The change that adds `batch` to the stored rows."""
@@ -225,5 +224,16 @@ class StoredTable:
         claims = [scope, KeySet(scope.remove_from(keys))] if scope else [KeySet(keys)]
         return [claim for claim in claims if claim.size]
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so their folder, which a stream fills fast, is listed once."""
+        if self._last_seen is None:
+            names = self._fs.file_names(f"{self.path}/versions", ".json")
+            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
+        number = self._last_seen
+        while self._fs.exists(self._version_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
     def _version_path(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"

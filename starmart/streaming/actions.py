@@ -5,20 +5,14 @@ from pyspark.sql import DataFrame
 from starmart.model.facts import build_actions
 from starmart.model.tables import ACTIONS
 from starmart.operators.keys import KeySet
-from starmart.schema import BIGINT, TableSpec, record, types_of
+from starmart.schema import BIGINT
 from starmart.storage.table import StoredTable
 from starmart.streaming.runner import StreamJob, stream_id
 from starmart.warehouse.screening import MISSING_VALUE, stage
 from starmart.warehouse.store import QUARANTINE
 
 # Each action keeps its `feed_row`, so that an earlier version can displace it whenever that arrives.
-LIVE_ACTIONS = TableSpec(
-    "live_actions",
-    record(**types_of(ACTIONS.schema), feed_row=BIGINT),
-    key=ACTIONS.key,
-    optional=tuple(name for name in ACTIONS.columns if name not in ACTIONS.key),
-    sort_by=ACTIONS.sort_by,
-)
+LIVE_ACTIONS = ACTIONS.extended("live_actions", feed_row=BIGINT)
 
 # A table has one writer, so the stream does not share the quarantine of batch loads.
 LIVE_QUARANTINE = QUARANTINE.extended("live_quarantine")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.basketball import FINAL
 from starmart.model.facts import build_actions
+from starmart.operators.keys import look_up
 from starmart.schema import BIGINT, INT, STRING, TableSpec, record
 from starmart.storage.table import StoredTable
 from starmart.streaming.runner import StreamJob
@@ -29,9 +30,9 @@ def broken_rules(actions: DataFrame, games: DataFrame, players: DataFrame) -> Da
     """One row per action row and rule that it breaks; batch or stream. Games and players are unique."""
     facts = ["game_status", "home_team_id", "away_team_id", "home_score", "away_score"]
     broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
+    with_game = look_up(actions, games.selectExpr("game_id", "true game_known", *facts), ["game_id"], "left")
     return (
-        actions.join(games.selectExpr("game_id", "true AS game_known", *facts), "game_id", "left")
-        .join(players.selectExpr("player_id", "true AS player_known"), "player_id", "left")
+        look_up(with_game, players.selectExpr("player_id", "true player_known"), ["player_id"], "left")
         .selectExpr("feed_row", f"explode(array({broken})) AS rule", "game_id", "action_number")
         .where("rule IS NOT NULL")
     )

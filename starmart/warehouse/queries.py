@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from starmart.model.lineage import copied, first_delivered
 from starmart.model.star import StarModel
 from starmart.model.tables import ACTIONS, ARENAS, GAMES, PLAYER_STATS, PLAYERS, ROSTER, TEAM_STATS
-from starmart.operators.keys import group_sizes
+from starmart.operators.keys import group_sizes, look_up
 from starmart.operators.reshape import project, stack
 from starmart.schema import BIGINT, INT, STRING, TIMESTAMP, TableSpec, record
 from starmart.sources.delivery import JSON_EXPORT, NEXT_DELIVERY, Delivery, landing_path
 from starmart.sources.parquet import ParquetSource
 from starmart.warehouse.gates import key_clashes, missing_value_counts
+from starmart.warehouse.screening import stage
 from starmart.warehouse.single_table import (
     append_coerced,
     preview_replace_games,
@@ -55,7 +56,7 @@ def primary_key_clashes(spark: SparkSession, folder: str) -> DataFrame:
     stored, incoming = _both_deliveries(spark, folder)
 
     def clashes(spec: TableSpec) -> DataFrame:
-        staying = stored[spec.name].join(_scheduled_games(incoming), "game_id", "left_anti")
+        staying = look_up(stored[spec.name], _scheduled_games(incoming).distinct(), ["game_id"], "left_anti")
         return key_clashes(incoming[spec.name], staying, spec.key).selectExpr(
             f"'{spec.name}' AS table_name",
             "game_id",
@@ -102,8 +103,9 @@ def replace_game_actions(spark: SparkSession, folder: str) -> DataFrame:
     """The stored actions after the second delivery has replaced its games, with the load each came from."""
     first, second = _both_deliveries(spark, folder)
     table = Warehouse.temporary(spark).table(ACTIONS.extended("numbered_actions", load_no=INT))
-    table.append(first.actions.withColumn("load_no", F.lit(1)))
-    replace_games(table, second.actions.withColumn("load_no", F.lit(2)), _scheduled_games(second))
+    staged = stage(first[ACTIONS.name].withColumn("load_no", F.lit(1)), table)
+    table.publish(table.plan_append(staged.accepted))
+    replace_games(table, second[ACTIONS.name].withColumn("load_no", F.lit(2)), _scheduled_games(second))
     shown = ["order_number", "action_type", "score_home", "score_away", "description", "load_no"]
     return table.read().select(*ACTIONS.key, *shown)
 
@@ -111,10 +113,10 @@ def replace_game_actions(spark: SparkSession, folder: str) -> DataFrame:
 def player_stat_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The player lines that the next delivery would add, remove or correct."""
     first, second = _both_deliveries(spark, folder)
-    compared = ["assists", "minutes", "points", "rebounds_total", "team_id"]
-    changes = preview_replace_games(
-        first.player_lines, second.player_lines, _scheduled_games(second), PLAYER_STATS.key, compared
-    )
+    measures = ["assists", "minutes", "points", "rebounds_total"]
+    before, incoming = first.player_lines(*measures), second.player_lines(*measures)
+    compared = [*measures, "team_id"]
+    changes = preview_replace_games(before, incoming, _scheduled_games(second), PLAYER_STATS.key, compared)
     return changes.selectExpr(
         *PLAYER_STATS.key,
         "change",

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.conform import conform, unconvertible_columns
 from starmart.operators.diff import compare_by_key, label_upserted
-from starmart.operators.keys import KeySet
-from starmart.storage.table import Batch, Change, StoredTable
+from starmart.operators.keys import KeySet, look_up
+from starmart.storage.table import Change, StoredTable
+from starmart.warehouse.screening import StagedRows, stage
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +40,13 @@ def upsert_and_label(table: StoredTable, rows: DataFrame) -> DataFrame:
 def replace_games(table: StoredTable, rows: DataFrame, games: DataFrame) -> Change:
     """Replace all stored rows of `games` by `rows`, whose other games replace only their own keys.
 
-    A delivery without games changes nothing, whatever rows it brings.
+    The rows are screened first. A delivery without games changes nothing, whatever rows it brings.
     """
     scope = KeySet(_game_ids(games))
-    change = table.upsert(rows, scope) if scope.size else table.publish(table.plan_append(Batch()))
-    log.info("%s: %d rows deleted, %d inserted", table.spec.name, change.removed_rows, change.inserted.rows)
+    staged = stage(rows, table) if scope.size else StagedRows(table)
+    change = table.publish(table.plan_upsert(staged.accepted, scope))
+    counts = (change.removed_rows, change.inserted.rows, staged.rejected_rows)
+    log.info("%s: %d rows deleted, %d inserted, %d rejected", table.spec.name, *counts)
     return change
 
 
@@ -58,7 +61,7 @@ def preview_replace_games(
     differences = compare_by_key(stored, rows, key, compared)
     if scope.isEmpty():
         return differences.where(F.lit(False))
-    scoped = differences.join(scope.withColumn("_in_scope", F.lit(True)), "game_id", "left")
+    scoped = look_up(differences, scope.withColumn("_in_scope", F.lit(True)), ["game_id"], "left")
     return scoped.where("change != 'removed' OR _in_scope").drop("_in_scope")
 
 

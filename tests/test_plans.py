@@ -9,7 +9,7 @@ from starmart.analytics import queries as analytics
 from starmart.model import queries as model
 from starmart.model.star import StarModel
 from starmart.model.tables import ACTIONS, PLAYER_STATS
-from starmart.operators.keys import KeySet
+from starmart.operators.keys import KeySet, look_up
 from starmart.quality import queries as quality
 from starmart.storage.scratch import checkpoint
 from starmart.warehouse.screening import screen
@@ -94,3 +94,21 @@ def test_a_key_lookup_pushes_its_range_into_the_scan_and_does_not_shuffle(spark,
 )
 def test_dimensions_are_joined_by_key_and_never_forced_into_one_place(spark, sample_folder, query):
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(query(spark, sample_folder)))
+
+
+def test_a_lookup_is_split_where_a_plain_join_would_leave_one_key_to_one_task(spark):
+    rows = spark.range(300_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "md5(string(id))")
+    dimension = spark.range(300_000).selectExpr("id DIV 2 AS key").distinct()
+
+    def is_split(joined) -> bool:
+        result = joined.distinct().selectExpr("count(*)")
+        assert result.collect()[0][0] == 225_000
+        return "skew=true" in plan_of(result)
+
+    with (
+        setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1m"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m"),
+    ):
+        assert not is_split(rows.join(dimension, "key"))
+        assert is_split(look_up(rows, dimension, ["key"]))
