@@ -7,13 +7,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.learning.shots import score_shots, train_shot_model
+from starmart.learning.win_probability import trace_win_probability, train_win_model
 from starmart.model.audit import audit_feeds
 from starmart.model.star import StarModel
+from starmart.model.tables import ACTIONS, GAMES
 from starmart.plans.etl import check_rerun, run_etl
 from starmart.plans.reports import REPORTS
-from starmart.plans.streams import STREAMS, stream_job
-from starmart.quality.history import QualityHistory
+from starmart.plans.streams import LIVE_TABLES, STREAMS, stream_job
+from starmart.quality.history import ALERTS, HISTORY, QualityHistory
 from starmart.quality.report import run_checks, summarise
+from starmart.schema import TableSpec
 from starmart.session import build_session
 from starmart.sources.delivery import Delivery, count_feed_rows
 from starmart.sources.feeds import FEEDS
@@ -21,7 +25,7 @@ from starmart.storage.scratch import checkpoint
 from starmart.warehouse.database import Database, publish_tables
 from starmart.warehouse.gates import missing_value_counts
 from starmart.warehouse.load import LoadMode
-from starmart.warehouse.store import Warehouse
+from starmart.warehouse.store import QUARANTINE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +34,10 @@ OK, CHECK_FAILED, REFUSED = 0, 1, 2
 
 SHOWN_ROWS = 100
 
+SIDE_TABLES = (QUARANTINE, HISTORY, ALERTS, *LIVE_TABLES)
+
+SCORERS = {"shots": score_shots, "wins": trace_win_probability}
+
 Arguments = argparse.Namespace
 
 
@@ -82,11 +90,27 @@ def report(spark: SparkSession, args: Arguments) -> int:
 
 
 def sql(spark: SparkSession, args: Arguments) -> int:
-    """Run a Spark SQL query on the ten tables of a stored warehouse."""
-    _existing_warehouse(spark, args).register_views()
+    """Run a Spark SQL query on a stored warehouse, with its quarantine, history and live tables."""
+    _existing_warehouse(spark, args, *SIDE_TABLES).register_views(*SIDE_TABLES)
     return _deliver(spark.sql(args.query), args.output)
 
 
+def train(spark: SparkSession, args: Arguments) -> int:
+    """Fit a model of shot success or of win probability on a stored warehouse, and store it."""
+    warehouse = _existing_warehouse(spark, args)
+    if args.model == "shots":
+        train_shot_model(warehouse[ACTIONS.name], args.model_path)
+    else:
+        train_win_model(warehouse[ACTIONS.name], warehouse[GAMES.name], args.model_path)
+    return OK
+
+
+def score(spark: SparkSession, args: Arguments) -> int:
+    """Apply a stored model to a warehouse's actions."""
+    actions = _existing_warehouse(spark, args)[ACTIONS.name]
+    return _deliver(SCORERS[args.model](actions, args.model_path), args.output)
+
+
 def stream(spark: SparkSession, args: Arguments) -> int:
     """Apply the feed files that have arrived since the job last ran to the tables that it maintains."""
     job = stream_job(args.job, Warehouse(spark, args.warehouse), args.inbox, args.max_files_per_batch)
@@ -107,8 +131,8 @@ def publish(spark: SparkSession, args: Arguments) -> int:
 
 def compact(spark: SparkSession, args: Arguments) -> int:
     """Merge each table's small files, then list the files that the latest versions no longer use."""
-    warehouse = _existing_warehouse(spark, args)
-    for table in [*warehouse.tables.values(), warehouse.quarantine]:
+    warehouse = _existing_warehouse(spark, args, *SIDE_TABLES)
+    for table in [*warehouse.tables.values(), *map(warehouse.table, SIDE_TABLES)]:
         table.compact()
         for path in table.unused_files(args.keep_versions):
             print(path)
@@ -151,6 +175,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(sql, stored, output).add_argument("query")
 
+    for modelling in (command(train, stored), command(score, stored, output)):
+        modelling.add_argument("model", choices=SCORERS)
+        modelling.add_argument("--model-path", required=True, metavar="FOLDER")
+
     streaming = command(stream, stored)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--inbox", nargs="+", required=True, metavar="FOLDER", help="where files arrive")
@@ -184,10 +212,10 @@ def _delivery(spark: SparkSession, args: Arguments) -> Delivery:
     return Delivery(spark, paths, strict_types=args.strict_types)
 
 
-def _existing_warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
+def _existing_warehouse(spark: SparkSession, args: Arguments, *side_tables: TableSpec) -> Warehouse:
     """A mistyped path must not pass for an empty, and therefore faultless, warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    if not warehouse.exists():
+    if not warehouse.exists(*side_tables):
         raise FileNotFoundError(f"There is no warehouse at {args.warehouse}")
     return warehouse
 

@@ -16,6 +16,18 @@ from starmart.streaming.runner import StreamJob, read_feed_stream
 from starmart.streaming.scoreboard import SCOREBOARD, maintain_scoreboard
 from starmart.warehouse.store import Warehouse
 
+# The tables that the jobs maintain, including those that are only their memory.
+LIVE_TABLES = (
+    LIVE_ACTIONS,
+    LIVE_QUARANTINE,
+    SCOREBOARD,
+    ARRIVALS,
+    FEED_HEALTH,
+    ACTION_ALERTS,
+    LIVE_PLAYER_STATS,
+    BOXSCORE_VERSIONS,
+)
+
 
 def _actions(pbp: DataFrame, warehouse: Warehouse) -> StreamJob:
     return ingest_actions(pbp, warehouse.table(LIVE_ACTIONS), warehouse.table(LIVE_QUARANTINE))

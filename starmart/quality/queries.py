@@ -35,7 +35,7 @@ AS_OF = dt.datetime(2025, 1, 1)
 def report(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Store the ten tables unscreened, as another loader might have, and run all standard checks on them."""
     model, warehouse = StarModel(dict(Delivery.landed(spark, folder))), Warehouse.temporary(spark)
-    concurrently(spark, lambda name: warehouse.tables[name].append(model[name]), model)
+    concurrently(spark, lambda name: warehouse.tables[name].append(model[name], arrange=False), model)
     return run_checks(warehouse, as_of)
 
 

@@ -94,9 +94,9 @@ class StoredTable:
         """Create the table empty, unless it exists."""
         self.publish(self.plan_append(Batch()))
 
-    def append(self, rows: DataFrame) -> Change:
+    def append(self, rows: DataFrame, *, arrange: bool = True) -> Change:
         """Add rows, without looking at their keys."""
-        return self.publish(self.plan_append(self.write(rows)))
+        return self.publish(self.plan_append(self.write(rows, arrange=arrange)))
 
     def insert_new(self, rows: DataFrame) -> Change:
         """Add those of the rows, one per key, whose key is not stored yet."""
@@ -130,8 +130,10 @@ class StoredTable:
         """
         latest = self.version().number
         kept = range(latest, max(latest - max(keep_versions, 1), 0), -1)
-        in_use = {f"{self.path}/{file}" for number in kept for file in self.version(number).files}
-        return [path for path in self._fs.walk(f"{self.path}/data", PARQUET_SUFFIX) if path not in in_use]
+        in_use = {file for number in kept for file in self.version(number).files}
+        # File systems spell one folder in several ways, so only the part within the table is compared.
+        paths = self._fs.walk(f"{self.path}/data", PARQUET_SUFFIX)
+        return [path for path in paths if path[path.rindex("/data/") + 1 :] not in in_use]
 
     def new_folder(self) -> str:
         """A place for new data files, relative to the table."""
@@ -141,14 +143,15 @@ class StoredTable:
         """The data files in one of the table's folders."""
         return [f"{folder}/{name}" for name in self._fs.file_names(f"{self.path}/{folder}", PARQUET_SUFFIX)]
 
-    def write(self, rows: DataFrame, *, arranged: bool = False) -> Batch:
-        """Write rows by column name into evenly sized, sorted files, without publishing them.
+    def write(self, rows: DataFrame, *, arrange: bool = True) -> Batch:
+        """Write rows by column name into new files, without publishing them.
 
         Args:
-            arranged: The rows are laid out like the table's files already, and need no shuffle or sort.
+            arrange: Shuffle and sort them into evenly sized files in the table's layout. Switch this off for
+                rows that have that layout already, or that will only ever be scanned whole.
         """
         rows = conform(rows, self.spec.schema, strict=True)
-        if not arranged:
+        if arrange:
             rows = rows.hint("rebalance", *self.spec.key[:1]).sortWithinPartitions(*self.spec.file_order)
         folder, written = self.new_folder(), Observation()
         rows.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.path}/{folder}")
@@ -163,7 +166,7 @@ class StoredTable:
         rows = self.scan(batch.files)
         for keys in unwanted:
             rows = keys.remove_from(rows)
-        return self.write(rows, arranged=all(keys.is_broadcast for keys in unwanted))
+        return self.write(rows, arrange=not all(keys.is_broadcast for keys in unwanted))
 
     def plan_append(self, batch: Batch) -> Change:
         """The change that adds `batch` to the stored rows."""

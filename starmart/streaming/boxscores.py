@@ -28,7 +28,7 @@ def apply_boxscores(boxscores: DataFrame, lines: StoredTable, versions: StoredTa
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         sent = batch.selectExpr("gameId AS game_id", "load_no", "feedRow AS feed_row")
-        best = versions.write(keep_first(sent, ["game_id"], [F.desc("load_no"), "feed_row"]), arranged=True)
+        best = versions.write(keep_first(sent, ["game_id"], [F.desc("load_no"), "feed_row"]), arrange=False)
         offered = versions.scan(best.files)
         stored = KeySet(offered.select("game_id")).select_from(versions.read())
         outdated = offered.join(stored.toDF("game_id", "stored_load", "stored_row"), "game_id").where(

@@ -43,9 +43,9 @@ class Warehouse(Mapping[str, DataFrame]):
         """Any table kept in the warehouse's folder, whether part of the star schema or not."""
         return StoredTable(self.spark, self.path, spec)
 
-    def exists(self) -> bool:
-        """Whether any of the ten tables was ever created."""
-        return any(table.version().number for table in self.tables.values())
+    def exists(self, *others: TableSpec) -> bool:
+        """Whether any of the ten tables, or of the `others`, was ever created."""
+        return any(self.table(spec).version().number for spec in [*TABLES.values(), *others])
 
     def create_tables(self) -> None:
         """Create whichever of the ten tables are missing, and leave the others alone."""
@@ -56,10 +56,10 @@ class Warehouse(Mapping[str, DataFrame]):
         """All ten tables as they are now. Later loads do not affect these DataFrames."""
         return dict(self)
 
-    def register_views(self) -> None:
-        """Offer the current tables to `spark.sql` under their own names."""
-        for name, rows in self.items():
-            rows.createOrReplaceTempView(name)
+    def register_views(self, *others: TableSpec) -> None:
+        """Offer the ten tables, and any `others` in the folder, to `spark.sql` under their own names."""
+        for spec in [*TABLES.values(), *others]:
+            self.table(spec).read().createOrReplaceTempView(spec.name)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name].read()

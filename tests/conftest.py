@@ -16,9 +16,9 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             # Far from UTC and with daylight saving, so that any dependence on the time zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
-            # A long session in the default heap cannot afford to remember every plan.
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.ui.retainedExecutions": "10",
-            "spark.sql.codegen.cache.maxEntries": "1000",
         },
     )
     session.sparkContext.setLogLevel("OFF")

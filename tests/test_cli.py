@@ -70,9 +70,18 @@ def test_every_report_runs_on_a_stored_warehouse(loaded, name):
     assert rows or name in may_be_empty
 
 
-def test_a_stream_resumes_from_progress_in_the_warehouse(warehouse, tmp_path):
+@pytest.mark.parametrize("model, column", [("shots", "make_probability"), ("wins", "home_win_probability")])
+def test_a_trained_model_can_be_applied_by_a_later_command(loaded, tmp_path, capsys, model, column):
+    options = [model, "--warehouse", loaded.path, f"--model-path={tmp_path}/model"]
+    assert main(["train", *options]) == main(["score", *options]) == OK
+    assert column in capsys.readouterr().out
+
+
+def test_a_stream_resumes_from_progress_in_the_warehouse(warehouse, tmp_path, capsys):
     command = ["stream", "scoreboard", "--warehouse", warehouse.path, f"--inbox={tmp_path}/inbox"]
     for name in "ab":
         write_table(tmp_path / "inbox" / f"{name}.parquet", feed_table("pbp", [action(name, 1)]))
         assert main(command) == OK
     assert rows_of(warehouse.table(SCOREBOARD).read(), "game_id") == [("a",), ("b",)]
+    assert main(["sql", "--warehouse", warehouse.path, "SELECT sum(score_home) FROM scoreboard"]) == OK
+    assert "202" in capsys.readouterr().out

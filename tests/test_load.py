@@ -10,10 +10,10 @@ from starmart.model.tables import ACTIONS, GAME_TABLES, GAMES, LEADERS, TEAMS
 from starmart.plans.etl import run_etl
 from starmart.warehouse.gates import DeliveryRejected
 from starmart.warehouse.load import load_tables, prepare_load
-from starmart.warehouse.screening import screen
+from starmart.warehouse.screening import screen, stage
 from starmart.warehouse.store import Warehouse
 from tests.feeds import action, boxscore, game, line, player, typed_feed
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, setting
 
 
 def feeds_of(spark, **rows):
@@ -41,6 +41,16 @@ def test_screening_accepts_the_first_complete_row_once(spark, either_plan):
     ]
 
 
+def test_staged_files_are_sorted_and_keep_each_game_together(spark, warehouse, sample_folder):
+    table = warehouse.tables[ACTIONS.name]
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        files = stage(StarModel.landed(spark, sample_folder)[ACTIONS.name], table).accepted.files
+    contents = [table.scan([file]).select(*ACTIONS.sort_by).collect() for file in files]
+    assert len(files) > 1 and all(rows == sorted(rows) for rows in contents)
+    games = [game_id for rows in contents for game_id in {row.game_id for row in rows}]
+    assert len(games) == len(set(games))
+
+
 def test_quarantine_keeps_the_row_and_the_reason_and_children_still_load(warehouse):
     load(warehouse, schedule=[game("a"), game("a"), game("b", arenaCity=None)], pbp=[action("b", 1)])
     quarantine = warehouse.quarantine.read()

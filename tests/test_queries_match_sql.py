@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,16 +26,31 @@ def queries_with_sql(*packages: str) -> list:
     return cases
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, hostile_folder):
+    """The outcome of every selected comparison. Small queries mostly wait, so several are run at a time."""
+    folders = {"sample": sample_folder, "hostile": hostile_folder}
+
+    def compare(query, sql, data):
+        assert_matches_sql(query(spark, folders[data]), sql, folders[data])
+
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {(case["query"], case["data"]): pool.submit(compare, **case) for case in selected}
+
+
+@pytest.mark.parametrize("data", ["sample", "hostile"])
 @pytest.mark.parametrize(
     "query, sql", queries_with_sql("sources", "model", "warehouse", "quality", "analytics")
 )
-def test_query(spark, folder, query, sql):
-    assert_matches_sql(query(spark, folder), sql, folder)
+def test_query(comparisons, query, sql, data):
+    comparisons[query, data].result()
 
 
+@pytest.mark.parametrize("data", ["hostile"])
 @pytest.mark.parametrize("query, sql", queries_with_sql("plans"))
-def test_whole_job(spark, hostile_folder, query, sql):
-    assert_matches_sql(query(spark, hostile_folder), sql, hostile_folder)
+def test_whole_job(comparisons, query, sql, data):
+    comparisons[query, data].result()
 
 
 @pytest.mark.parametrize(
