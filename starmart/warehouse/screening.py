@@ -23,6 +23,8 @@ REPEATED_KEY = "repeated_key"
 REASONS = (MISSING_VALUE, REPEATED_KEY)
 VERDICTS = (ACCEPTED, *REASONS)
 
+_COMMON_LANE = -1
+
 
 @dataclass(frozen=True)
 class StagedRows:
@@ -61,21 +63,8 @@ def screen(rows: DataFrame, spec: TableSpec) -> DataFrame:
     order = source_order(rows) or spec.columns
     places = [name for name in order if name not in spec.columns]
     rows = conform(rows, spec.schema, keep=places).withColumn("_incomplete", any_null(spec.required))
-    cluster = F.col(spec.cluster_column)
-
-    # Rows meet only others in the same lane. Incomplete rows compete with nobody, so they stay spread out.
-    own_lane, common_lane = F.spark_partition_id(), F.lit(-1)
-    if has_heavy_group(rows.where(cluster.isNotNull()), [spec.cluster_column]):
-        # Every input partition first picks its own winner for each key, and only those meet.
-        heats = rows.withColumn("_lane", own_lane).withColumn("_first", _is_first(spec.key, order))
-        final = heats.withColumn("_lane", F.when(F.col("_first"), common_lane).otherwise(F.col("_lane")))
-        ranked = final.withColumn("_first", F.col("_first") & _is_first(spec.key, order))
-        ranked = ranked.hint("rebalance", cluster)
-    else:
-        # One shuffle both brings equal keys together and lays the rows out for writing.
-        lanes = rows.withColumn("_lane", F.when(F.col("_incomplete"), own_lane).otherwise(common_lane))
-        ranked = lanes.repartition(cluster, "_lane").withColumn("_first", _is_first(spec.key, order))
-
+    is_skewed = has_heavy_group(rows.where(F.isnotnull(spec.cluster_column)), [spec.cluster_column])
+    ranked = (_rank_in_two_heats if is_skewed else _rank_in_one_shuffle)(rows, spec, order)
     verdict = f"IF(_incomplete, '{MISSING_VALUE}', IF(_first, '{ACCEPTED}', '{REPEATED_KEY}')) AS verdict"
     return ranked.selectExpr(*spec.columns, *places, verdict)
 
@@ -104,6 +93,28 @@ def summarise_quarantine(quarantine: DataFrame) -> DataFrame:
     return group_sizes(by_column, ["table_name", "reason", "column_name"], "quarantined_rows")
 
 
-def _is_first(key: Sequence[str], order: Sequence[str]) -> Column:
-    rivals = Window.partitionBy(*key, "_lane").orderBy("_incomplete", *order)
+def _rank_in_one_shuffle(rows: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
+    """The shuffle that brings equal keys together also lays the rows out for writing.
+
+    Incomplete rows compete with nobody, so they stay spread out, however many lack their key.
+    """
+    lanes = rows.withColumn("_lane", F.expr(f"IF(_incomplete, spark_partition_id(), {_COMMON_LANE})"))
+    return lanes.repartition(spec.cluster_column, "_lane").withColumn("_first", _leads_lane(spec, order))
+
+
+def _rank_in_two_heats(rows: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
+    """Each input partition picks its own winner for every key, and only those meet.
+
+    A heavy group stays in as many pieces as it arrived in, also for writing.
+    """
+    heats = rows.selectExpr("*", "spark_partition_id() AS _origin").selectExpr("*", "_origin AS _lane")
+    heats = heats.withColumn("_won_heat", _leads_lane(spec, order))
+    final = heats.withColumn("_lane", F.expr(f"IF(_won_heat, {_COMMON_LANE}, _origin)"))
+    ranked = final.withColumn("_first", F.col("_won_heat") & _leads_lane(spec, order))
+    return ranked.hint("rebalance", spec.cluster_column, "_origin")
+
+
+def _leads_lane(spec: TableSpec, order: Sequence[str]) -> Column:
+    """Whether a row is the first with its key among the rows in its `_lane`."""
+    rivals = Window.partitionBy(*spec.key, "_lane").orderBy("_incomplete", *order)
     return F.row_number().over(rivals) == 1
