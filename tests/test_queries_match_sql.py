@@ -15,13 +15,16 @@ from starmart.quality import queries as quality
 from starmart.quality import sql as quality_sql
 from tests.support import assert_matches_sql, setting
 
+# Estimates, free text and intermediate results, which have tests of their own.
+WITHOUT_SQL = {"action_feed_profile", "distinct_across_deliveries", "stat_percentiles", "report", "stints"}
+
 
 def queries_with_sql(*packages: str) -> list:
     cases = []
     for package in packages:
         queries, sql = (importlib.import_module(f"starmart.{package}.{name}") for name in ("queries", "sql"))
         for name, query in inspect.getmembers(queries, inspect.isfunction):
-            if query.__module__ == queries.__name__ and hasattr(sql, name.upper()):
+            if query.__module__ == queries.__name__ and not name.startswith("_") and name not in WITHOUT_SQL:
                 cases.append(pytest.param(query, getattr(sql, name.upper()), id=f"{package}.{name}"))
     return cases
 
