@@ -1,9 +1,10 @@
 """The operators applied, with production parameters, to the tables of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, packing, sharding, vector_search
+from starmart.llm import bpe, jaccard_join, line_dedup, packing, quality, sharding, toxicity, vector_search
+from starmart.llm.classifier import SubwordClassifier
 
 SHARDS = 16
 NEIGHBOURS = 20
@@ -11,6 +12,11 @@ VECTOR_SCALE = 64
 QUERY_SPACING = 20
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
+JOIN_SHINGLE_WORDS = 4
+JOIN_THRESHOLD = 0.85
+# The number of folds, and the one whose labels are kept back for measuring accuracy.
+TOXICITY_TEST_FOLD = (4, 2)
+QUALITY_TEST_FOLD = (5, 0)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,6 +37,50 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a row's `doc_id` falls into the given fold."""
+    return F.expr(f"crc32(binary(string(doc_id))) % {folds} = {fold}")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> SubwordClassifier:
+    """A toxicity model trained on the labelled documents outside the test fold."""
+    labels = read_table(spark, folder, "labels").where(~in_fold(*TOXICITY_TEST_FOLD))
+    return toxicity.train_toxicity_model(read_table(spark, folder, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its label was kept from the model."""
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder), "score")
+    return _verdicts(scored, in_fold(*TOXICITY_TEST_FOLD), toxicity.THRESHOLD)
+
+
+def quality_model(spark: SparkSession, folder: str) -> SubwordClassifier:
+    """A quality model trained on the labelled documents outside the test fold."""
+    labels = read_table(spark, folder, "labels").where(~in_fold(*QUALITY_TEST_FOLD))
+    return quality.train_quality_model(read_table(spark, folder, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being good, and whether its label was kept from the model."""
+    scored = quality.score_quality(read_table(spark, folder, "documents"), quality_model(spark, folder), "score")
+    return _verdicts(scored, in_fold(*QUALITY_TEST_FOLD), quality.THRESHOLD)
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without later copies of line runs, and the number of lines that it lost."""
+    return line_dedup.remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group under links of 85 % Jaccard similarity on four-word shingles."""
+    return jaccard_join.similarity_groups(read_table(spark, folder, "documents"), JOIN_SHINGLE_WORDS, JOIN_THRESHOLD)
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth embedding, the twenty others with the highest inner product in fixed point."""
     embeddings = read_table(spark, folder, "embeddings")
