@@ -16,8 +16,8 @@ def adjusted_plus_minus(
 ) -> DataFrame:
     """Regress the margin per 100 possessions of each five-on-five stint on who was on court.
 
-    Home players count 1 and away players -1, stints are weighted by their possessions, and the overall
-    home advantage is taken out first.
+    Home players count 1 and away players -1, and the overall home advantage is taken out first. In the
+    regression, and only there, a stint weighs at least one possession, so that its rate stays finite.
 
     Args:
         stints: As `analytics.lineups.stints` gives them.
@@ -25,30 +25,32 @@ def adjusted_plus_minus(
     Returns:
         One row per `player_id`: `stints`, `possessions` and plain `plus_minus`, then the margin per 100
         possessions as observed, `raw_per_100`, and as attributed to the player, `adjusted_per_100`.
+        A player without possessions has no `raw_per_100`.
     """
     complete = stints.where("home_lineup IS NOT NULL AND away_lineup IS NOT NULL").selectExpr(
         "monotonically_increasing_id() AS sample",
         "home_lineup",
         "away_lineup",
         "home_points - away_points AS margin",
+        "possessions / 2 AS own_possessions",
         "greatest(possessions / 2, 1) AS weight",
     )
     samples, found = checkpoint_and_measure(complete, home_edge="coalesce(sum(margin) / sum(weight), 0)")
     sides = unpivot_sides(
         samples,
-        {name: name for name in ("sample", "margin", "weight")}
+        {name: name for name in ("sample", "margin", "own_possessions", "weight")}
         | {"lineup": "{side}_lineup", "x": "IF('{side}' = 'home', 1, -1)"},
     )
-    on_court = sides.selectExpr("sample", "explode(lineup) AS feature", "x", "margin", "weight")
+    on_court = sides.withColumn("feature", F.explode("lineup"))
 
     beyond_home_edge = 100 * (F.expr("margin / weight") - found["home_edge"])
-    design = on_court.withColumn("y", beyond_home_edge).drop("margin")
+    design = on_court.select("sample", "feature", "x", "weight", beyond_home_edge.alias("y"))
     effects = fit_ridge(design, prior_possessions, tolerance)
     totals = on_court.groupBy("feature").agg(
         F.expr("count(*) AS stints"),
-        F.expr("sum(weight) AS possessions"),
+        F.expr("sum(own_possessions) AS possessions"),
         F.expr("sum(x * margin) AS plus_minus"),
-        F.expr("100 * sum(x * margin) / sum(weight) AS raw_per_100"),
+        F.expr("try_divide(100 * sum(x * margin), sum(own_possessions)) AS raw_per_100"),
     )
     names = {"feature": "player_id", "coefficient": "adjusted_per_100"}
     return totals.join(effects, "feature").withColumnsRenamed(names)

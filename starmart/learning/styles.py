@@ -5,6 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.ridge import NotConvergedError
+from starmart.schema import BIGINT, DOUBLE, INT, TableSpec, record
 from starmart.storage.scratch import checkpoint_and_measure
 
 RATES = {
@@ -15,6 +17,10 @@ RATES = {
     "threes_per36": "three_pointers_attempted",
 }
 
+STYLE_SUMMARY = TableSpec(
+    "style_summary", record(cluster=INT, players=BIGINT, **dict.fromkeys(RATES, DOUBLE)), key=("cluster",)
+)
+
 
 def per36_profiles(player_stats: DataFrame, min_minutes: int = 100) -> DataFrame:
     """The `RATES` of each player with enough minutes for them to mean something, from complete lines."""
@@ -24,7 +30,9 @@ def per36_profiles(player_stats: DataFrame, min_minutes: int = 100) -> DataFrame
     return profiles.where(F.col("minutes") >= min_minutes)
 
 
-def assign_styles(profiles: DataFrame, styles: int = 5, seed: int = 1) -> DataFrame:
+def assign_styles(
+    profiles: DataFrame, styles: int = 5, seed: int = 1, max_iterations: int = 1000
+) -> DataFrame:
     """Add each profile's `cluster`, by k-means on rates standardised so that each counts equally."""
     moments = {f"{rate}_{kind}": f"{kind}({rate})" for rate in RATES for kind in ("avg", "stddev_pop")}
     profiles, found = checkpoint_and_measure(profiles, **moments)
@@ -35,7 +43,9 @@ def assign_styles(profiles: DataFrame, styles: int = 5, seed: int = 1) -> DataFr
         (F.col(rate) - found[f"{rate}_avg"]) / (found[f"{rate}_stddev_pop"] or 1.0) for rate in RATES
     ]
     points = profiles.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=styles, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster").fit(points)
+    model = KMeans(k=styles, seed=seed, maxIter=max_iterations + 1, tol=0.01, predictionCol="cluster").fit(points)
+    if model.summary.numIter > max_iterations:
+        raise NotConvergedError(f"The styles have not settled after {max_iterations} iterations")
     return model.transform(points).drop("features")
 
 

@@ -1,17 +1,17 @@
 """Ridge regression with more coefficients than one machine should hold."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.storage.scratch import checkpoint, checkpoint_and_measure
 
-log = logging.getLogger(__name__)
+
+class NotConvergedError(RuntimeError):
+    """An iterative fit used up its iterations before it reached its tolerance."""
 
 
 def fit_ridge(
-    design: DataFrame, penalty: float, tolerance: float = 1e-3, max_iterations: int = 100
+    design: DataFrame, penalty: float, tolerance: float = 1e-3, max_iterations: int = 1000
 ) -> DataFrame:
     """Minimise `sum(weight * (y - sum(x * coefficient))**2) + penalty * sum(coefficient**2)`.
 
@@ -26,6 +26,9 @@ def fit_ridge(
 
     Returns:
         One row per `feature`, with its `coefficient`.
+
+    Raises:
+        NotConvergedError: The tolerance was not reached within `max_iterations`.
     """
     design = checkpoint(design)
     state = checkpoint(
@@ -47,14 +50,12 @@ def fit_ridge(
         norm = sums["norm"]
         initial = initial or norm
         if norm <= tolerance**2 * initial:
-            break
+            return state.select("feature", "coefficient")
         momentum = norm / last_norm if last_norm else 0.0
         step = norm / (sums["curvature"] - (momentum * norm / last_step if last_step else 0.0))
         state = _advance(state, momentum, step)
         last_norm, last_step = norm, step
-    else:
-        log.warning("Ridge regression has not converged after %d iterations", max_iterations)
-    return state.select("feature", "coefficient")
+    raise NotConvergedError(f"Ridge regression has not converged after {max_iterations} iterations")
 
 
 def _normal_product(design: DataFrame, vector: DataFrame) -> DataFrame:
