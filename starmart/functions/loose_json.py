@@ -5,17 +5,26 @@ number 1 from the text "1". Going through Spark's variant type avoids both. As i
 functions take and return SQL text.
 """
 
+from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's equal keys win. By default Spark takes the whole text for malformed."""
+    spark.conf.set(REPEATED_KEYS_SETTING, "true")
+
 
 def parse_as(text: str, shape: T.DataType) -> str:
     """Parse JSON text into `shape`. Each part that does not fit is null, as is malformed text.
 
-    Spark's parser stops after the first value. Parsing the text as the first of two array elements makes
-    anything that trails the value an error, as it should be.
+    Spark's parser stops after the first value and ignores what trails it. So the text is parsed as the first
+    of two array elements, and counts only if the second is its own hash, which no text can hold.
     """
-    pair = f"try_cast(try_parse_json(concat('[', {text}, ',null]')) AS ARRAY<{shape.simpleString()}>)"
-    return let("pair", pair, "IF(size(pair) = 2, get(pair, 0), NULL)")
+    pair = f"""try_cast(try_parse_json(concat('[', {text}, ',"', md5({text}), '"]')) AS ARRAY<VARIANT>)"""
+    is_whole = f"try_cast(get(pair, 1) AS STRING) = md5({text})"
+    return let("pair", pair, f"IF({is_whole}, try_cast(get(pair, 0) AS {shape.simpleString()}), NULL)")
 
 
 def let(name: str, value: str, body: str) -> str:

@@ -15,9 +15,8 @@ MAX_CONCURRENT_ACTIONS = 16
 SETTINGS = {
     # Split a skewed join even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Feeds written by pandas carry nanosecond timestamps, and hand-made JSON may repeat a key.
+    # Feeds written by pandas carry nanosecond timestamps.
     "spark.sql.legacy.parquet.nanosAsLong": "true",
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM's own Unicode case mapping needs no tables that take seconds to load.
     "spark.sql.icu.caseMappings.enabled": "false",
     # One load compiles more classes than the default cache holds.

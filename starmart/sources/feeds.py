@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from starmart.functions.loose_json import allow_repeated_keys
 from starmart.operators.conform import conform
 from starmart.schema import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, record, types_of
 from starmart.sources.nested import LEADER_LIST, PLAYER_LIST, decode_leaders, decode_players
@@ -75,6 +76,8 @@ class Feed:
             for name, target in types_of(self.schema).items()
             if target in _DECODERS and found.get(name, target) != target
         }
+        if any(found[name] == STRING for name in decoded):
+            allow_repeated_keys(rows.sparkSession)
         if decoded:
             rows = rows.withColumns(decoded)
         return conform(rows, record(**{FEED_ROW: BIGINT} | types_of(self.schema)), strict=strict_types)
