@@ -22,18 +22,22 @@ CHECKS = {
     """,
     6: "SELECT DISTINCT game_id FROM fact_team_game_stats ANTI JOIN fact_games USING (game_id)",
     7: "SELECT game_id, arena_id FROM fact_games ANTI JOIN dim_arenas USING (arena_id)",
-    8: "SELECT game_id, home_score, away_score FROM fact_games WHERE (home_score = away_score) IS NULL",
+    8: """
+        SELECT game_id, home_score, away_score FROM fact_games
+        WHERE home_score IS NULL OR away_score IS NULL
+    """,
     9: """
         SELECT game_id, player_id, points, rebounds_total, assists FROM fact_player_game_stats
         WHERE least(points, rebounds_total, assists) < 0
     """,
     10: """
         SELECT player_id, first_name, last_name FROM dim_players
-        WHERE (first_name <> '' AND last_name <> '') IS NOT TRUE
+        WHERE coalesce(first_name, '') = '' OR coalesce(last_name, '') = ''
     """,
     11: """
         SELECT game_id, game_datetime_est FROM fact_games
-        WHERE (game_datetime_est BETWEEN TIMESTAMP '2000-01-01' AND TIMESTAMP '2026-01-01') IS NOT TRUE
+        WHERE game_datetime_est IS NULL
+           OR game_datetime_est NOT BETWEEN TIMESTAMP '2000-01-01' AND TIMESTAMP '2026-01-01'
     """,
     12: "SELECT game_id, count(*) AS team_count FROM fact_team_game_stats GROUP BY ALL HAVING count(*) <> 2",
     13: """
