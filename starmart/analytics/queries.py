@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import lineups, networks, players, plays, teams
-from starmart.model.lineage import first_delivered
 from starmart.model.star import StarModel
-from starmart.model.tables import ARENAS, DATES, GAMES, HEADLINE_STATS, PLAYERS, ROSTER, TEAMS
+from starmart.model.tables import DATES, HEADLINE_STATS, PLAYERS, ROSTER, TEAMS
 from starmart.operators.reshape import stack
 from starmart.sources.delivery import FIRST_DELIVERY, NEXT_DELIVERY
 
@@ -19,8 +18,7 @@ def top_scorers(spark: SparkSession, folder: str) -> DataFrame:
 def games_at_arena(spark: SparkSession, folder: str, arena_name: str = "Old Granary Hall") -> DataFrame:
     """The games at every arena of one name."""
     model = StarModel.landed(spark, folder)
-    games = first_delivered(model[GAMES.name], GAMES.key)
-    return teams.games_at_arena(games, model[ARENAS.name], model[TEAMS.name], arena_name)
+    return teams.results_with_names(model.games_at(arena_name), model[TEAMS.name])
 
 
 def player_game_log(spark: SparkSession, folder: str, player_id: int | None = None) -> DataFrame:

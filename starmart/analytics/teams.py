@@ -14,11 +14,16 @@ ITERATIONS_PER_CHECKPOINT = 5
 
 def games_at_arena(games: DataFrame, arenas: DataFrame, teams: DataFrame, arena_name: str) -> DataFrame:
     """The games, played or not, at every arena of exactly that name, with both teams' names."""
+    there = games.join(arenas.where(F.col("arena_name") == arena_name), "arena_id", "left_semi")
+    return results_with_names(there, teams)
+
+
+def results_with_names(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """The score and both teams' names for each game whose teams are known."""
     names = teams.select("team_id", "team_name")
-    found = games.join(arenas.where(F.col("arena_name") == arena_name), "arena_id", "left_semi")
     for team in ("home_team", "away_team"):
-        found = look_up(found, names.toDF(f"{team}_id", team), [f"{team}_id"])
-    return found.select("game_id", "home_team", "away_team", "home_score", "away_score")
+        games = look_up(games, names.toDF(f"{team}_id", team), [f"{team}_id"])
+    return games.select("game_id", "home_team", "away_team", "home_score", "away_score")
 
 
 def standings_by_date(games: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from starmart.model.tables import (
     TEAM_STATS,
     TEAMS,
 )
+from starmart.operators.keys import KeySet
 from starmart.sources.delivery import FIRST_DELIVERY, Delivery
 
 # Each table's builder, and the feeds that it takes.
@@ -102,6 +103,12 @@ class StarModel(Mapping[str, DataFrame]):
         """Each game once, as first scheduled. Arenas are given by name, which saves numbering them."""
         return first_delivered(facts.describe_games(self.feeds["schedule"]), GAMES.key)
 
+    def games_at(self, arena_name: str) -> DataFrame:
+        """Of `games`, those at an arena of that name. Only games ever scheduled there are deduplicated."""
+        scheduled, is_there = facts.describe_games(self.feeds["schedule"]), F.col("arena_name") == arena_name
+        candidates = KeySet(scheduled.where(is_there).select(*GAMES.key))
+        return first_delivered(candidates.select_from(scheduled), GAMES.key).where(is_there)
+
     @cached_property
     def team_lines(self) -> DataFrame:
         """The two team rows of each game's first box score."""
