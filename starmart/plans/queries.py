@@ -54,7 +54,7 @@ def upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def rerun(spark: SparkSession, folder: str) -> DataFrame:
     """Load one delivery twice; for each table, proof that the second run changed nothing."""
-    return check_rerun(Warehouse.temporary(spark), Delivery.landed(spark, folder))
+    return check_rerun(Warehouse.temporary(spark), Delivery.landed(spark, folder), AS_OF)
 
 
 def restart_after_stop(spark: SparkSession, folder: str, stop_after: str = TEAM_STATS.name) -> DataFrame:
@@ -65,7 +65,7 @@ def restart_after_stop(spark: SparkSession, folder: str, stop_after: str = TEAM_
     prepare_load(warehouse, tables).publish_tables(order[: order.index(stop_after) + 1])
 
     restarted = Warehouse(spark, warehouse.path)
-    run_etl(restarted, Delivery.landed(spark, folder, NEXT_DELIVERY), validate=False)
+    run_etl(restarted, Delivery.landed(spark, folder, NEXT_DELIVERY), as_of=AS_OF)
     counts = ["game_rows", "team_rows", "player_rows", "action_rows", "leader_rows"]
     return game_inventory(restarted).select("game_id", *counts, "assists")
 
@@ -75,7 +75,7 @@ def json_backfill(spark: SparkSession, folder: str) -> DataFrame:
     deliveries = {"players": FIRST_DELIVERY, "schedule": JSON_EXPORT, "boxscore": JSON_EXPORT}
     feeds = Delivery(spark, {feed: landing_path(folder, feed, name) for feed, name in deliveries.items()})
     warehouse = Warehouse.temporary(spark)
-    run_etl(warehouse, feeds, validate=False)
+    run_etl(warehouse, feeds, as_of=AS_OF)
     header = ["game_id", "game_date_id", "home_score", "away_score"]
     games = game_inventory(warehouse).where("game_rows > 0")
     return games.select(*header, "team_rows", "player_rows", "leader_rows", "player_points")
@@ -87,7 +87,7 @@ def strict_load(spark: SparkSession, folder: str) -> DataFrame:
     before = warehouse.snapshot()
     feeds = Delivery.landed(spark, folder, NEXT_DELIVERY)
     try:
-        counts = run_etl(warehouse, feeds, strict=True, validate=False).load.counts()
+        counts = run_etl(warehouse, feeds, strict=True, as_of=AS_OF).load.counts()
         accepted, faults = True, [(name, table.built_rows, 0, 0) for name, table in counts.items()]
     except DeliveryRejected as rejection:
         log.info("%s", rejection)
@@ -104,7 +104,7 @@ def strict_load(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_by_date(spark: SparkSession, folder: str, since: dt.date = AS_OF.date()) -> DataFrame:
     """Load only the next delivery's games from a day on; the games and rows then stored for each day."""
     warehouse = _loaded_warehouse(spark, folder)
-    result = run_etl(warehouse, Delivery.landed(spark, folder, NEXT_DELIVERY), since=since, validate=False)
+    result = run_etl(warehouse, Delivery.landed(spark, folder, NEXT_DELIVERY), since=since, as_of=AS_OF)
     return daily_inventory(warehouse, result.load.scope)
 
 
@@ -144,12 +144,12 @@ def publish_to_database(spark: SparkSession, folder: str) -> DataFrame:
     database = Database(url) if url else Database.embedded(spark)
     warehouse = _loaded_warehouse(spark, folder)
     publish_tables(spark, database, warehouse, LoadMode.FULL_REFRESH)
-    load = run_etl(warehouse, Delivery.landed(spark, folder, NEXT_DELIVERY), validate=False).load
+    load = run_etl(warehouse, Delivery.landed(spark, folder, NEXT_DELIVERY), as_of=AS_OF).load
     published = publish_tables(spark, database, load.inserted(), LoadMode.UPSERT)
     return published.join(row_counts(warehouse_rows=warehouse), "table_name")
 
 
 def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    run_etl(warehouse, Delivery.landed(spark, folder), validate=False)
+    run_etl(warehouse, Delivery.landed(spark, folder), as_of=AS_OF)
     return warehouse
