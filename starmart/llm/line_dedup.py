@@ -87,9 +87,11 @@ def _bytes() -> Column:
 
 def _stretches_of_repeated_lines(documents: DataFrame, id_column: str, text: str) -> DataFrame:
     """Cut the documents at the lines that occur only once in the corpus, which no repeated run can cross."""
-    numbered = F.transform(
-        F.split(text, "\n"), lambda line, number: F.struct(number.alias("number"), F.btrim(line, F.lit(_MARGIN)).alias("text"))
-    )
+
+    def numbered_line(line: Column, number: Column) -> Column:
+        return F.struct(number.alias("number"), F.btrim(line, F.lit(_MARGIN)).alias("text"))
+
+    numbered = F.transform(F.split(text, "\n"), numbered_line)
     filled = F.posexplode(F.filter(numbered, lambda line: line["text"] != "")).alias("place", "line")
     lines = checkpoint(
         documents.select(_document(id_column, text).alias("document"), text)

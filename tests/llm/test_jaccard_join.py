@@ -135,7 +135,7 @@ def test_threshold_words_and_odd_rows(spark, rng):
 
 def test_one_document_of_each_group_stays(spark, rng):
     text, other = prose(rng, 80), prose(rng, 80)
-    rows = [("a", 3, text), ("b", 1, f"{text} More."), ("c", 2, other), ("c", 2, other), ("d", 4, None), ("e", None, text)]
+    rows = [("a", 3, text), ("b", 1, f"{text} More."), *[("c", 2, other)] * 2, ("d", 4, None), ("e", None, text)]
     kept = drop_near_duplicates(table(spark, f"stays string, {DOCUMENT}", rows))
     assert kept.columns == ["stays", "doc_id", "text"]
     assert rows_of(kept, "stays", "doc_id") == [("b", 1), ("c", 2), ("d", 4), ("e", None)]

@@ -45,7 +45,9 @@ def test_ranks_and_common_prefixes_equal_those_of_sorted_suffixes(spark, sequenc
     monkeypatch.setattr(suffix_array, "FEW_TIES", 5)
     rows = table(spark, SEQUENCES, sequences)
     ordered = sorted(
-        ([*symbols[place:], -1 - number], number, place) for number, symbols in sequences for place in range(len(symbols))
+        ([*symbols[place:], -1 - number], number, place)
+        for number, symbols in sequences
+        for place in range(len(symbols))
     )
     expected = [
         (rank, number, place, shared(suffix, ordered[rank - 1][0]) if rank else 0)
