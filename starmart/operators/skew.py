@@ -6,14 +6,11 @@ slower form, which splits groups.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.session import shuffle_partitions
-from starmart.storage.files import FileSystem
 
 SPLIT_SETTING = "spark.starmart.splitHeavyGroups"
 SPLIT_MODES = ("auto", "always", "never")
@@ -35,12 +32,9 @@ def has_heavy_group(rows: DataFrame, group: Sequence[str], *, unique_by: Sequenc
             hash, a filter that Spark moves below any deduplication or join on them, down to the scan.
     """
     spark = rows.sparkSession
-    mode = spark.conf.get(SPLIT_SETTING, "auto")
-    if mode not in SPLIT_MODES:
-        raise ValueError(f"{SPLIT_SETTING} must be one of {', '.join(SPLIT_MODES)}, not {mode!r}")
-    if mode != "auto":
+    if (mode := split_mode(spark)) != "auto":
         return mode == "always"
-    if _reads_little(rows):
+    if reads_little(rows):
         return False
 
     if unique_by:
@@ -53,7 +47,16 @@ def has_heavy_group(rows: DataFrame, group: Sequence[str], *, unique_by: Sequenc
     return largest > max(MIN_HEAVY_ROWS * SAMPLE_FRACTION, total / shuffle_partitions(spark))
 
 
-def _reads_little(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
-    sizes = (FileSystem(rows.sparkSession, path).size(path) for path in map(unquote, files))
-    return bool(files) and all(total < MIN_INPUT_BYTES for total in accumulate(sizes))
+def split_mode(spark: SparkSession) -> str:
+    """The session's choice among `SPLIT_MODES`."""
+    mode = spark.conf.get(SPLIT_SETTING, "auto")
+    if mode not in SPLIT_MODES:
+        raise ValueError(f"{SPLIT_SETTING} must be one of {', '.join(SPLIT_MODES)}, not {mode!r}")
+    return mode
+
+
+def reads_little(rows: DataFrame) -> bool:
+    """Whether the sources of `rows`, by the sizes that Spark has listed already, are too small to matter."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(number).computeStats().sizeInBytes() for number in range(sources.size()))
+    return sum(sizes) < MIN_INPUT_BYTES

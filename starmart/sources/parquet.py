@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.reshape import stack
 from starmart.schema import BIGINT, STRING, literal_rows, record
-from starmart.storage.files import PARQUET_SUFFIX, FileSystem, literal_path
+from starmart.storage.files import PARQUET_SUFFIX, FileSystem, read_parquet_files
 
 # The metadata column holds the name URL-encoded, but with plus signs left as they are.
 FILE_NAME = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
@@ -35,9 +35,10 @@ class ParquetSource:
         self.spark = spark
         if fs.is_folder(path):
             self.folder, self.names = fs.qualify(path), fs.file_names(path, PARQUET_SUFFIX)
+            self._is_flat_folder = not fs.folder_names(path)
         else:
             self.folder, _, name = fs.qualify(path).rpartition("/")
-            self.names = [name]
+            self.names, self._is_flat_folder = [name], False
         if not self.names:
             raise ValueError(f"The folder {path} holds no *{PARQUET_SUFFIX} files")
 
@@ -77,14 +78,18 @@ class ParquetSource:
     def _scans(self) -> list[DataFrame]:
         paths = [f"{self.folder}/{name}" for name in self.names]
         try:
-            return [self._scan(paths, merge_schemas=True)]
+            # Spark lists a folder far faster than it looks files up, but would descend into subfolders.
+            return [self._scan([self.folder] if self._is_flat_folder else paths, merge_schemas=True)]
         except (Py4JJavaError, PySparkException) as error:
             if "CANNOT_MERGE_SCHEMAS" not in str(error):
                 raise
         return [self._scan(alike, merge_schemas=False) for alike in _group_by_schema(self.spark, paths)]
 
     def _scan(self, paths: list[str], *, merge_schemas: bool) -> DataFrame:
-        return self.spark.read.option("mergeSchema", merge_schemas).parquet(*map(literal_path, paths))
+        reader = self.spark.read.option("mergeSchema", merge_schemas)
+        if self._is_flat_folder:
+            reader = reader.option("pathGlobFilter", f"*{PARQUET_SUFFIX}")
+        return read_parquet_files(reader, paths)
 
 
 def _with_place(scan: DataFrame) -> DataFrame:

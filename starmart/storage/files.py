@@ -2,17 +2,30 @@
 
 import re
 import uuid
+from collections.abc import Iterable
+from posixpath import basename, dirname
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 PARQUET_SUFFIX = ".parquet"
 
+# Lists of paths cross between Python and the JVM as one text, as a list would take a call for each path.
+_SEPARATOR = "\0"
+
 
 def literal_path(path: str) -> str:
     """Escape the characters that Spark's readers would expand as a glob pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def read_parquet_files(reader: DataFrameReader, paths: Iterable[str]) -> DataFrame:
+    """Read any number of files, whose paths are taken literally."""
+    spark = reader._spark
+    strings = getattr(spark.sparkContext._jvm, "org.apache.commons.lang3.StringUtils")
+    listed = strings.split(_SEPARATOR.join(map(literal_path, paths)), _SEPARATOR)
+    return DataFrame(reader._jreader.parquet(listed), spark)
+
+
 class FileSystem:
     """The file system that holds `location`, with the session's Hadoop settings."""
 
@@ -35,10 +48,20 @@ class FileSystem:
         """Sorted names of the files directly in `folder`, less those that Spark treats as hidden."""
         if not self.exists(folder):
             return []
-        entries = self._fs.listStatus(self._path(folder))
-        names = (entry.getPath().getName() for entry in entries if entry.isFile())
+        entries = self._paths_of(self._fs.listStatus(self._path(folder)))
+        names = set(map(basename, entries)) - self.folder_names(folder, suffix)
         return sorted(name for name in names if name.endswith(suffix) and not name.startswith(("_", ".")))
 
+    def folder_names(self, folder: str, suffix: str = "") -> set[str]:
+        """Names of the folders directly in `folder` that are not empty."""
+        contents = self._fs.globStatus(self._path(f"{literal_path(folder)}/*{suffix}/*"))
+        return {basename(dirname(path)) for path in self._paths_of(contents)}
+
+    def _paths_of(self, statuses) -> list[str]:
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
+        return listed.split(_SEPARATOR) if listed else []
+
     def walk(self, folder: str, suffix: str) -> list[str]:
         """Sorted full paths of the files in `folder` and all folders below it."""
         if not self.exists(folder):
