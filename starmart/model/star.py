@@ -22,8 +22,9 @@ from starmart.model.tables import (
     TEAM_STATS,
     TEAMS,
 )
-from starmart.operators.keys import KeySet
+from starmart.operators.keys import look_up
 from starmart.sources.delivery import FIRST_DELIVERY, Delivery
+from starmart.sources.feeds import FEEDS
 
 # Each table's builder, and the feeds that it takes.
 _RECIPES = {
@@ -98,6 +99,11 @@ class StarModel(Mapping[str, DataFrame]):
         """A built table with its declared columns only, without the rows' places in the feed."""
         return self[name].select(*TABLES[name].columns)
 
+    def feed_ids(self, name: str) -> DataFrame:
+        """The id column of a table's first feed. A fact is clustered by it, and it is read without any decoding."""
+        feed = _RECIPES[name][1][0]
+        return self.feeds[feed].select(FEEDS[feed].id_column)
+
     @cached_property
     def games(self) -> DataFrame:
         """Each game once, as first scheduled. Arenas are given by name, which saves numbering them."""
@@ -106,8 +112,8 @@ class StarModel(Mapping[str, DataFrame]):
     def games_at(self, arena_name: str) -> DataFrame:
         """Of `games`, those at an arena of that name. Only games ever scheduled there are deduplicated."""
         scheduled, is_there = facts.describe_games(self.feeds["schedule"]), F.col("arena_name") == arena_name
-        candidates = KeySet(scheduled.where(is_there).select(*GAMES.key))
-        return first_delivered(candidates.select_from(scheduled), GAMES.key).where(is_there)
+        candidates = look_up(scheduled, scheduled.where(is_there).select(*GAMES.key), GAMES.key, "left_semi")
+        return first_delivered(candidates, GAMES.key).where(is_there)
 
     @cached_property
     def team_lines(self) -> DataFrame:

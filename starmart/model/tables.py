@@ -254,6 +254,9 @@ LEADERS = TableSpec(
 # A delivery replaces the rows of these tables game by game, and those of the others key by key.
 GAME_TABLES = (GAMES.name, TEAM_STATS.name, PLAYER_STATS.name, ACTIONS.name, LEADERS.name)
 
+# The tables whose builders give each key once.
+DIMENSIONS = (TEAMS.name, PLAYERS.name, ARENAS.name, DATES.name)
+
 # In load order: every table follows its parents.
 TABLES = {
     spec.name: spec

@@ -39,7 +39,8 @@ class TableSpec:
     """A stored table's columns, constraints and layout.
 
     Attributes:
-        key: The primary key, if there is one. Rows that share its first column are kept together.
+        key: The primary key, if there is one.
+        cluster_by: The column whose ranges decide which file a row is in; the key's first by default.
         optional: The columns that may be null; all others are required.
         parents: For each foreign-key column, the table whose key it holds.
         sort_by: The order of rows within a file, which lets scans skip row groups; the key by default.
@@ -49,6 +50,7 @@ class TableSpec:
     name: str
     schema: T.StructType
     key: tuple[str, ...] = ()
+    cluster_by: str | None = None
     optional: tuple[str, ...] = ()
     parents: Mapping[str, str] = field(default_factory=dict)
     sort_by: tuple[str, ...] = ()
@@ -64,7 +66,7 @@ class TableSpec:
 
     @property
     def cluster_column(self) -> str:
-        return self.key[0]
+        return self.cluster_by or self.key[0]
 
     @property
     def file_order(self) -> tuple[str, ...]:

@@ -6,6 +6,9 @@ files are written once and never changed, and a small JSON file lists those that
     <table>/data/<write id>/*.parquet
     <table>/versions/0000000007.json
 
+Rows are dealt to files by ranges of one column, and the version notes which of its values each file holds.
+So looking keys up, or replacing them, opens only the files of those keys, however long the history is.
+
 A change writes its new files first and its version file last. Until then readers see the old table,
 and whatever a failed run leaves behind is listed nowhere. Nothing is deleted, so a DataFrame stays
 valid after later changes. A table has one writer at a time.
@@ -13,20 +16,28 @@ valid after later changes. A table has one writer at a time.
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from posixpath import basename
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.operators.conform import conform
 from starmart.operators.keys import KeySet
 from starmart.operators.reshape import stack
 from starmart.schema import TableSpec, literal_rows
-from starmart.storage.files import PARQUET_SUFFIX, FileSystem, literal_path
+from starmart.storage.files import PARQUET_SUFFIX, FileSystem, read_parquet_files
+from starmart.storage.layout import with_range_number
 
 SMALL_FILE_BYTES = 16 * 2**20
+# Up to this many values of a file are noted one by one, so that a stray does not make it span everything.
+MAX_LISTED_VALUES = 64
+
+# For each file, pairs of a lowest and a highest value that cover its values of the cluster column.
+Spans = Mapping[str, Sequence[Sequence]]
 
 
 class ConcurrentChangeError(RuntimeError):
@@ -40,6 +51,7 @@ class Version:
     number: int = 0
     files: Sequence[str] = ()
     progress: Mapping[str, int] = field(default_factory=dict)
+    spans: Spans = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -58,6 +70,7 @@ class Change:
     files: Sequence[str]
     inserted: Batch = Batch()
     removed_rows: int = 0
+    spans: Spans = field(default_factory=dict)
 
 
 class StoredTable:
@@ -80,15 +93,32 @@ class StoredTable:
         """The rows of the latest version, or of `version`, in the declared types."""
         return self.scan((version or self.version()).files)
 
-    def scan(self, files: Sequence[str]) -> DataFrame:
-        """The rows of some of the table's files."""
+    def scan(self, files: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The rows of some of the table's files. Their paths are relative, so that a table can be moved."""
+        schema = schema or self.spec.schema
         if not files:
-            return literal_rows(self.spark, [], self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*self.locate(files))
+            return literal_rows(self.spark, [], schema)
+        return read_parquet_files(self.spark.read.schema(schema), (f"{self.path}/{file}" for file in files))
+
+    def find(self, keys: KeySet) -> DataFrame:
+        """The stored rows that hold one of the keys."""
+        return keys.select_from(self.scan(self.files_with(keys, self.version())))
 
-    def locate(self, files: Sequence[str]) -> list[str]:
-        """Full paths for a Spark reader. Versions hold relative ones, so that a table can be moved."""
-        return [literal_path(f"{self.path}/{file}") for file in files]
+    def files_with(self, keys: KeySet, state: Version | Change) -> list[str]:
+        """The files of `state` that may hold one of the keys, found without opening any."""
+        column = self.spec.cluster_column
+        if keys.keys.columns[0] != column or not state.spans:
+            return list(state.files)
+        # The least wanted value from each span's start on is all it takes to tell whether the span holds one.
+        starts = sorted({low for spans in state.spans.values() for low, _ in spans})
+        in_cells = with_range_number(keys.keys.select(column).dropna(), column, starts, "_cell")
+        wanted = sorted(least for _, least in in_cells.groupBy("_cell").agg(F.min(column)).collect())
+
+        def is_hit(low, high) -> bool:
+            place = bisect_left(wanted, low)
+            return place < len(wanted) and wanted[place] <= high
+
+        return [file for file in state.files if any(is_hit(*span) for span in state.spans[file])]
 
     def create(self) -> None:
         """Create the table empty, unless it exists."""
@@ -102,7 +132,7 @@ class StoredTable:
         """Add those of the rows, one per key, whose key is not stored yet."""
         batch = self.write(rows)
         keys = self.scan(batch.files).select(*self.spec.key)
-        stored = KeySet(keys).select_from(self.read()).select(*self.spec.key)
+        stored = self.find(KeySet(keys)).select(*self.spec.key)
         return self.publish(self.plan_append(self.without(batch, KeySet(stored))))
 
     def upsert(self, rows: DataFrame, scope: KeySet | None = None) -> Change:
@@ -121,7 +151,7 @@ class StoredTable:
             return Change(base, base.files)
         merged = self.write(self.scan(sorted(small)))
         large = [file for file in base.files if file not in small]
-        return self.publish(Change(base, [*large, *merged.files]))
+        return self.publish(self._change(base, [*large, *merged.files]))
 
     def unused_files(self, keep_versions: int = 1) -> list[str]:
         """Paths of the data files that none of the latest versions lists, for a retention job to remove.
@@ -152,7 +182,8 @@ class StoredTable:
         """
         rows = conform(rows, self.spec.schema, strict=True)
         if arrange:
-            rows = rows.hint("rebalance", *self.spec.key[:1]).sortWithinPartitions(*self.spec.file_order)
+            order = dict.fromkeys([self.spec.cluster_column, *self.spec.file_order])
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*self.spec.file_order)
         folder, written = self.new_folder(), Observation()
         rows.observe(written, F.expr("count(*) AS rows")).write.parquet(f"{self.path}/{folder}")
         count = written.get["rows"]
@@ -166,40 +197,47 @@ class StoredTable:
         rows = self.scan(batch.files)
         for keys in unwanted:
             rows = keys.remove_from(rows)
-        return self.write(rows, arrange=not all(keys.is_broadcast for keys in unwanted))
+        # A scan puts files together by size, which would mix distant ranges.
+        keeps_layout = len(batch.files) == 1 and all(keys.is_broadcast for keys in unwanted)
+        return self.write(rows, arrange=not keeps_layout)
 
     def plan_append(self, batch: Batch) -> Change:
         """The change that adds `batch` to the stored rows."""
         base = self.version()
-        return Change(base, [*base.files, *batch.files], batch)
+        return self._change(base, [*base.files, *batch.files], batch)
 
     def plan_overwrite(self, batch: Batch) -> Change:
         """The change that leaves only `batch` in the table."""
         base = self.version()
-        return Change(base, batch.files, batch, self.read(base).count() if base.files else 0)
+        return self._change(base, batch.files, batch, self.read(base).count() if base.files else 0)
 
     def plan_upsert(self, batch: Batch, scope: KeySet | None = None) -> Change:
         """The change that adds `batch` and removes the stored rows that it replaces.
 
-        A pass over the key columns finds the files that hold such rows, and only those are rewritten.
-        A batch of new keys rewrites nothing.
-
         Args:
             scope: Values of the key's first column whose stored rows all go, replaced or not.
         """
-        base = self.version()
-        claims = self._claims(batch, scope) if base.files else []
-        if not claims:
-            return Change(base, [*base.files, *batch.files], batch)
+        return self.plan_replace(batch, *(self._claims(batch, scope) if self.version().files else ()))
+
+    def plan_replace(self, batch: Batch, *claims: KeySet) -> Change:
+        """The change that adds `batch` and removes the stored rows with some keys, of which none has two.
 
-        stored_keys = self.read(base).select(*self.spec.key, "_metadata.file_name")
-        replaced = stack(claim.select_from(stored_keys) for claim in claims)
-        replaced_per_file = dict(replaced.groupBy("file_name").count().collect())
+        A pass over the keys in the files that may hold such rows finds those that do. Only they are rewritten,
+        so a batch of new keys rewrites nothing.
+        """
+        base = self.version()
+        suspects = {claim: self.files_with(claim, base) for claim in claims if base.files and claim.size}
+        replaced = [
+            claim.select_from(self.scan(files).select(*claim.keys.columns, "_metadata.file_name"))
+            for claim, files in suspects.items()
+            if files
+        ]
+        replaced_per_file = dict(stack(replaced).groupBy("file_name").count().collect()) if replaced else {}
         touched = [file for file in base.files if basename(file) in replaced_per_file]
         untouched = [file for file in base.files if basename(file) not in replaced_per_file]
-        survivors = self.without(Batch(touched), *claims)
+        survivors = self.without(Batch(touched), *suspects)
         files = [*untouched, *survivors.files, *batch.files]
-        return Change(base, files, batch, sum(replaced_per_file.values()))
+        return self._change(base, files, batch, sum(replaced_per_file.values()))
 
     def publish(self, change: Change, progress: tuple[str, int] | None = None) -> Change:
         """Make a change visible, in one step. One that changes nothing adds no version.
@@ -213,9 +251,9 @@ class StoredTable:
         if base.number and list(change.files) == list(base.files):
             return change
         advanced = dict([progress]) if progress else {}
-        version = Version(base.number + 1, change.files, {**base.progress, **advanced})
+        version = Version(base.number + 1, change.files, {**base.progress, **advanced}, change.spans)
         try:
-            self._fs.create_text(self._version_path(version.number), json.dumps(asdict(version), indent=1))
+            self._fs.create_text(self._version_path(version.number), json.dumps(vars(version)))
         except FileExistsError as error:
             message = f"{self.spec.name} has changed since version {base.number}; plan the change again"
             raise ConcurrentChangeError(message) from error
@@ -224,8 +262,25 @@ class StoredTable:
     def _claims(self, batch: Batch, scope: KeySet | None) -> list[KeySet]:
         """What an upsert displaces: the scope, and the batch's keys outside it. No row matches both."""
         keys = self.scan(batch.files).select(*self.spec.key)
-        claims = [scope, KeySet(scope.remove_from(keys))] if scope else [KeySet(keys)]
-        return [claim for claim in claims if claim.size]
+        return [scope, KeySet(scope.remove_from(keys))] if scope else [KeySet(keys)]
+
+    def _change(self, base: Version, files: Sequence[str], inserted: Batch = Batch(), removed: int = 0) -> Change:
+        """A change with the spans of all its files, unless there is only one and so nothing to choose from."""
+        if len(files) < 2:
+            return Change(base, files, inserted, removed)
+        measured = self._measure([file for file in files if file not in base.spans])
+        spans = {file: base.spans.get(file) or measured.get(basename(file), []) for file in files}
+        return Change(base, files, inserted, removed, spans)
+
+    def _measure(self, files: Sequence[str]) -> Spans:
+        """The spans by file name, from a pass over the cluster column."""
+        if not files:
+            return {}
+        values = self.scan(files).selectExpr("_metadata.file_name", f"{self.spec.cluster_column} AS value")
+        per_file = values.dropna().distinct().groupBy("file_name").agg(F.expr("sort_array(collect_list(value)) held"))
+        each, all_in_one = "transform(held, v -> array(v, v))", "array(array(held[0], element_at(held, -1)))"
+        spans = f"IF(size(held) <= {MAX_LISTED_VALUES}, {each}, {all_in_one})"
+        return dict(per_file.selectExpr("file_name", spans).collect())
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so their folder, which a stream fills fast, is listed once."""

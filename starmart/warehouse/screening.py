@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from starmart.model.lineage import source_order
+from starmart.model.tables import ARENAS, DIMENSIONS
 from starmart.operators.conform import conform
 from starmart.operators.keys import any_null, group_sizes
-from starmart.operators.skew import has_heavy_group
+from starmart.operators.skew import split_mode
 from starmart.schema import BIGINT, TableSpec, record, types_of
+from starmart.storage.layout import KeyRanges, with_range_number
 from starmart.storage.table import Batch, StoredTable
 
 ACCEPTED = "accepted"
@@ -28,12 +30,16 @@ _COMMON_LANE = -1
 
 @dataclass(frozen=True)
 class StagedRows:
-    """A table's incoming rows, written to its folder and split by verdict, but not yet published."""
+    """A table's incoming rows, written to its folder and split by verdict, but not yet published.
+
+    Equal rows have an equal `checksum`, in whatever order and files they come.
+    """
 
     table: StoredTable
     accepted: Batch = Batch()
     missing_value: Batch = Batch()
     repeated_key: Batch = Batch()
+    checksum: int | None = None
 
     @property
     def rejected_rows(self) -> int:
@@ -43,9 +49,8 @@ class StagedRows:
         """The rows rejected for `reasons`, which must exist, in the shape of the quarantine table."""
         spec = self.table.spec
         files = [file for reason in reasons for file in getattr(self, reason).files]
-        reader = self.table.spark.read.schema(record(**types_of(spec.schema) | {"feed_row": BIGINT}))
         missing = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in spec.required)
-        return reader.parquet(*self.table.locate(files)).select(
+        return self.table.scan(files, record(**types_of(spec.schema) | {"feed_row": BIGINT})).select(
             F.lit(spec.name).alias("table_name"),
             F.lit(load_id).alias("load_id"),
             F.when(any_null(spec.required), MISSING_VALUE).otherwise(REPEATED_KEY).alias("reason"),
@@ -55,33 +60,39 @@ class StagedRows:
         )
 
 
-def screen(rows: DataFrame, spec: TableSpec) -> DataFrame:
+def screen(rows: DataFrame, spec: TableSpec, keys: DataFrame | None = None) -> DataFrame:
     """Fit rows to `spec` and add their `verdict`. The result is clustered the way the table is stored.
 
     Rows that do not carry their place in the feed are ranked by their values, to be repeatable.
+
+    Args:
+        keys: One column whose values are spread like those of the cluster column, but cheaper to read.
     """
     order = source_order(rows) or spec.columns
     places = [name for name in order if name not in spec.columns]
     rows = conform(rows, spec.schema, keep=places).withColumn("_incomplete", any_null(spec.required))
-    is_skewed = has_heavy_group(rows.where(F.isnotnull(spec.cluster_column)), [spec.cluster_column])
-    ranked = (_rank_in_two_heats if is_skewed else _rank_in_one_shuffle)(rows, spec, order)
+    ranked = _rank(rows, spec, order, rows.select(spec.cluster_column) if keys is None else keys)
     verdict = f"IF(_incomplete, '{MISSING_VALUE}', IF(_first, '{ACCEPTED}', '{REPEATED_KEY}')) AS verdict"
     return ranked.selectExpr(*spec.columns, *places, verdict)
 
 
-def stage(rows: DataFrame, table: StoredTable) -> StagedRows:
-    """Screen rows and write them in one pass. The accepted files join the table as they are."""
+def stage(rows: DataFrame, table: StoredTable, keys: DataFrame | None = None) -> StagedRows:
+    """`screen` rows and write them in one pass. The accepted files join the table as they are."""
     folder, tally = table.new_folder(), Observation()
+    # Arena ids are handed out by the warehouse, so they depend on what was loaded before.
+    delivered = [name for name in table.spec.columns if name not in ARENAS.key]
+    counters = [F.expr(f"count_if(verdict = '{verdict}') AS {verdict}") for verdict in VERDICTS]
     (
-        screen(rows, table.spec)
-        .observe(tally, *(F.expr(f"count_if(verdict = '{verdict}') AS {verdict}") for verdict in VERDICTS))
+        screen(rows, table.spec, keys)
+        .observe(tally, *counters, F.try_sum(F.hash(*delivered)).alias("checksum"))
         .sortWithinPartitions("verdict", *table.spec.file_order)
         .write.partitionBy("verdict")
         .parquet(f"{table.path}/{folder}")
     )
     counts = tally.get
-    batches = {name: Batch(table.files_in(f"{folder}/verdict={name}"), counts[name]) for name in VERDICTS}
-    return StagedRows(table, **batches)
+    found = [verdict for verdict in VERDICTS if counts[verdict]]
+    batches = {name: Batch(table.files_in(f"{folder}/verdict={name}"), counts[name]) for name in found}
+    return StagedRows(table, **batches, checksum=counts["checksum"])
 
 
 def summarise_quarantine(quarantine: DataFrame) -> DataFrame:
@@ -93,13 +104,30 @@ def summarise_quarantine(quarantine: DataFrame) -> DataFrame:
     return group_sizes(by_column, ["table_name", "reason", "column_name"], "quarantined_rows")
 
 
-def _rank_in_one_shuffle(rows: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
-    """The shuffle that brings equal keys together also lays the rows out for writing.
+def _rank(rows: DataFrame, spec: TableSpec, order: Sequence[str], keys: DataFrame) -> DataFrame:
+    """Flag each key's `_first` row. Only the rows of a heavy group take more than one shuffle."""
+    mode = split_mode(rows.sparkSession)
+    if mode == "always":
+        return _rank_in_two_heats(rows, spec, order)
+    if spec.name in DIMENSIONS:
+        in_ranges = rows.repartitionByRange(spec.cluster_column).withColumn("_lane", F.lit(_COMMON_LANE))
+        return in_ranges.withColumn("_first", _leads_lane(spec, order))
+    ranges = KeyRanges.sample(keys)
+    if mode == "never" or not ranges.heavy:
+        return _rank_in_one_shuffle(rows, spec, order, ranges.boundaries)
+    is_heavy = F.col(spec.cluster_column).isin(ranges.heavy)
+    light = _rank_in_one_shuffle(rows.where(~is_heavy.eqNullSafe(True)), spec, order, ranges.boundaries)
+    return light.unionByName(_rank_in_two_heats(rows.where(is_heavy), spec, order))
+
+
+def _rank_in_one_shuffle(rows: DataFrame, spec: TableSpec, order: Sequence[str], boundaries: Sequence) -> DataFrame:
+    """The shuffle that brings equal keys together also lays the rows out for writing, one range per lane.
 
-    Incomplete rows compete with nobody, so they stay spread out, however many lack their key.
+    Rows that lack part of their key compete with nobody, so they stay spread out, however many they are.
     """
-    lanes = rows.withColumn("_lane", F.expr(f"IF(_incomplete, spark_partition_id(), {_COMMON_LANE})"))
-    return lanes.repartition(spec.cluster_column, "_lane").withColumn("_first", _leads_lane(spec, order))
+    lane = F.when(any_null(spec.key), F.spark_partition_id()).otherwise(F.col("_lane"))
+    lanes = with_range_number(rows, spec.cluster_column, boundaries, "_lane").withColumn("_lane", lane)
+    return lanes.repartitionById(len(boundaries) + 1, "_lane").withColumn("_first", _leads_lane(spec, order))
 
 
 def _rank_in_two_heats(rows: DataFrame, spec: TableSpec, order: Sequence[str]) -> DataFrame:
@@ -111,7 +139,7 @@ def _rank_in_two_heats(rows: DataFrame, spec: TableSpec, order: Sequence[str]) -
     heats = heats.withColumn("_won_heat", _leads_lane(spec, order))
     final = heats.withColumn("_lane", F.expr(f"IF(_won_heat, {_COMMON_LANE}, _origin)"))
     ranked = final.withColumn("_first", F.col("_won_heat") & _leads_lane(spec, order))
-    return ranked.hint("rebalance", spec.cluster_column, "_origin")
+    return ranked.repartitionByRange(spec.cluster_column, "_origin").drop("_origin", "_won_heat")
 
 
 def _leads_lane(spec: TableSpec, order: Sequence[str]) -> Column:

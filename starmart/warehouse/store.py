@@ -21,6 +21,7 @@ QUARANTINE = TableSpec(
         feed_row=BIGINT,
         row=STRING,
     ),
+    cluster_by="load_id",
     sort_by=("table_name", "feed_row"),
 )
 
