@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model.tables import GAMES, PLAYERS
 from starmart.operators.reshape import stack
 from starmart.sources.feeds import BOXSCORE, PBP
 from starmart.streaming.actions import LIVE_ACTIONS, LIVE_QUARANTINE, ingest_actions
@@ -41,8 +40,8 @@ def _health(pbp: DataFrame, warehouse: Warehouse) -> StreamJob:
     return monitor_feed_health(pbp, warehouse.table(ARRIVALS), warehouse.table(FEED_HEALTH))
 
 
-def _alerts(pbp: DataFrame, warehouse: Warehouse) -> StreamJob:
-    return raise_alerts(pbp, warehouse[GAMES.name], warehouse[PLAYERS.name], warehouse.table(ACTION_ALERTS))
+def _alerts(pbp: DataFrame, warehouse: Warehouse, schedule: str, players: str) -> StreamJob:
+    return raise_alerts(pbp, schedule, players, warehouse.table(ACTION_ALERTS))
 
 
 def _boxscores(boxscores: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -59,14 +58,24 @@ STREAMS = {
 
 
 def stream_job(
-    name: str, warehouse: Warehouse, inboxes: Sequence[str], max_files_per_batch: int | None = None
+    name: str,
+    warehouse: Warehouse,
+    inboxes: Sequence[str],
+    max_files_per_batch: int | None = None,
+    **feed_paths: str,
 ) -> StreamJob:
-    """One of `STREAMS`. Box scores may come from several inboxes, one per delivery, oldest first."""
+    """One of `STREAMS`. Box scores may come from several inboxes, one per delivery, oldest first.
+
+    Args:
+        feed_paths: For `alerts`, the file or folder of the `schedule` and the `players` feed.
+    """
     feed, wire = STREAMS[name]
+    if set(feed_paths) != ({"schedule", "players"} if wire is _alerts else set()):
+        raise ValueError("The alerts stream needs the schedule and the players feed, and no other takes any")
     if feed is not BOXSCORE and len(inboxes) != 1:
         raise ValueError("Actions must come from a single inbox, as feed rows do not compare across feeds")
     deliveries = (
         read_feed_stream(warehouse.spark, feed, inbox, max_files_per_batch).withColumn("load_no", F.lit(no))
         for no, inbox in enumerate(inboxes, start=1)
     )
-    return wire(stack(deliveries), warehouse)
+    return wire(stack(deliveries), warehouse, **feed_paths)

@@ -6,6 +6,7 @@ from starmart.model.facts import build_actions
 from starmart.model.tables import ACTIONS
 from starmart.operators.keys import KeySet
 from starmart.schema import BIGINT
+from starmart.storage.scratch import checkpoint
 from starmart.storage.table import StoredTable
 from starmart.streaming.runner import StreamJob, stream_id
 from starmart.warehouse.screening import MISSING_VALUE, stage
@@ -31,9 +32,10 @@ def ingest_actions(pbp: DataFrame, actions: StoredTable, quarantine: StoredTable
             quarantine.publish(quarantine.plan_append(keyless), progress=(stream_id(batch), batch_id))
 
         incoming = actions.scan(staged.accepted.files).select(*ACTIONS.key, "feed_row")
-        rivals = KeySet(incoming.drop("feed_row")).select_from(actions.read())
-        contested = incoming.join(rivals.selectExpr(*ACTIONS.key, "feed_row AS stored"), list(ACTIONS.key))
+        rivals = actions.find(KeySet(incoming.drop("feed_row"))).withColumnRenamed("feed_row", "stored")
+        contested = checkpoint(incoming.join(rivals.select(*ACTIONS.key, "stored"), list(ACTIONS.key)))
         resent = KeySet(contested.where("stored <= feed_row").select(*ACTIONS.key))
-        actions.publish(actions.plan_upsert(actions.without(staged.accepted, resent)))
+        displaced = KeySet(contested.where("stored > feed_row").select(*ACTIONS.key))
+        actions.publish(actions.plan_replace(actions.without(staged.accepted, resent), displaced))
 
     return StreamJob(build_actions(pbp), apply)

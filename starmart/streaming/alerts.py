@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from starmart.functions.basketball import FINAL
-from starmart.model.facts import build_actions
-from starmart.operators.keys import look_up
+from starmart.model.facts import build_actions, describe_games
+from starmart.model.lineage import first_delivered
+from starmart.operators.keys import KeySet, look_up
 from starmart.schema import BIGINT, INT, STRING, TableSpec, record
+from starmart.sources.delivery import Delivery
 from starmart.storage.table import StoredTable
 from starmart.streaming.runner import StreamJob
 
@@ -38,11 +40,20 @@ def broken_rules(actions: DataFrame, games: DataFrame, players: DataFrame) -> Da
     )
 
 
-def raise_alerts(pbp: DataFrame, games: DataFrame, players: DataFrame, alerts: StoredTable) -> StreamJob:
-    """After each micro-batch, add to `alerts` those that are not there yet."""
+def raise_alerts(pbp: DataFrame, schedule_path: str, players_path: str, alerts: StoredTable) -> StreamJob:
+    """After each micro-batch, add to `alerts` those that are not there yet.
+
+    Actions are held against the feeds themselves, so a game that a load quarantined is still a known game.
+    The feeds are opened anew for each batch, which lets a running job see files that are added to them.
+    """
 
     # Joining per batch lets Spark adapt to the many actions without a player, which all have one key.
     def apply(batch: DataFrame, batch_id: int) -> None:
+        feeds = Delivery(batch.sparkSession, {"schedule": schedule_path, "players": players_path})
+        played = KeySet(batch.select("game_id").distinct())
+        games = first_delivered(played.select_from(describe_games(feeds["schedule"])), ["game_id"])
+        acting = KeySet(batch.select("player_id").distinct())
+        players = acting.select_from(feeds["players"].selectExpr("playerId AS player_id")).distinct()
         alerts.insert_new(broken_rules(batch, games, players).distinct())
 
     watched = ["feed_row", "game_id", "action_number", "team_id", "player_id", "score_home", "score_away"]

@@ -28,9 +28,9 @@ def apply_boxscores(boxscores: DataFrame, lines: StoredTable, versions: StoredTa
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         sent = batch.selectExpr("gameId AS game_id", "load_no", "feedRow AS feed_row")
-        best = versions.write(keep_first(sent, ["game_id"], [F.desc("load_no"), "feed_row"]), arrange=False)
+        best = versions.write(keep_first(sent, ["game_id"], [F.desc("load_no"), "feed_row"]))
         offered = versions.scan(best.files)
-        stored = KeySet(offered.select("game_id")).select_from(versions.read())
+        stored = versions.find(KeySet(offered.select("game_id")))
         outdated = offered.join(stored.toDF("game_id", "stored_load", "stored_row"), "game_id").where(
             "stored_load > load_no OR (stored_load = load_no AND stored_row <= feed_row)"
         )

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import floor_to_minutes
 from starmart.model.facts import build_actions
-from starmart.operators.keys import KeySet
+from starmart.operators.keys import KeySet, any_null
+from starmart.operators.reshape import stack
 from starmart.schema import BIGINT, INT, STRING, TIMESTAMP, TableSpec, record
+from starmart.storage.scratch import checkpoint
 from starmart.storage.table import StoredTable
 from starmart.streaming.runner import StreamJob, stream_id
 
@@ -16,20 +18,12 @@ WINDOW_MINUTES = 15
 # as text, or this word, which sorts after every time.
 NO_TIME = "unknown"
 
-# What each micro-batch brought of each action. Exact distinct counts without a watermark need to
+# The windows in which each action has been seen. Exact distinct counts without a watermark need to
 # remember every action for ever, which a Parquet table does far more cheaply than a state store.
 ARRIVALS = TableSpec(
     "action_arrivals",
-    record(
-        window_id=STRING,
-        window_start=TIMESTAMP,
-        game_id=STRING,
-        action_number=INT,
-        delivered_rows=BIGINT,
-        scoreless_rows=BIGINT,
-    ),
+    record(game_id=STRING, action_number=INT, window_id=STRING),
     key=("game_id", "action_number", "window_id"),
-    sort_by=("window_id", "game_id", "action_number"),
 )
 
 FEED_HEALTH = TableSpec(
@@ -48,7 +42,7 @@ FEED_HEALTH = TableSpec(
 
 
 def tally_arrivals(actions: DataFrame) -> DataFrame:
-    """Count action rows by window and key, in the shape of `ARRIVALS`."""
+    """Count action rows by window and key."""
     return (
         actions.withColumn("window_start", floor_to_minutes(F.col("time_actual"), WINDOW_MINUTES))
         .groupBy("window_start", "game_id", "action_number")
@@ -60,26 +54,33 @@ def tally_arrivals(actions: DataFrame) -> DataFrame:
     )
 
 
-def window_health(arrivals: DataFrame) -> DataFrame:
-    """Add up tallies, from any number of batches, into one row of `FEED_HEALTH` per window."""
-    windows = arrivals.groupBy("window_id", "window_start").agg(
-        F.expr("sum(delivered_rows) AS delivered_rows"),
-        F.expr("sum(IF(game_id IS NULL OR action_number IS NULL, delivered_rows, 0)) AS keyless_rows"),
-        F.expr("count(DISTINCT game_id, action_number) AS actions"),
-        F.expr("sum(scoreless_rows) AS scoreless_rows"),
-    )
+def window_health(tallies: DataFrame, so_far: DataFrame) -> DataFrame:
+    """Add tallies, each with a flag whether its action `is_new` to its window, to rows of `FEED_HEALTH`."""
+    keyless = F.expr("IF(game_id IS NULL OR action_number IS NULL, delivered_rows, 0)")
+    increments = tallies.withColumns({"keyless_rows": keyless, "actions": F.expr("bigint(is_new)")})
+    counters = [F.sum(name).alias(name) for name in ("delivered_rows", "keyless_rows", "actions", "scoreless_rows")]
+    windows = stack([increments, so_far]).groupBy("window_id", "window_start").agg(*counters)
     resent = F.expr("delivered_rows - keyless_rows - actions")
     return windows.withColumn("resent_rows", resent).select(*FEED_HEALTH.columns)
 
 
 def monitor_feed_health(pbp: DataFrame, arrivals: StoredTable, health: StoredTable) -> StreamJob:
-    """After each micro-batch, publish or revise in `health` every window that it has rows for."""
+    """After each micro-batch, publish or revise in `health` every window that it has rows for.
+
+    Counters are added to, never recounted. Of the past, a batch reads only the arrivals of its own games.
+    """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tallies = arrivals.write(tally_arrivals(batch))
-        arrivals.publish(arrivals.plan_append(tallies), progress=(stream_id(batch), batch_id))
-        touched = KeySet(arrivals.scan(tallies.files).select("window_id").distinct())
-        health.upsert(window_health(touched.select_from(arrivals.read())))
+        tallies, key = checkpoint(tally_arrivals(batch)), list(ARRIVALS.key)
+        seen = arrivals.find(KeySet(tallies.select(*key).dropna())).distinct().withColumn("seen", F.lit(True))
+        is_new = F.isnull("seen") & ~any_null(key)
+        tallies = checkpoint(tallies.join(seen, key, "left").withColumn("is_new", is_new))
+
+        touched = KeySet(tallies.select("window_id").distinct())
+        revised = health.write(window_health(tallies, health.find(touched)))
+        health.publish(health.plan_replace(revised, touched), progress=(stream_id(batch), batch_id))
+        # Arrivals go last: after a failure before this point, the replayed batch finds the same actions new.
+        arrivals.append(tallies.where("is_new"))
 
     watched = ["game_id", "action_number", "time_actual", "score_home", "score_away"]
     return StreamJob(build_actions(pbp).select(*watched), apply)

@@ -49,6 +49,7 @@ def maintain_scoreboard(pbp: DataFrame, board: StoredTable) -> StreamJob:
     """After each micro-batch, publish the games that it touched to `board`."""
 
     def apply(changed_games: DataFrame, batch_id: int) -> None:
-        board.upsert(changed_games)
+        # Arranging reads the rows twice, and the stream's state should be stepped through only once.
+        board.upsert(board.scan(board.write(changed_games, arrange=False).files))
 
     return StreamJob(scoreboard(build_actions(pbp)), apply, output_mode="update")

@@ -7,16 +7,16 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart.model.star import StarModel
+from starmart.plans.etl import run_etl
 from starmart.plans.streams import STREAMS, stream_job
 from starmart.storage.scratch import checkpoint
 from starmart.storage.table import StoredTable
 from starmart.streaming.actions import LIVE_ACTIONS, LIVE_QUARANTINE
 from starmart.streaming.alerts import ACTION_ALERTS
 from starmart.streaming.boxscores import BOXSCORE_VERSIONS, LIVE_PLAYER_STATS
-from starmart.streaming.health import FEED_HEALTH
+from starmart.streaming.health import ARRIVALS, FEED_HEALTH
 from starmart.streaming.scoreboard import SCOREBOARD
-from tests.feeds import AWAY, HOME, action, boxscore, feed_table, game, line, player, typed_feed, write_table
+from tests.feeds import AWAY, HOME, action, boxscore, deliver, feed_table, game, line, player, typed_feed, write_table
 from tests.support import rows_of
 
 
@@ -25,14 +25,14 @@ def arrive(warehouse, tmp_path):
     """Drop files into a job's inbox, one per micro-batch, and let a newly made job catch up."""
     file_numbers = count()
 
-    def run(name: str, *files: list[dict], load_no: int = 1) -> None:
+    def run(name: str, *files: list[dict], load_no: int = 1, **feed_paths: str) -> None:
         feed, _ = STREAMS[name]
         inboxes = [tmp_path / f"inbox{number}" for number in range(2 if name == "boxscores" else 1)]
         for inbox in inboxes:
             inbox.mkdir(exist_ok=True)
         for rows in files:
             write_table(inboxes[load_no - 1] / f"{next(file_numbers)}.parquet", feed_table(feed.name, rows))
-        job = stream_job(name, warehouse, list(map(str, inboxes)), max_files_per_batch=1)
+        job = stream_job(name, warehouse, list(map(str, inboxes)), max_files_per_batch=1, **feed_paths)
 
         def apply_twice(batch, batch_id):
             batch = checkpoint(batch)
@@ -83,11 +83,9 @@ def test_late_rows_revise_a_published_window(warehouse, arrive):
     ]
 
 
-def test_each_alert_is_raised_once(spark, warehouse, arrive):
-    schedule = typed_feed(spark, "schedule", game("g"), game("live", gameStatus=2, awayTeam_teamId=None))
-    model = StarModel({"schedule": schedule, "players": typed_feed(spark, "players", player(1))})
-    for name in ("fact_games", "dim_players"):
-        warehouse.tables[name].append(model[name])
+def test_each_alert_is_raised_once(spark, warehouse, arrive, tmp_path):
+    schedule = [game("g"), game("live", gameStatus=2, awayTeam_teamId=None)]
+    feeds = deliver(spark, tmp_path, schedule=schedule, players=[player(1)]).paths
     rows = [
         action("g", 1, personId=1),
         action("g", 2, personId=0, teamId=0),
@@ -95,8 +93,8 @@ def test_each_alert_is_raised_once(spark, warehouse, arrive):
         action("g", 4, personId=2, scoreAway=100),
         action("live", 5, teamId=AWAY, scoreAway=100),
     ]
-    arrive("alerts", rows[:4])
-    arrive("alerts", rows)
+    arrive("alerts", rows[:4], **feeds)
+    arrive("alerts", rows, **feeds)
     assert rows_of(warehouse.table(ACTION_ALERTS).read(), "feed_row", "rule") == [
         (3, "unknown_game"),
         (4, "score_above_final"),
@@ -105,6 +103,50 @@ def test_each_alert_is_raised_once(spark, warehouse, arrive):
     ]
 
 
+def test_a_quarantined_game_or_player_is_not_unknown(spark, warehouse, arrive, tmp_path):
+    feeds = deliver(spark, tmp_path, schedule=[game("g", arenaCity=None)], players=[player(1, lastName=None)])
+    run_etl(warehouse, feeds, validate=False)
+    assert warehouse["fact_games"].isEmpty() and warehouse["dim_players"].isEmpty()
+    arrive("alerts", [action("g", 1, personId=1), action("g", 2, teamId=77)], **feeds.paths)
+    assert rows_of(warehouse.table(ACTION_ALERTS).read(), "feed_row", "rule") == [(2, "foreign_team")]
+
+
+def test_a_running_alerts_job_sees_games_scheduled_later(spark, warehouse, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    feeds = deliver(spark, tmp_path, players=[]).paths | {"schedule": str(tmp_path / "schedule")}
+    query = stream_job("alerts", warehouse, [str(tmp_path / "inbox")], **feeds).start(str(tmp_path / "progress"))
+    try:
+        for number, name in enumerate("ab"):
+            write_table(tmp_path / "schedule" / f"{name}.parquet", feed_table("schedule", [game(name)]))
+            write_table(tmp_path / "sent.parquet", feed_table("pbp", [action("b", number, feedRow=number)]))
+            (tmp_path / "sent.parquet").rename(tmp_path / "inbox" / f"{name}.parquet")
+            while (query.lastProgress or {"batchId": -1})["batchId"] < number:
+                query.processAllAvailable()
+    finally:
+        query.stop()
+    assert rows_of(warehouse.table(ACTION_ALERTS).read(), "feed_row", "rule") == [(0, "unknown_game")]
+
+
+@pytest.mark.parametrize("name, spec", [("actions", LIVE_ACTIONS), ("health", ARRIVALS)])
+def test_the_files_read_for_a_batch_do_not_grow_with_history(spark, warehouse, monkeypatch, name, spec):
+    table, opened, scan = warehouse.table(spec), set(), StoredTable.scan
+
+    def noting(self, files, *rest):
+        opened.update(files)
+        return scan(self, files, *rest)
+
+    monkeypatch.setattr(StoredTable, "scan", noting)
+    for day in range(1, 7):
+        rows = [action(f"game{day}", n, timeActual=f"2024-11-0{day}T20:00:00Z") for n in range(1, 4)]
+        rows.append(action(f"game{day // 2}", 100 + day, timeActual="2024-11-01T20:00:00Z"))
+        rows.append(action(f"game{day}", 9, timeActual="unreadable"))
+        job, history = STREAMS[name][1](typed_feed(spark, "pbp", *rows), warehouse), set(table.version().files)
+        opened.clear()
+        job.apply(job.stream, day)
+        assert len(opened & history) <= 2
+    assert len(table.version().files) == 6 and table.read().count() == 30
+
+
 def test_the_best_box_score_wins_even_if_it_lists_nobody(warehouse, arrive):
     both_sides = boxscore("kept", [line(1, points=5)], [line(1, points=6)], feedRow=3)
     arrive("boxscores", [boxscore("emptied", [line(1)], feedRow=5), both_sides])
