@@ -4,10 +4,12 @@ import argparse
 import datetime as dt
 import logging
 from collections.abc import Callable, Sequence
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.learning.shots import score_shots, train_shot_model
+from starmart.learning.shots import prediction_error, score_shots, train_shot_model
+from starmart.learning.styles import STYLE_SUMMARY
 from starmart.learning.win_probability import trace_win_probability, train_win_model
 from starmart.model.audit import audit_feeds
 from starmart.model.star import StarModel
@@ -23,6 +25,7 @@ from starmart.sources.delivery import Delivery, count_feed_rows
 from starmart.sources.feeds import FEEDS
 from starmart.storage.scratch import checkpoint
 from starmart.warehouse.database import Database, publish_tables
+from starmart.warehouse.export import export_player_games
 from starmart.warehouse.gates import missing_value_counts
 from starmart.warehouse.load import LoadMode
 from starmart.warehouse.store import QUARANTINE, Warehouse
@@ -34,7 +37,7 @@ OK, CHECK_FAILED, REFUSED = 0, 1, 2
 
 SHOWN_ROWS = 100
 
-SIDE_TABLES = (QUARANTINE, HISTORY, ALERTS, *LIVE_TABLES)
+SIDE_TABLES = (QUARANTINE, HISTORY, ALERTS, STYLE_SUMMARY, *LIVE_TABLES)
 
 SCORERS = {"shots": score_shots, "wins": trace_win_probability}
 
@@ -54,6 +57,7 @@ def load(spark: SparkSession, args: Arguments) -> int:
         as_of=args.as_of,
     )
     _show(result.load.report().orderBy("table_name"))
+    _show(result.audit)
     if result.quality is not None:
         _conclude_validation(warehouse, result.quality, args.load_no)
     return OK
@@ -106,14 +110,27 @@ def train(spark: SparkSession, args: Arguments) -> int:
 
 
 def score(spark: SparkSession, args: Arguments) -> int:
-    """Apply a stored model to a warehouse's actions."""
+    """Apply a stored model to a warehouse's actions. For shots, also show how far it is off."""
     actions = _existing_warehouse(spark, args)[ACTIONS.name]
-    return _deliver(SCORERS[args.model](actions, args.model_path), args.output)
+    scored = SCORERS[args.model](actions, args.model_path)
+    if args.model == "shots":
+        scored = checkpoint(scored)
+        print("Scored {} shots with a mean squared error of {}".format(*prediction_error(scored)))
+    return _deliver(scored, args.output)
+
+
+def export(spark: SparkSession, args: Arguments) -> int:
+    """Write every player line with its player, teams, date, arena and score, and print the files' folder."""
+    table = export_player_games(_existing_warehouse(spark, args), args.path)
+    for folder in set(map(dirname, table.version().files)):
+        print(f"{table.path}/{folder}")
+    return OK
 
 
 def stream(spark: SparkSession, args: Arguments) -> int:
     """Apply the feed files that have arrived since the job last ran to the tables that it maintains."""
-    job = stream_job(args.job, Warehouse(spark, args.warehouse), args.inbox, args.max_files_per_batch)
+    feeds = {name: path for name in ("schedule", "players") if (path := getattr(args, name))}
+    job = stream_job(args.job, Warehouse(spark, args.warehouse), args.inbox, args.max_files_per_batch, **feeds)
     progress = f"{args.warehouse}/stream_progress/{args.job}"
     if args.follow:
         job.start(progress).awaitTermination()
@@ -124,7 +141,7 @@ def stream(spark: SparkSession, args: Arguments) -> int:
 
 def publish(spark: SparkSession, args: Arguments) -> int:
     """Copy a stored warehouse into a relational database, with keys and indexes."""
-    database = Database(args.url, text_type=args.text_type)
+    database = Database(args.url, text_type=args.text_type, indexed_text_length=args.indexed_text_length)
     _show(publish_tables(spark, database, _existing_warehouse(spark, args), args.mode))
     return OK
 
@@ -182,13 +199,18 @@ def build_parser() -> argparse.ArgumentParser:
     streaming = command(stream, stored)
     streaming.add_argument("job", choices=STREAMS)
     streaming.add_argument("--inbox", nargs="+", required=True, metavar="FOLDER", help="where files arrive")
+    for name in ("schedule", "players"):
+        streaming.add_argument(f"--{name}", metavar="PATH", help=f"for alerts: the {name} feed to check against")
     streaming.add_argument("--max-files-per-batch", type=int)
     streaming.add_argument("--follow", action="store_true", help="keep running and wait for more files")
 
+    command(export, stored).add_argument("path", help="where exports are kept; the latest replaces the others")
+
     publishing = command(publish, stored)
     publishing.add_argument("--url", required=True, help="JDBC address of the database")
     publishing.add_argument("--mode", choices=modes, default=LoadMode.FULL_REFRESH.value)
     publishing.add_argument("--text-type", default="TEXT", help="the database's type for text of any length")
+    publishing.add_argument("--indexed-text-length", type=int, default=Database.indexed_text_length)
 
     command(compact, stored).add_argument("--keep-versions", type=int, default=2)
     return parser

@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from starmart.model.tables import TABLES, TEAM_STATS
 from starmart.operators.counts import row_counts
+from starmart.operators.reshape import stack
 from starmart.plans.etl import build_tables, check_rerun, run_etl
 from starmart.quality.history import QualityHistory
 from starmart.quality.queries import AS_OF
 from starmart.quality.report import summarise
 from starmart.schema import BIGINT, STRING, literal_rows, record
 from starmart.sources.delivery import FIRST_DELIVERY, JSON_EXPORT, NEXT_DELIVERY, Delivery, landing_path
+from starmart.storage.scratch import scratch_path
 from starmart.warehouse.database import Database, publish_tables
+from starmart.warehouse.export import export_player_games
 from starmart.warehouse.gates import DeliveryRejected
 from starmart.warehouse.inventory import daily_inventory, game_inventory
 from starmart.warehouse.load import LoadMode, prepare_load
@@ -72,10 +75,8 @@ def restart_after_stop(spark: SparkSession, folder: str, stop_after: str = TEAM_
 
 def json_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Load the older export, which has JSON text, other types and no actions; each game's stored rows."""
-    deliveries = {"players": FIRST_DELIVERY, "schedule": JSON_EXPORT, "boxscore": JSON_EXPORT}
-    feeds = Delivery(spark, {feed: landing_path(folder, feed, name) for feed, name in deliveries.items()})
     warehouse = Warehouse.temporary(spark)
-    run_etl(warehouse, feeds, as_of=AS_OF)
+    run_etl(warehouse, _older_export(spark, folder), as_of=AS_OF)
     header = ["game_id", "game_date_id", "home_score", "away_score"]
     games = game_inventory(warehouse).where("game_rows > 0")
     return games.select(*header, "team_rows", "player_rows", "leader_rows", "player_points")
@@ -108,6 +109,23 @@ def incremental_by_date(spark: SparkSession, folder: str, since: dt.date = AS_OF
     return daily_inventory(warehouse, result.load.scope)
 
 
+def load_audits(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both deliveries and the older export; what each brought, left out, and erased unreplaced."""
+    warehouse = Warehouse.temporary(spark)
+    deliveries = [Delivery.landed(spark, folder, name) for name in (FIRST_DELIVERY, NEXT_DELIVERY)]
+    return stack(
+        run_etl(warehouse, feeds, as_of=AS_OF).audit.select(F.lit(load_no).alias("load_no"), "*")
+        for load_no, feeds in enumerate([*deliveries, _older_export(spark, folder)], start=1)
+    )
+
+
+def exported_player_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Load both deliveries and export every player line with its player, teams, date, arena and score."""
+    warehouse = _loaded_warehouse(spark, folder)
+    run_etl(warehouse, Delivery.landed(spark, folder, NEXT_DELIVERY), as_of=AS_OF)
+    return export_player_games(warehouse, scratch_path(spark, "export")).read()
+
+
 def release_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the warehouse, and decide from the standard checks whether it may be released."""
     feeds = Delivery.landed(spark, folder)
@@ -149,6 +167,11 @@ def publish_to_database(spark: SparkSession, folder: str) -> DataFrame:
     return published.join(row_counts(warehouse_rows=warehouse), "table_name")
 
 
+def _older_export(spark: SparkSession, folder: str) -> Delivery:
+    deliveries = {"players": FIRST_DELIVERY, "schedule": JSON_EXPORT, "boxscore": JSON_EXPORT}
+    return Delivery(spark, {feed: landing_path(folder, feed, name) for feed, name in deliveries.items()})
+
+
 def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
     run_etl(warehouse, Delivery.landed(spark, folder), as_of=AS_OF)

@@ -52,6 +52,13 @@ def _then(first: Callable[..., DataFrame], second: Callable[[DataFrame], DataFra
     return lambda *tables: second(first(*tables))
 
 
+def _player_styles(warehouse: Warehouse) -> DataFrame:
+    """Each player's style. The styles' sizes and mean rates are kept in the table `style_summary`."""
+    assigned = styles.assign_styles(styles.per36_profiles(warehouse[PLAYER_STATS.name]))
+    warehouse.table(styles.STYLE_SUMMARY).overwrite(styles.describe_styles(assigned))
+    return assigned
+
+
 _STINT_TABLES = (TEAM_STATS, PLAYER_STATS, ACTIONS)
 
 REPORTS = {
@@ -64,7 +71,7 @@ REPORTS = {
     "roster-spells": Report(players.roster_spells, (ROSTER,)),
     "playmakers": Report(networks.rank_playmakers, (ACTIONS,)),
     "teammate-pools": Report(networks.teammate_pools, (PLAYER_STATS,)),
-    "player-styles": Report(_then(styles.per36_profiles, styles.assign_styles), (PLAYER_STATS,)),
+    "player-styles": Report(_player_styles),
     "adjusted-plus-minus": Report(_then(lineups.stints, plus_minus.adjusted_plus_minus), _STINT_TABLES),
     # Teams and games.
     "games-at-arena": Report(teams.games_at_arena, (GAMES, ARENAS, TEAMS), "arena_name"),

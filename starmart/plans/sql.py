@@ -234,3 +234,62 @@ JSON_BACKFILL = using(
     FROM backfilled_fact_games JOIN ({_as_warehouse("backfilled", _INVENTORY)}) USING (game_id)
     """,
 )
+
+_PLAYER_GAMES = f"""
+SELECT {", ".join(f"line.{name}" for name in TABLES["fact_player_game_stats"].columns)},
+       first_name || ' ' || last_name AS player, own.team_name, full_date, game.season_type, game_status,
+       arena_name, side.at_home AS is_home_team, side.score AS team_score, side.rival AS opponent_team_id,
+       opponent.team_name AS opponent_name, side.rival_score AS opponent_score
+FROM fact_player_game_stats line
+LEFT JOIN dim_players USING (player_id)
+LEFT JOIN dim_teams own ON own.team_id = line.team_id
+LEFT JOIN fact_games game ON game.game_id = line.game_id
+LEFT JOIN dim_dates ON date_id = game_date_id
+LEFT JOIN dim_arenas USING (arena_id)
+LEFT JOIN (
+    SELECT game_id, true, home_team_id, home_score, away_team_id, away_score FROM fact_games
+    UNION ALL SELECT game_id, false, away_team_id, away_score, home_team_id, home_score FROM fact_games
+) side (id, at_home, team, score, rival, rival_score)
+  ON side.id = line.game_id AND side.team = line.team_id AND side.team <> side.rival
+LEFT JOIN dim_teams opponent ON opponent.team_id = side.rival
+"""
+EXPORTED_PLAYER_GAMES = using(_STAGES, _as_warehouse("merged", _PLAYER_GAMES))
+
+
+def _load_audit(load_no: int, feeds: Mapping[str, str], before: str | None, accepted: str) -> str:
+    """The audit of loading `feeds`, which give the stage `accepted`, into the stage `before`."""
+    listed = {"first": "built", "second": "offered", "backfilled": "exported"}[accepted]
+    with_players = f"SELECT place[1] FROM {listed}_fact_player_game_stats"
+    routine = {f"{feed}_rows": f"SELECT count(*) FROM {table}" for feed, table in feeds.items()}
+    routine = {"pbp_rows": "0"} | routine
+    routine["players_without_season"] = f"{routine['players_rows']} WHERE season IS NULL"
+    alarming = {
+        "games_without_arena": f"{routine['schedule_rows']} WHERE arenaName IS NULL OR arenaCity IS NULL",
+        "games_without_players": f"{routine['boxscore_rows']} WHERE feedRow NOT IN ({with_players})",
+        "player_stats_empty": f"NOT EXISTS ({with_players})",
+    }
+    for metric, table, feed in (
+        ("games_losing_team_stats", "fact_team_game_stats", "boxscore"),
+        ("games_losing_player_stats", "fact_player_game_stats", "boxscore"),
+        ("games_losing_actions", "fact_play_by_play", "pbp"),
+    ):
+        erased = f"""
+            SELECT count(DISTINCT game_id) FROM {before}_{table}
+            SEMI JOIN {accepted}_fact_games USING (game_id) ANTI JOIN {accepted}_{table} USING (game_id)
+        """
+        alarming[metric] = erased if before and feed in feeds else "0"
+    return " UNION ALL ".join(
+        f"SELECT {load_no} AS load_no, '{metric}' AS metric, n, n > 0 AND {metric in alarming} AS warning"
+        f" FROM (SELECT ({count})::BIGINT AS n)"
+        for metric, count in (routine | alarming).items()
+    )
+
+
+_FEEDS = ("players", "schedule", "boxscore", "pbp")
+_OLDER_FEEDS = {"players": "players_feed", "schedule": "schedule_json", "boxscore": "boxscore_json"}
+_AUDITS = (
+    _load_audit(1, {feed: f"{feed}_feed" for feed in _FEEDS}, None, "first"),
+    _load_audit(2, {feed: f"{feed}_update" for feed in _FEEDS}, "first", "second"),
+    _load_audit(3, _OLDER_FEEDS, "merged", "backfilled"),
+)
+LOAD_AUDITS = using(_STAGES | _screening(_EXPORTED, "exported", "backfilled"), " UNION ALL ".join(_AUDITS))

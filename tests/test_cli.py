@@ -7,7 +7,7 @@ from starmart.sources.delivery import landing_path
 from starmart.sources.feeds import FEEDS
 from starmart.streaming.scoreboard import SCOREBOARD
 from starmart.warehouse.store import Warehouse
-from tests.feeds import action, deliver, feed_table, game, player, write_table
+from tests.feeds import action, boxscore, deliver, feed_table, game, player, write_table
 from tests.support import data_folder, rows_of
 
 
@@ -74,7 +74,27 @@ def test_every_report_runs_on_a_stored_warehouse(loaded, name):
 def test_a_trained_model_can_be_applied_by_a_later_command(loaded, tmp_path, capsys, model, column):
     options = [model, "--warehouse", loaded.path, f"--model-path={tmp_path}/model"]
     assert main(["train", *options]) == main(["score", *options]) == OK
-    assert column in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert column in shown and ("mean squared error of 0." in shown) == (model == "shots")
+
+
+def test_a_load_shows_its_audit_and_warns_also_without_validation(spark, warehouse, tmp_path, capsys, caplog):
+    feeds = feed_options(deliver(spark, tmp_path, schedule=[game("a")], boxscore=[boxscore("a")] * 2).paths)
+    assert main(["load", "--warehouse", warehouse.path, *feeds, "--no-validate"]) == OK
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|boxscore_rows|2|false|" in shown and "|games_without_players|2|true|" in shown
+    assert "player_stats_empty is 1" in caplog.text
+
+
+def test_the_summary_of_playing_styles_outlasts_the_report(loaded, capsys):
+    assert main(["report", "player-styles", "--warehouse", loaded.path]) == OK
+    assert main(["sql", "--warehouse", loaded.path, "SELECT count(*) || ' styles' FROM style_summary"]) == OK
+    assert "5 styles" in capsys.readouterr().out
+
+
+def test_an_export_is_plain_parquet_in_the_folder_shown(spark, loaded, tmp_path, capsys):
+    assert main(["export", "--warehouse", loaded.path, str(tmp_path)]) == OK
+    assert spark.read.parquet(capsys.readouterr().out.strip()).count() == loaded["fact_player_game_stats"].count()
 
 
 def test_a_stream_resumes_from_progress_in_the_warehouse(warehouse, tmp_path, capsys):

@@ -7,10 +7,12 @@ from hypothesis import strategies as st
 
 from starmart.model.star import StarModel
 from starmart.model.tables import ACTIONS, GAME_TABLES, GAMES, LEADERS, TEAMS
+from starmart.plans import etl, queries
 from starmart.plans.etl import run_etl
+from starmart.warehouse.export import export_player_games
 from starmart.warehouse.gates import DeliveryRejected
 from starmart.warehouse.load import load_tables, prepare_load
-from starmart.warehouse.screening import screen, stage
+from starmart.warehouse.screening import screen, stage, summarise_quarantine
 from starmart.warehouse.store import Warehouse
 from tests.feeds import action, boxscore, game, line, player, typed_feed
 from tests.support import frame, rows_of, setting
@@ -65,6 +67,56 @@ def test_quarantine_keeps_the_row_and_the_reason_and_children_still_load(warehou
     assert set(versions(warehouse).values()) == {1}
 
 
+def test_a_rerun_and_a_full_refresh_leave_the_same_quarantine(warehouse):
+    def reasons():
+        return rows_of(summarise_quarantine(warehouse.quarantine.read()))
+
+    other, own = ("dim_players", "missing_value", "last_name", 1), ("fact_games", "repeated_key", None, 1)
+    load(warehouse, players=[player(1, lastName=None)], schedule=[game("z", arenaName="Far Hall")])
+    load_ids = set()
+    for mode, expected in ("UPSERT", [other, own]), ("UPSERT", [other, own]), ("FULL_REFRESH", [own]):
+        load_ids.add(load(warehouse, {"mode": mode}, schedule=[game("a"), game("a")]).load_id)
+        assert reasons() == expected
+    assert len(load_ids) == 1
+
+
+@pytest.mark.parametrize("job, loads", [(queries.rerun, 2), (queries.json_backfill, 1)])
+def test_whole_jobs_validate_after_each_load(spark, empty_folder, monkeypatch, job, loads):
+    validated = []
+    monkeypatch.setattr(etl, "run_checks", lambda *arguments: validated.append(arguments))
+    job(spark, empty_folder)
+    assert len(validated) == loads
+
+
+@pytest.mark.parametrize("mode, losses", [("UPSERT", [1, 2, 0]), ("FULL_REFRESH", [2, 3, 1])])
+def test_a_load_warns_of_what_it_leaves_out_and_erases(spark, warehouse, mode, losses):
+    boxscores = [boxscore(name, [line(1)]) for name in "abc"]
+    load(warehouse, schedule=[game(name) for name in "abc"], boxscore=boxscores, pbp=[action("a", 1)])
+    schedule = [game("a"), game("b"), game("c", arenaName=None)]
+    feeds = feeds_of(spark, players=[player(1, season=None)], schedule=schedule, boxscore=[boxscore("a", [line(0)])])
+    audit = run_etl(warehouse, feeds, mode=mode, validate=False).audit.collect()
+    assert [row.n for row in audit] == [1, 3, 1, 0, 1, 1, 1, 1, *losses]
+    assert [row.warning for row in audit] == [*[False] * 5, *[True] * 3, *map(bool, losses)]
+
+
+def test_an_export_keeps_every_line_and_replaces_the_one_before(warehouse, tmp_path):
+    lines = [boxscore(name, [line(1)], [line(2)]) for name in ("a", "same", "unscheduled")]
+    load(warehouse, players=[player(1)], schedule=[game("a"), game("same", awayTeam_teamId=10)], boxscore=lines)
+    before = versions(warehouse)
+    for _ in range(2):
+        exported = export_player_games(warehouse, str(tmp_path / "export")).read()
+    shown = ["player", "team_name", "arena_name", "is_home_team", "team_score", "opponent_name", "opponent_score"]
+    assert [row[2:] for row in rows_of(exported, "game_id", "player_id", *shown)] == [
+        ("Ada Number1", "River Otters", "Mill Hall", True, 101, "Team 20", 99),
+        (None, "Team 20", "Mill Hall", False, 99, "River Otters", 101),
+        ("Ada Number1", "River Otters", "Mill Hall", None, None, None, None),
+        (None, "Team 20", "Mill Hall", None, None, None, None),
+        ("Ada Number1", "River Otters", None, None, None, None, None),
+        (None, "Team 20", None, None, None, None, None),
+    ]
+    assert versions(warehouse) == before
+
+
 def test_upsert_rules(warehouse):
     load(
         warehouse,
