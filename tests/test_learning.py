@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from starmart.learning import plus_minus, queries, shots, styles, win_probability
 from starmart.model.sql import BUILT_FROM_UPDATE, first_per_key, over_model
 from starmart.model.star import StarModel
+from starmart.operators.ridge import NotConvergedError
 from tests.support import assert_matches_sql, connect, data_folder, frame, rows_of
 
 NEW_ACTIONS = f"""(
@@ -118,3 +119,21 @@ def test_adjusted_plus_minus_credits_the_star_and_not_their_companion(spark):
     assert found[companion].raw_per_100 > 15
     assert found[star].adjusted_per_100 == pytest.approx(20, abs=1.5)
     assert all(abs(row.adjusted_per_100) < 1.5 for who, row in found.items() if who != star)
+
+
+def test_short_stints_count_with_their_real_possessions(spark):
+    columns = ", ".join(f"{side}_lineup array<bigint>, {side}_points bigint" for side in ("home", "away"))
+    stints = frame(spark, f"{columns}, possessions double", ([1], 2, [2], 0, 1.0), ([1], 1, [3], 0, 0.0))
+    found = plus_minus.adjusted_plus_minus(stints)
+    assert rows_of(found, "player_id", "possessions", "plus_minus", "raw_per_100") == [
+        (1, 0.5, 3, 600.0),
+        (2, 0.5, -2, -400.0),
+        (3, 0.0, -1, None),
+    ]
+
+
+def test_styles_that_have_not_settled_are_an_error(spark):
+    random, columns = Random(0), ", ".join(f"{name} double" for name in styles.RATES)
+    profiles = frame(spark, columns, *(tuple(random.random() for _ in range(5)) for _ in range(200)))
+    with pytest.raises(NotConvergedError):
+        styles.assign_styles(profiles, max_iterations=1)

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql.types import ArrayType
 
+from starmart.functions.loose_json import REPEATED_KEYS_SETTING
 from starmart.model import dimensions, facts
 from starmart.model.audit import audit_feeds
 from starmart.model.star import StarModel
@@ -127,15 +128,31 @@ def test_a_box_score_gives_two_team_rows_and_a_row_per_identified_player(spark):
         ('{"personId": 1}', []),
         ('[{"personId": 1}', []),
         ('[{"personId": 1}] and more', []),
+        ('[{"personId":1}],5]', []),
+        ('[{"personId":1,"x":1,"x":2},{"personId":2}]', [(1, False), (2, False)]),
         ("null", []),
         ("", []),
     ],
 )
 def test_players_from_json_text(spark, text, expected):
+    spark.conf.unset(REPEATED_KEYS_SETTING)
     boxscores = typed_feed(spark, "boxscore", boxscore("1", text), homeTeam_players=STRING)
     assert rows_of(facts.build_player_stats(boxscores), "player_id", "starter") == expected
 
 
+@pytest.mark.parametrize(
+    "text, expected",
+    [
+        ('{"homeLeaders":{"points":{"personId":1}}},5]', []),
+        ('{"homeLeaders":{"points":{"personId":1,"x":1,"x":2},"assists":{"personId":2}}}', [(1,), (2,)]),
+    ],
+)
+def test_leaders_from_json_text(spark, text, expected):
+    spark.conf.unset(REPEATED_KEYS_SETTING)
+    schedule = typed_feed(spark, "schedule", game("1", pointsLeaders=text), pointsLeaders=STRING)
+    assert rows_of(facts.build_leaders(schedule), "player_id") == expected
+
+
 def test_statistics_from_json_text_must_be_whole_numbers(spark):
     figures = '{"points": "12", "plusMinusPoints": -4.0, "minutes": "DNP", "assists": 1.5, "steals": true}'
     text = f'[{{"personId": 1, "statistics": {figures}}}, {{"personId": 2, "statistics": 7}}]'

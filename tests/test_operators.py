@@ -11,7 +11,7 @@ from starmart.operators.diff import compare_as_bags
 from starmart.operators.graph import connected_components, page_rank
 from starmart.operators.keys import KeySet, flag_first, keep_first
 from starmart.operators.ordered import number_rows, running, trailing
-from starmart.operators.ridge import fit_ridge
+from starmart.operators.ridge import NotConvergedError, fit_ridge
 from starmart.operators.skew import SPLIT_SETTING, has_heavy_group
 from tests.support import frame, plan_of, rows_of, setting
 
@@ -124,3 +124,5 @@ def test_ridge_equals_the_closed_form(spark):
     expected = np.linalg.solve((x.T * weight) @ x + 3 * np.eye(8), (x.T * weight) @ y)
     found = [coefficient for _, coefficient in rows_of(fit_ridge(design, 3.0, tolerance=1e-8))]
     assert found == pytest.approx(expected.tolist(), abs=1e-7)
+    with pytest.raises(NotConvergedError):
+        fit_ridge(design, 3.0, tolerance=1e-8, max_iterations=2)

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import Observation
 
 from starmart.analytics import players, plays
 from starmart.analytics import queries as analytics
@@ -11,6 +12,7 @@ from starmart.model.star import StarModel
 from starmart.model.tables import ACTIONS, PLAYER_STATS
 from starmart.operators.keys import KeySet, look_up
 from starmart.quality import queries as quality
+from starmart.quality.report import first_examples
 from starmart.storage.scratch import checkpoint
 from starmart.warehouse.screening import screen
 from tests.support import frame, plan_of, setting
@@ -74,6 +76,15 @@ def test_rankings_never_sort_a_whole_table(spark, sample_folder):
     assert re.search(r"WindowGroupLimit .*rank.*Partial", plan_of(players.game_leaders(lines)))
 
 
+def test_violations_are_counted_and_sampled_without_a_shuffle(spark, sample_folder):
+    examples = first_examples(quality.missing_scores(spark, sample_folder), Observation())
+    assert "TakeOrderedAndProject" in plan_of(examples) and shuffles(examples) == 0
+
+
+def test_the_arena_name_is_pushed_into_a_scan_of_the_schedule(spark, sample_folder):
+    assert "EqualTo(arenaName,Old Granary Hall)" in plan_of(analytics.games_at_arena(spark, sample_folder))
+
+
 def test_screening_and_clustering_share_one_shuffle(spark, sample_folder):
     assert shuffles(screen(StarModel.landed(spark, sample_folder)[ACTIONS.name], ACTIONS)) == 1
 

@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -13,6 +14,8 @@ from starmart.plans import queries as plans
 from starmart.plans import sql as plans_sql
 from starmart.quality import queries as quality
 from starmart.quality import sql as quality_sql
+from starmart.schema import DOUBLE
+from tests import hostile
 from tests.support import assert_matches_sql, setting
 
 # Estimates, free text and intermediate results, which have tests of their own.
@@ -30,9 +33,17 @@ def queries_with_sql(*packages: str) -> list:
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_folder, hostile_folder):
+def finite_folder(tmp_path_factory):
+    """The hostile feeds with a huge number in place of infinity, which the embedded database refuses."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setitem(hostile.BY_TYPE, DOUBLE, [1e300 if x == math.inf else x for x in hostile.BY_TYPE[DOUBLE]])
+        return hostile.write_landing_folder(tmp_path_factory.mktemp("finite"), seed=1)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, hostile_folder, finite_folder):
     """The outcome of every selected comparison. Small queries mostly wait, so several are run at a time."""
-    folders = {"sample": sample_folder, "hostile": hostile_folder}
+    folders = {"sample": sample_folder, "hostile": hostile_folder, "finite": finite_folder}
 
     def compare(query, sql, data):
         assert_matches_sql(query(spark, folders[data]), sql, folders[data])
@@ -50,8 +61,13 @@ def test_query(comparisons, query, sql, data):
     comparisons[query, data].result()
 
 
-@pytest.mark.parametrize("data", ["hostile"])
-@pytest.mark.parametrize("query, sql", queries_with_sql("plans"))
+@pytest.mark.parametrize(
+    "query, sql, data",
+    [
+        pytest.param(*case.values, "finite" if case.values[0] is plans.publish_to_database else "hostile", id=case.id)
+        for case in queries_with_sql("plans")
+    ],
+)
 def test_whole_job(comparisons, query, sql, data):
     comparisons[query, data].result()
 
