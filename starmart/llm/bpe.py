@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from starmart.llm.arrays import offsets_of, pack, unpack
 from starmart.llm.backtracking import BacktrackingEncoder
-from starmart.llm.columns import map_slices, text_or_empty
+from starmart.llm.columns import slices, stream_slices, text_or_empty
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
@@ -133,7 +133,7 @@ def encode(rows: DataFrame, vocabulary: WordBpe, text: str = "text", name: str =
     No special token is added, but one that is written out in a text becomes its id. A null, empty or blank
     text has no ids. All rows and columns are kept, but for a column called `name`.
     """
-    return rows.withColumn(name, map_slices(vocabulary.encode, text_or_empty(text), "binary", ENCODE_BYTES))
+    return rows.withColumn(name, stream_slices(vocabulary.encode, text_or_empty(text), "binary", ENCODE_BYTES))
 
 
 def decode(rows: DataFrame, vocabulary: WordBpe, ids: str = "ids", name: str = "decoded") -> DataFrame:
@@ -142,7 +142,19 @@ def decode(rows: DataFrame, vocabulary: WordBpe, ids: str = "ids", name: str = "
     Null or no ids give the empty text, and unknown ids are skipped. All rows and columns are kept, but for a
     column called `name`.
     """
-    return rows.withColumn(name, map_slices(vocabulary.decode, F.coalesce(ids, F.lit(b"")), "string"))
+    return rows.withColumn(name, stream_slices(vocabulary.decode, F.coalesce(ids, F.lit(b"")), "string"))
+
+
+def encode_and_decode(rows: DataFrame, vocabulary: WordBpe, text: str = "text", name: str = "tokens") -> DataFrame:
+    """`encode` and `decode` in one worker, which halves the memory; adds a struct of `ids` and `decoded`."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        decoded = pa.concat_arrays([vocabulary.decode(part) for part in slices(ids)])
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    returns = "struct<ids: binary, decoded: string>"
+    return rows.withColumn(name, stream_slices(both, text_or_empty(text), returns, ENCODE_BYTES))
 
 
 def token_count(ids: str | Column) -> Column:

@@ -31,10 +31,21 @@ def slices(array: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield array[start:end]
 
 
-def map_slices(
+def map_slices(function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
+    """Apply `function` to slices of a text or binary column, so that batch sizes do not decide its memory."""
+    spark_type = DataType.fromDDL(returns)
+    arrow_type = to_arrow_type(spark_type)
+
+    def by_slice(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(part).cast(arrow_type) for part in slices(batch)])
+
+    return F.arrow_udf(by_slice, spark_type)(values)
+
+
+def stream_slices(
     function: Callable[[pa.Array], pa.Array], values: Column, returns: str, limit: int = SLICE_BYTES
 ) -> Column:
-    """Apply `function` to slices of a text or binary column, so that batch sizes do not decide its memory."""
+    """As `map_slices`, for bulky results. Each is passed on at once, at the price of a worker for this call alone."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 

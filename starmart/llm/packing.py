@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from starmart.llm.arrays import offsets_of, pack, span_indices, unpack
 from starmart.llm.bpe import ENCODE_BYTES, ID_TYPE, WordBpe, token_count
-from starmart.llm.columns import map_slices, text_or_empty, unused_name
+from starmart.llm.columns import stream_slices, text_or_empty, unused_name
 from starmart.storage.scratch import checkpoint_and_measure
 
 # One task packs about this many pieces, and leaves about one sequence unfilled for want of the others.
@@ -50,7 +50,7 @@ def cut_into_pieces(
         starts = np.repeat(offsets[:-1], counts) + capacity * span_indices(np.zeros_like(counts), counts)
         return pa.ListArray.from_arrays(offsets_of(counts), pack(ids, np.append(starts, len(ids))))
 
-    pieces = F.posexplode(map_slices(cut, text_or_empty(text), "array<binary>", ENCODE_BYTES))
+    pieces = F.posexplode(stream_slices(cut, text_or_empty(text), "array<binary>", ENCODE_BYTES))
     return documents.select(F.col(id_column).alias("doc_id"), pieces.alias("piece", "ids")).select(
         "doc_id", "piece", F.expr(f"piece * {capacity:d}L AS start"), token_count("ids").alias("length"), "ids"
     )

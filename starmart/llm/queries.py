@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from starmart.llm import bpe, jaccard_join, line_dedup, packing, quality, sharding, toxicity, vector_search
 from starmart.llm.classifier import SubwordClassifier
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = "7m"
+
 SHARDS = 16
 NEIGHBOURS = 20
 VECTOR_SCALE = 64
@@ -20,7 +23,13 @@ QUALITY_TEST_FOLD = (5, 0)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `embeddings` and `conversations`."""
+    """One of `documents`, `labels`, `embeddings` and `conversations`.
+
+    Unless the session has a limit of its own, this also keeps batches for Python small. Spark's default suits
+    narrow rows; with texts, the copies of one batch take hundreds of megabytes outside each executor's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -102,11 +111,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    vocabulary = bpe.WordBpe()
-    encoded = bpe.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode_and_decode(read_table(spark, folder, "documents"), bpe.WordBpe()).select(
         "doc_id",
-        bpe.token_count("ids").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        bpe.token_count("tokens.ids").alias("n_tokens"),
+        F.sha2("tokens.ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
