@@ -7,7 +7,7 @@ documents train the filters. All stages but the last return the columns that the
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import jaccard_join, line_dedup, quality, queries, toxicity
+from starmart.llm import bpe, jaccard_join, line_dedup, packing, quality, queries, toxicity
 from starmart.llm.columns import unused_name
 from starmart.storage.scratch import checkpoint
 
@@ -44,8 +44,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's tokens in sequences of 2048. A null or empty text is one end-of-document token."""
-    return queries.packing_manifest(docs)
+    """Give each piece of each row its ids, their checksum, and its place in a sequence of 2048 tokens.
+
+    A null or empty text is one end-of-document token. `packing.assemble_sequences` joins the pieces.
+    """
+    packed = packing.pack_documents(docs, bpe.WordBpe(), queries.SEQUENCE_TOKENS, queries.END_OF_DOCUMENT)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -21,6 +21,24 @@ from starmart.storage.scratch import checkpoint_and_measure
 
 # One task packs about this many pieces, and leaves about one sequence unfilled for want of the others.
 POOL_SIZE = 20_000
+# Where pieces carry their ids, one task packs those of no more than about this much text.
+POOL_TEXT_BYTES = 8 << 20
+
+
+def pack_documents(
+    documents: DataFrame,
+    vocabulary: WordBpe,
+    capacity: int,
+    end_id: int,
+    *,
+    id_column: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """`cut_into_pieces`, then `pack_pieces`. The pools are sized by the texts, so the ids are moved only once."""
+    rows, size = documents.agg(F.count("*"), F.sum(F.octet_length(text))).first()
+    pools = 1 + max(rows // POOL_SIZE, (size or 0) // POOL_TEXT_BYTES)
+    pieces = cut_into_pieces(documents, vocabulary, capacity, end_id, id_column=id_column, text=text)
+    return _pack_in_pools(pieces, capacity, ("doc_id", "piece"), pools)
 
 
 def cut_into_pieces(
@@ -68,6 +86,10 @@ def pack_pieces(
     0 to `capacity` is an error. All columns are kept, but for those called `sequence_id` or `offset`.
     """
     stored, found = checkpoint_and_measure(pieces.drop("sequence_id", "offset"), pieces="count(*)")
+    return _pack_in_pools(stored, capacity, key, max(1, -(-found["pieces"] // pool_size)))
+
+
+def _pack_in_pools(pieces: DataFrame, capacity: int, key: Sequence[str], pools: int) -> DataFrame:
     pool = unused_name("pool")
 
     def pack_pool(rows: pa.Table) -> pa.Table:
@@ -77,9 +99,8 @@ def pack_pieces(
         placed = rows.drop_columns(pool).append_column("sequence_id", pa.array(sequence_ids))
         return placed.append_column("offset", pa.array(offsets, pa.int64()))
 
-    pools = max(1, -(-found["pieces"] // pool_size))
-    schema = StructType([*stored.schema]).add("sequence_id", "long").add("offset", "long")
-    pooled = stored.withColumn(pool, F.pmod(F.xxhash64(*key, "length"), F.lit(pools)))
+    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
+    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64(*key, "length"), F.lit(pools)))
     return pooled.groupBy(pool).applyInArrow(pack_pool, schema)
 
 

@@ -98,17 +98,13 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return vector_search.top_inner_products(vectors, asked, NEIGHBOURS)
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document goes in sequences of 2048 tokens, with a checksum of its ids."""
+    documents = read_table(spark, folder, "documents")
     pieces = packing.cut_into_pieces(documents, bpe.WordBpe(), SEQUENCE_TOKENS, END_OF_DOCUMENT)
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The packing manifest of all documents."""
-    return packing_manifest(read_table(spark, folder, "documents"))
-
-
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     return bpe.encode_and_decode(read_table(spark, folder, "documents"), bpe.WordBpe()).select(

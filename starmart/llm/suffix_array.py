@@ -29,7 +29,7 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
     """Each suffix's `rank` from 0, by prefix doubling (Manber and Myers, 1993).
 
     Once suffixes are ranked by their first h symbols, the rank found h places on orders the ties by their first
-    2h. A sequence leaves the rounds when none of its suffixes ties any more. Also gives `depth`, a prefix length
+    2h. A sequence is set aside when none of its suffixes ties any more. Also gives `depth`, a prefix length
     that tells the suffix from all others, and the symbol `before` it.
     """
     suffixes = sequences.selectExpr("sequence", "symbols", "posexplode(symbols) AS (place, next)").selectExpr(

@@ -70,7 +70,7 @@ def test_groups_equal_brute_force(spark, rng):
     assert rows_of(similarity_groups(documents(spark, texts), 4, 0.85)) == brute_force(texts, 4, 85)
 
 
-def test_many_rounds_and_tiles_lose_no_link(spark, rng, monkeypatch, tiny_batches):
+def test_many_passes_and_tiles_lose_no_link(spark, rng, monkeypatch, tiny_batches):
     for name, value in {"FIRST_PROBES": 1, "GROWTH": 12, "TILE": 5}.items():
         monkeypatch.setattr(jaccard_join, name, value)
     monkeypatch.setattr(sketch_buckets, "BLOCKS_AT_ONCE", 2000)
