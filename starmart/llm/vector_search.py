@@ -157,11 +157,12 @@ def _search_block(block: pa.StructScalar, asked: pa.StructScalar, k: int) -> pa.
         unread = np.flatnonzero(others)
         unread = unread[np.argsort(-upper[unread])]
         best, scores, step = unread[:0], np.empty(0, np.int64), 2 * k
-        while len(unread) and (len(best) < k or upper[unread[0]] >= scores[-1]):
+        while len(unread):
             read, unread, step = unread[:step], unread[step:], 2 * step
             best, scores = np.append(best, read), np.append(scores, _exact_scores(vectors[read], query))
             top = np.lexsort((ids[best], ~scores))[:k]
             best, scores = best[top], scores[top]
+            unread = unread[upper[unread] >= scores[-1]]
         found.append(np.stack([np.full(len(best), query_id), ids[best], scores]))
     return pa.record_batch(list(np.hstack(found)), ["query_id", "vec_id", "score"])
 
