@@ -4,7 +4,7 @@ Embeddings and output layer are trained together, by stochastic gradient descent
 of labelled documents. Scoring reads every whole text and needs no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -24,6 +24,7 @@ _OUTPUT_RATE = 0.02
 _BIAS_RATE = 0.1
 _NEGLIGIBLE_ERROR = 1e-3
 _LEAST_STEP = 1e-7
+_LEAST_PACE = 1e-4
 # The G statistic at which chance explains a bucket's leaning to one class about once in a thousand times.
 _SIGNIFICANT = 10.8
 
@@ -113,9 +114,14 @@ def fit(texts: pa.Array, labels: np.ndarray, recipe: Recipe) -> SubwordClassifie
     A step is divided by the squared length of the text's bag, so that long and short texts learn alike.
     """
     random, buckets = np.random.default_rng(recipe.seed), 1 << recipe.hasher.bucket_bits
-    bags = list(recipe.hasher.bags(texts))
     prior = (np.bincount(labels, minlength=2) + 0.5) / (len(labels) + 1)
-    pace = _selectivity(bags, labels, prior, buckets) if recipe.selective else np.ones(buckets, np.float32)
+    if recipe.selective:
+        pace = _selectivity(recipe.hasher.bags(texts), labels, prior, buckets)
+    else:
+        pace = np.ones(buckets, np.float32)
+    # A bucket too slow to learn anything keeps its zero vector, so leaving it out of the bags changes no mean.
+    learns = pace >= _LEAST_PACE
+    bags = [(rows[learns[rows]], shares[learns[rows]]) for rows, shares in recipe.hasher.bags(texts)]
 
     embeddings, bias = np.zeros((buckets, recipe.dimensions), np.float32), np.log(prior, dtype=np.float32)
     output = random.standard_normal((2, recipe.dimensions), np.float32)
@@ -141,15 +147,15 @@ def fit(texts: pa.Array, labels: np.ndarray, recipe: Recipe) -> SubwordClassifie
     return SubwordClassifier(recipe.hasher, embeddings, output, bias)
 
 
-def _selectivity(bags: Sequence[Bag], labels: np.ndarray, prior: np.ndarray, buckets: int) -> np.ndarray:
+def _selectivity(bags: Iterable[Bag], labels: np.ndarray, prior: np.ndarray, buckets: int) -> np.ndarray:
     """Each bucket's pace, up to 1: its squared log-odds ratio, discounted where chance could explain that."""
     holders = np.zeros((2, buckets), np.int32)
     for (rows, _), label in zip(bags, labels):
         holders[label, rows] += 1
-    seen = np.flatnonzero(holders.any(axis=0))
-    found, prior = holders[:, seen], prior[:, None]
-    evidence = 2 * (found * np.log(np.maximum(found, 1) / (prior * found.sum(axis=0)))).sum(axis=0)
-    smoothed = np.log(found / prior + 2)
-    pace = np.zeros(buckets, np.float32)
-    pace[seen] = (smoothed[1] - smoothed[0]) ** 2 * (evidence / (evidence + _SIGNIFICANT)) ** 4
-    return pace / (pace.max() or 1) + _LEAST_STEP
+    pace, prior = np.zeros(buckets, np.float32), prior[:, None]
+    for seen in np.array_split(np.flatnonzero(holders.any(axis=0)), 16):
+        found = holders[:, seen]
+        evidence = 2 * (found * np.log(np.maximum(found, 1) / (prior * found.sum(axis=0)))).sum(axis=0)
+        smoothed = np.log(found / prior + 2)
+        pace[seen] = (smoothed[1] - smoothed[0]) ** 2 * (evidence / (evidence + _SIGNIFICANT)) ** 4
+    return pace / (pace.max() or 1)
