@@ -37,6 +37,7 @@ class Recipe:
         learning_rate: About how far a wholly wrong example moves its own log-odds at first; it falls to 0.
         selective: Whether a bucket learns faster the more clearly it leans to one class. That suits labels
             which a few words of a long text decide.
+        dropout: The share of a text's buckets hidden in each step, so that a part of a word comes to suffice.
         epochs, min_steps: Training makes at least that many passes over the sample, and that many steps.
         sample_documents, sample_bytes: Bounds on the training sample, for each class. Texts are used whole.
     """
@@ -45,6 +46,7 @@ class Recipe:
     dimensions: int = 8
     learning_rate: float = 1.0
     selective: bool = False
+    dropout: float = 0.0
     epochs: int = 4
     min_steps: int = 6_000
     sample_documents: int = 2_000
@@ -131,6 +133,8 @@ def fit(texts: pa.Array, labels: np.ndarray, recipe: Recipe) -> SubwordClassifie
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
     for step, example in enumerate(order):
         rows, shares = bags[example]
+        if recipe.dropout:
+            shares = shares * (random.random(len(shares), np.float32) >= recipe.dropout)
         vectors = embeddings.take(rows, axis=0)
         hidden = shares @ vectors
         logits = output @ hidden + bias

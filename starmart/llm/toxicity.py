@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from starmart.llm.classifier import Recipe, SubwordClassifier, train
 from starmart.llm.subwords import SubwordHasher
 
-RECIPE = Recipe(SubwordHasher((3, 4, 5, 6), lower_case=True, separators='.,;:!?"()[]'), selective=True)
+RECIPE = Recipe(SubwordHasher((3, 4, 5, 6), lower_case=True, separators='.,;:!?"()[]'), selective=True, dropout=0.3)
 THRESHOLD = 0.3
 
 
