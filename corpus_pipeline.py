@@ -2,13 +2,18 @@
 
 A stage takes the session, the documents that the stage before it kept, and the corpus folder, whose labelled
 documents train the filters. All stages but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe, jaccard_join, line_dedup, packing, quality, queries, toxicity
 from starmart.llm.columns import unused_name
+from starmart.session import build_session
 from starmart.storage.scratch import checkpoint
 
 
@@ -67,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the sequences")
+    args = parser.parse_args()
+    packing.assemble_sequences(run(build_session("corpus-pipeline"), args.corpus)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

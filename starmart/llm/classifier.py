@@ -4,22 +4,25 @@ Embeddings and output layer are trained together, by stochastic gradient descent
 of labelled documents. Scoring reads every whole text and needs no shuffle.
 """
 
+import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import owners_of
 from starmart.llm.columns import map_slices, text_or_empty
 from starmart.llm.subwords import PADDING, SubwordHasher
+from starmart.storage.files import FileSystem, literal_path
 from starmart.storage.scratch import checkpoint
 
 Bag = tuple[np.ndarray, np.ndarray]
 
+_HEAD_FILE = "_head.json"
 _OUTPUT_RATE = 0.02
 _BIAS_RATE = 0.1
 _NEGLIGIBLE_ERROR = 1e-3
@@ -80,6 +83,25 @@ class SubwordClassifier:
 
         return map_slices(score, text_or_empty(text), "double")
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model as Parquet in a new folder; only the buckets that have learnt something take room."""
+        buckets, dimensions = np.flatnonzero(self.embeddings.any(axis=1)), self.embeddings.shape[1]
+        vectors = pa.ListArray.from_arrays(np.arange(len(buckets) + 1) * dimensions, self.embeddings[buckets].ravel())
+        spark.createDataFrame(pa.table({"bucket": buckets, "vector": vectors})).write.parquet(path)
+        head = {"hasher": asdict(self.hasher), "output": self.output.tolist(), "bias": self.bias.tolist()}
+        FileSystem(spark, path).create_text(f"{path}/{_HEAD_FILE}", json.dumps(head))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SubwordClassifier":
+        """A model that `save` has stored."""
+        head = json.loads(FileSystem(spark, path).read_text(f"{path}/{_HEAD_FILE}"))
+        hasher, output, bias = SubwordHasher(**head["hasher"]), np.float32(head["output"]), np.float32(head["bias"])
+        stored = spark.read.parquet(literal_path(path)).toArrow()
+        vectors = stored["vector"].combine_chunks().flatten().to_numpy().reshape(-1, output.shape[1])
+        embeddings = np.zeros((1 << hasher.bucket_bits, output.shape[1]), np.float32)
+        embeddings[stored["bucket"].to_numpy()] = vectors
+        return cls(hasher, embeddings, output, bias)
+
 
 def train(
     documents: DataFrame, labels: DataFrame, label: str, recipe: Recipe, id_column: str = "doc_id", text: str = "text"

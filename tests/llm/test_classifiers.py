@@ -48,6 +48,13 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(spark, rng, toxicity_model
     assert scores == pytest.approx([np.exp(pair[1]) / np.exp(pair).sum() for pair in logits], rel=1e-3)
 
 
+def test_a_stored_model_gives_the_same_scores(spark, rng, toxicity_model, tmp_path):
+    toxicity_model.save(spark, str(tmp_path / "model"))
+    loaded = classifier.SubwordClassifier.load(spark, str(tmp_path / "model"))
+    rows = documents(spark, [prose(rng, 9), with_word(rng, INSULTS[0])])
+    assert rows_of(toxicity.score_toxicity(rows, loaded)) == rows_of(toxicity.score_toxicity(rows, toxicity_model))
+
+
 def test_junk_of_unseen_words_is_told_from_prose(spark, rng):
     def junk(kind):
         some = words(rng, 40)
