@@ -33,13 +33,18 @@ class KeySet:
     def size(self) -> int:
         return self._measured.size
 
+    @property
+    def span(self) -> tuple:
+        """The lowest and the highest value of the first column."""
+        return self._measured.low, self._measured.high
+
     @property
     def is_broadcast(self) -> bool:
         return self.size <= MAX_BROADCAST_KEYS
 
     def select_from(self, rows: DataFrame) -> DataFrame:
         """The rows that hold one of the keys."""
-        in_range = F.col(self.keys.columns[0]).between(self._measured.low, self._measured.high)
+        in_range = F.col(self.keys.columns[0]).between(*self.span)
         return self._join(rows.where(in_range), "left_semi")
 
     def remove_from(self, rows: DataFrame) -> DataFrame:

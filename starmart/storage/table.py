@@ -19,6 +19,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from posixpath import basename
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -33,8 +34,9 @@ from starmart.storage.files import PARQUET_SUFFIX, FileSystem, read_parquet_file
 from starmart.storage.layout import with_range_number
 
 SMALL_FILE_BYTES = 16 * 2**20
-# Up to this many values of a file are noted one by one, so that a stray does not make it span everything.
-MAX_LISTED_VALUES = 64
+# The lowest values of new files, this many per change, are noted one by one. Late rows have low ids, and would
+# otherwise make their file span all the history since.
+LISTED_VALUES = 128
 
 # For each file, pairs of a lowest and a highest value that cover its values of the cluster column.
 Spans = Mapping[str, Sequence[Sequence]]
@@ -109,8 +111,12 @@ class StoredTable:
         column = self.spec.cluster_column
         if keys.keys.columns[0] != column or not state.spans:
             return list(state.files)
+        first, last = keys.span
+        spans = chain.from_iterable(state.spans.values())
+        starts = sorted({low for low, high in spans if first is not None and low <= last and first <= high})
+        if not starts:
+            return []
         # The least wanted value from each span's start on is all it takes to tell whether the span holds one.
-        starts = sorted({low for spans in state.spans.values() for low, _ in spans})
         in_cells = with_range_number(keys.keys.select(column).dropna(), column, starts, "_cell")
         wanted = sorted(least for _, least in in_cells.groupBy("_cell").agg(F.min(column)).collect())
 
@@ -220,7 +226,7 @@ class StoredTable:
         return self.plan_replace(batch, *(self._claims(batch, scope) if self.version().files else ()))
 
     def plan_replace(self, batch: Batch, *claims: KeySet) -> Change:
-        """The change that adds `batch` and removes the stored rows with some keys, of which none has two.
+        """The change that adds `batch` and removes the stored rows that the claims match; no row may match two.
 
         A pass over the keys in the files that may hold such rows finds those that do. Only they are rewritten,
         so a batch of new keys rewrites nothing.
@@ -278,9 +284,10 @@ class StoredTable:
             return {}
         values = self.scan(files).selectExpr("_metadata.file_name", f"{self.spec.cluster_column} AS value")
         per_file = values.dropna().distinct().groupBy("file_name").agg(F.expr("sort_array(collect_list(value)) held"))
-        each, all_in_one = "transform(held, v -> array(v, v))", "array(array(held[0], element_at(held, -1)))"
-        spans = f"IF(size(held) <= {MAX_LISTED_VALUES}, {each}, {all_in_one})"
-        return dict(per_file.selectExpr("file_name", spans).collect())
+        listed = f"least({LISTED_VALUES // len(files)}, size(held) - 1)"
+        lowest = f"transform(slice(held, 1, {listed}), value -> array(value, value))"
+        others = f"array(held[{listed}], element_at(held, -1))"
+        return dict(per_file.selectExpr("file_name", f"array_append({lowest}, {others})").collect())
 
     def _latest_number(self) -> int:
         """Versions are numbered without gaps, so their folder, which a stream fills fast, is listed once."""

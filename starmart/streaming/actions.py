@@ -38,4 +38,4 @@ def ingest_actions(pbp: DataFrame, actions: StoredTable, quarantine: StoredTable
         displaced = KeySet(contested.where("stored > feed_row").select(*ACTIONS.key))
         actions.publish(actions.plan_replace(actions.without(staged.accepted, resent), displaced))
 
-    return StreamJob(build_actions(pbp), apply)
+    return StreamJob(build_actions(pbp), apply, [actions, quarantine])

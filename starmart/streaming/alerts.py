@@ -57,4 +57,4 @@ def raise_alerts(pbp: DataFrame, schedule_path: str, players_path: str, alerts:
         alerts.insert_new(broken_rules(batch, games, players).distinct())
 
     watched = ["feed_row", "game_id", "action_number", "team_id", "player_id", "score_home", "score_away"]
-    return StreamJob(build_actions(pbp).select(*watched), apply)
+    return StreamJob(build_actions(pbp).select(*watched), apply, [alerts])

@@ -44,4 +44,4 @@ def apply_boxscores(boxscores: DataFrame, lines: StoredTable, versions: StoredTa
         versions.publish(versions.plan_upsert(better))
 
     sides = ["homeTeam_teamId", "homeTeam_players", "awayTeam_teamId", "awayTeam_players"]
-    return StreamJob(boxscores.select("gameId", "load_no", "feedRow", *sides), apply)
+    return StreamJob(boxscores.select("gameId", "load_no", "feedRow", *sides), apply, [lines, versions])

@@ -83,4 +83,4 @@ def monitor_feed_health(pbp: DataFrame, arrivals: StoredTable, health: StoredTab
         arrivals.append(tallies.where("is_new"))
 
     watched = ["game_id", "action_number", "time_actual", "score_home", "score_away"]
-    return StreamJob(build_actions(pbp).select(*watched), apply)
+    return StreamJob(build_actions(pbp).select(*watched), apply, [arrivals, health])

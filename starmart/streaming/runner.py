@@ -4,7 +4,7 @@ Spark replays the last micro-batch after a failure, so every job's `apply` is wr
 No job uses a watermark: corrections arrive any number of games late and must never be dropped.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.sources.feeds import Feed
 from starmart.storage.files import PARQUET_SUFFIX
+from starmart.storage.table import StoredTable
+
+BATCHES_PER_COMPACTION = 16
 
 
 def read_feed_stream(
@@ -31,15 +34,23 @@ def read_feed_stream(
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, and the function that applies each of its micro-batches, with its id, to stored tables."""
+    """A stream, and the function that applies each of its micro-batches, with its id, to `tables`."""
 
     stream: DataFrame
     apply: Callable[[DataFrame, int], None]
+    tables: Sequence[StoredTable]
     output_mode: str = "append"
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply a batch. Small files are merged now and then, or a game sent bit by bit would lie in ever more."""
+        self.apply(batch, batch_id)
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            for table in self.tables:
+                table.compact()
+
     def start(self, progress_folder: str, **trigger) -> StreamingQuery:
         """Start, or resume from the progress saved in a shared folder; `trigger` is passed on to Spark."""
-        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.apply)
+        writer = self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", progress_folder).start()

@@ -52,4 +52,4 @@ def maintain_scoreboard(pbp: DataFrame, board: StoredTable) -> StreamJob:
         # Arranging reads the rows twice, and the stream's state should be stepped through only once.
         board.upsert(board.scan(board.write(changed_games, arrange=False).files))
 
-    return StreamJob(scoreboard(build_actions(pbp)), apply, output_mode="update")
+    return StreamJob(scoreboard(build_actions(pbp)), apply, [board], output_mode="update")

@@ -11,6 +11,7 @@ from starmart.plans.etl import run_etl
 from starmart.plans.streams import STREAMS, stream_job
 from starmart.storage.scratch import checkpoint
 from starmart.storage.table import StoredTable
+from starmart.streaming import runner
 from starmart.streaming.actions import LIVE_ACTIONS, LIVE_QUARANTINE
 from starmart.streaming.alerts import ACTION_ALERTS
 from starmart.streaming.boxscores import BOXSCORE_VERSIONS, LIVE_PLAYER_STATS
@@ -128,7 +129,11 @@ def test_a_running_alerts_job_sees_games_scheduled_later(spark, warehouse, tmp_p
 
 
 @pytest.mark.parametrize("name, spec", [("actions", LIVE_ACTIONS), ("health", ARRIVALS)])
-def test_the_files_read_for_a_batch_do_not_grow_with_history(spark, warehouse, monkeypatch, name, spec):
+@pytest.mark.parametrize("late_game, compaction, most_files", [("1-20{day}", 100, 1), ("1-200", 2, 2)])
+def test_the_files_read_for_a_batch_do_not_grow_with_history(
+    spark, warehouse, monkeypatch, name, spec, late_game, compaction, most_files
+):
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", compaction)
     table, opened, scan = warehouse.table(spec), set(), StoredTable.scan
 
     def noting(self, files, *rest):
@@ -137,14 +142,14 @@ def test_the_files_read_for_a_batch_do_not_grow_with_history(spark, warehouse, m
 
     monkeypatch.setattr(StoredTable, "scan", noting)
     for day in range(1, 7):
-        rows = [action(f"game{day}", n, timeActual=f"2024-11-0{day}T20:00:00Z") for n in range(1, 4)]
-        rows.append(action(f"game{day // 2}", 100 + day, timeActual="2024-11-01T20:00:00Z"))
-        rows.append(action(f"game{day}", 9, timeActual="unreadable"))
+        rows = [action(f"{day}-{number:03}", 1, timeActual=f"2024-11-0{day}T20:00:00Z") for number in range(300)]
+        rows.append(action(late_game.format(day=day), 100 + day, timeActual="2024-11-01T20:00:00Z"))
+        rows.append(action(f"{day}-000", 9, timeActual="unreadable"))
         job, history = STREAMS[name][1](typed_feed(spark, "pbp", *rows), warehouse), set(table.version().files)
         opened.clear()
-        job.apply(job.stream, day)
-        assert len(opened & history) <= 2
-    assert len(table.version().files) == 6 and table.read().count() == 30
+        job.process(job.stream, day)
+        assert len(opened & history) <= most_files
+    assert table.read().count() == 6 * 302
 
 
 def test_the_best_box_score_wins_even_if_it_lists_nobody(warehouse, arrive):
