@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import date_from_id, season_of
 from starmart.model.tables import HEADLINE_STATS
 from starmart.operators.keys import group_sizes, look_up
-from starmart.operators.ordered import number_rows, running, trailing
+from starmart.operators.ordered import running, trailing
 from starmart.operators.reshape import unpivot_measures
 
 
@@ -33,8 +33,8 @@ def game_log(player_stats: DataFrame, games: DataFrame, dates: DataFrame, player
         .join(dates.select("date_id", "full_date"), "date_id")
         .select("player_id", "game_id", "full_date", *HEADLINE_STATS)
     )
-    log = number_rows(lines, [F.desc("full_date"), "game_id"], "recency", start=1)
-    return log.selectExpr("player_id", "game_id", "int(recency) AS recency", "full_date", *HEADLINE_STATS)
+    recency = F.row_number().over(Window.partitionBy("player_id").orderBy(F.desc("full_date"), "game_id"))
+    return lines.select("player_id", "game_id", recency.alias("recency"), "full_date", *HEADLINE_STATS)
 
 
 def rolling_form(player_stats: DataFrame, games: DataFrame, last_games: int = 5) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.model import tables
 from starmart.model.audit import audit_feeds
-from starmart.model.facts import count_games_without_arena
+from starmart.model.facts import build_games, count_games_without_arena
 from starmart.model.star import StarModel
 from starmart.operators.counts import row_counts
 from starmart.sources.delivery import JSON_EXPORT, Delivery
@@ -39,12 +39,17 @@ def roster(spark: SparkSession, folder: str) -> DataFrame:
     return StarModel.landed(spark, folder).table(tables.ROSTER.name)
 
 
-def games(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per schedule row, with its arena and date keys. Games dropped on the way are logged."""
+def games(spark: SparkSession, folder: str, arenas: DataFrame | None = None) -> DataFrame:
+    """One row per schedule row, with its arena and date keys.
+
+    By default the arenas are the schedule's own. Games that a supplied dimension lacks are dropped and counted.
+    """
     model = StarModel.landed(spark, folder)
-    if dropped := count_games_without_arena(model.feeds["schedule"], model[tables.ARENAS.name]):
+    if arenas is None:
+        return model.table(tables.GAMES.name)
+    if dropped := count_games_without_arena(model.feeds["schedule"], arenas):
         log.warning("Dropped %d games whose arena is not in the dimension", dropped)
-    return model.table(tables.GAMES.name)
+    return build_games(model.feeds["schedule"], arenas).select(*tables.GAMES.columns)
 
 
 def team_stats(spark: SparkSession, folder: str) -> DataFrame:
