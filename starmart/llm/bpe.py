@@ -7,6 +7,7 @@ import json
 import os
 import re
 from pathlib import Path
+from string import ascii_letters, digits
 
 import numpy as np
 import pyarrow as pa
@@ -40,10 +41,9 @@ _BYTE_OF = {byte: byte for byte in _PRINTABLE} | dict(enumerate(_UNPRINTABLE, 0x
 # Chunks of printable ASCII without the apostrophe, and of Latin-1 letters, can be split byte by byte.
 _NOT_PLAIN = r"[^!-&(-~À-ÖØ-öø-ÿ]"
 _LETTER, _DIGIT, _OTHER = range(3)
-_KIND_OF_BYTE = np.array(
-    [_LETTER if byte > 127 or chr(byte).isalpha() else _DIGIT if chr(byte).isdigit() else _OTHER for byte in range(256)],
-    np.uint8,
-)
+_KIND_OF_BYTE = np.full(0x100, _OTHER, np.uint8)
+_KIND_OF_BYTE[[*ascii_letters.encode(), *range(0x80, 0x100)]] = _LETTER
+_KIND_OF_BYTE[[*digits.encode()]] = _DIGIT
 
 
 class WordBpe:

@@ -31,7 +31,7 @@ def test_few_exact_vectors_are_read(monkeypatch):
     vectors = np.floor(np.random.default_rng(0).normal(0, 8, (5000, 64))).astype(np.int64)
     rows = pa.table({"id": np.arange(5000), "vector": list(vectors), "block": np.zeros(5000, np.int32)})
     read, exact = [], vector_search._exact_scores
-    monkeypatch.setattr(vector_search, "_exact_scores", lambda some, query: read.append(len(some)) or exact(some, query))
+    monkeypatch.setattr(vector_search, "_exact_scores", lambda *args: read.append(len(args[0])) or exact(*args))
     index, asked = vector_search._index_block(rows), vector_search._pack_block(rows[:50])
     vector_search._search_block(index.to_struct_array()[0], asked.to_struct_array()[0], 20)
     assert sum(read) < 0.05 * 50 * 5000
@@ -50,4 +50,5 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_components_are_rounded_down_and_must_be_finite(spark):
     vectors = [[0.5, -0.001, 0.999], [1.0, None], [math.nan], [-math.inf], None, []]
     rows = table(spark, "n int, embedding array<float>", enumerate(vectors))
-    assert [vector for _, vector in rows_of(rows.select("n", to_integers("embedding", 64)))] == [[32, -1, 63], *[None] * 4, []]
+    converted = rows_of(rows.select("n", to_integers("embedding", 64)))
+    assert [vector for _, vector in converted] == [[32, -1, 63], *[None] * 4, []]
