@@ -114,11 +114,12 @@ def _fetch_sets(members: DataFrame, profiles: DataFrame, texts: DataFrame, width
         sketches = pack(bits.ravel(), bits.shape[1] * np.arange(len(bits) + 1))
         return pa.StructArray.from_arrays([sets.ids, sets.sizes, sketches], ["set_id", "size", "sketch"])
 
-    holders = profiles.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = KeySet(checkpoint(holders.join(members.select("set_id").distinct(), "set_id").select("doc_id")))
+    holders = profiles.dropna().groupBy("set_id").agg(F.expr("min(struct(doc_id, text_hash)) AS holder"))
+    wanted = KeySet(checkpoint(holders.join(members.select("set_id").distinct(), "set_id").select("holder.*")))
+    found = wanted.select_from(texts.withColumn("text_hash", F.xxhash64("text")))
+    once = keep_first(found, wanted.keys.columns, ["doc_id"])
     sketched = map_slices(sketch, F.col("text"), "struct<set_id: long, size: long, sketch: binary>")
-    sets = wanted.select_from(texts).select("doc_id", "text", sketched.alias("set")).select("doc_id", "text", "set.*")
-    return checkpoint(keep_first(sets, ["set_id"], ["doc_id"]).drop("doc_id"))
+    return checkpoint(once.withColumn("set", sketched).select("text", "set.*"))
 
 
 def _label_sets(members: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
