@@ -2,7 +2,7 @@
 
 Texts with equal sets count as one. Different sets meet in the buckets of `sketch_buckets`, pairs whose sketches
 are too far apart are ruled out, and the rest are verified on their shingles. A bucket is never expanded into all
-its pairs. It is worked off in rounds, each with more probes and a larger allowance of pairs, and two sets that
+its pairs. It is worked off in passes, each with more probes and a larger allowance of pairs, and two sets that
 are connected already are never compared. So a large group of near copies takes about one pair per member. A
 bucket is done when it is one group or all its pairs are decided, so no link between groups is lost.
 """
@@ -28,7 +28,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 
 FIRST_PROBES = 32
-# From round to round, both a bucket's probes and a group's allowance of pairs grow by this factor.
+# From pass to pass, both a bucket's probes and a group's allowance of pairs grow by this factor.
 GROWTH = 64
 # One task compares about this many probes with as many members at a time.
 TILE = 512
@@ -47,7 +47,7 @@ def similarity_groups(
     Words lie between ASCII white space, with A-Z in lower case; a text with fewer than `width` is one shingle.
     Shingles and sets are known by 64-bit hashes. A null, empty or blank text has no shingles and links with
     nothing. Nor does a row with a null id, whose component is null. Each row gives one row, also where ids
-    repeat. Other columns are ignored.
+    repeat. Other columns are ignored. The documents are scanned three times, so they should be a stored table.
 
     Returns:
         `doc_id`, `n_shingles`, and `component_id`: the smallest id that can be reached through links.
@@ -204,9 +204,10 @@ def _compare_tiles(tiles: pa.RecordBatch, threshold: Fraction, allowance: int) -
     near = np.maximum(distance, abs(size[left] - size[right])) <= max_difference(size[left], size[right], threshold)
     left, right, distance = left[near], right[near], distance[near]
 
-    chosen = np.zeros(len(left), bool)
+    # Ties go by the ids and not by arrival, so that a task which is run again chooses the same pairs.
+    chosen, tie_breaker = np.zeros(len(left), bool), set_id[left] ^ set_id[right]
     for side in left, right:
-        order = np.lexsort((distance, label[side], tile[side]))
+        order = np.lexsort((tie_breaker, distance, label[side], tile[side]))
         places = np.arange(len(order))
         firsts = np.maximum.accumulate(places * run_heads(tile[side][order], label[side][order]))
         chosen[order[places - firsts < allowance]] = True
