@@ -17,12 +17,15 @@ from pyspark.sql.types import StructType
 from starmart.llm.arrays import offsets_of, pack, span_indices, unpack
 from starmart.llm.bpe import ENCODE_BYTES, ID_TYPE, WordBpe, token_count
 from starmart.llm.columns import stream_slices, text_or_empty, unused_name
+from starmart.session import shuffle_partitions
 from starmart.storage.scratch import checkpoint_and_measure
 
-# One task packs about this many pieces, and leaves about one sequence unfilled for want of the others.
+# A pool holds about this many pieces, and leaves about one sequence unfilled for want of the others.
 POOL_SIZE = 20_000
-# Where pieces carry their ids, one task packs those of no more than about this much text.
+# Where pieces carry their ids, a pool holds those of no more than about this much text.
 POOL_TEXT_BYTES = 8 << 20
+# Pools are dealt out in turn to at most this many tasks for each of the session's shuffle partitions.
+POOL_TASKS_PER_PARTITION = 2
 
 
 def pack_documents(
@@ -100,8 +103,9 @@ def _pack_in_pools(pieces: DataFrame, capacity: int, key: Sequence[str], pools:
         return placed.append_column("offset", pa.array(offsets, pa.int64()))
 
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
-    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64(*key, "length"), F.lit(pools)))
-    return pooled.groupBy(pool).applyInArrow(pack_pool, schema)
+    pooled = pieces.withColumn(pool, F.pmod(F.xxhash64(*key, "length"), F.lit(pools)).cast("int"))
+    tasks = min(pools, POOL_TASKS_PER_PARTITION * shuffle_partitions(pieces.sparkSession))
+    return pooled.repartitionById(tasks, pool).groupBy(pool).applyInArrow(pack_pool, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
