@@ -59,9 +59,10 @@ class Recipe:
 
 @dataclass(frozen=True)
 class SubwordClassifier:
-    """A trained model: one embedding per bucket, and one row of `output` and `bias` per class."""
+    """A trained model: `embeddings` for the `buckets` whose vector is not zero, and an output row per class."""
 
     hasher: SubwordHasher
+    buckets: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
@@ -72,7 +73,8 @@ class SubwordClassifier:
         The output layer is linear, so it is applied to the embeddings once. Executors get one number per bucket.
         """
         hasher, bias = self.hasher, float(self.bias[1] - self.bias[0])
-        log_odds = self.embeddings @ (self.output[1] - self.output[0])
+        log_odds = np.zeros(1 << hasher.bucket_bits, np.float32)
+        log_odds[self.buckets] = self.embeddings @ (self.output[1] - self.output[0])
 
         def score(texts: pa.Array) -> pa.Array:
             total, count = np.zeros(len(texts)), PADDING
@@ -84,10 +86,10 @@ class SubwordClassifier:
         return map_slices(score, text_or_empty(text), "double")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model as Parquet in a new folder; only the buckets that have learnt something take room."""
-        buckets, dimensions = np.flatnonzero(self.embeddings.any(axis=1)), self.embeddings.shape[1]
-        vectors = pa.ListArray.from_arrays(np.arange(len(buckets) + 1) * dimensions, self.embeddings[buckets].ravel())
-        spark.createDataFrame(pa.table({"bucket": buckets, "vector": vectors})).write.parquet(path)
+        """Store the model as Parquet in a new folder."""
+        offsets = np.arange(len(self.buckets) + 1) * self.output.shape[1]
+        vectors = pa.ListArray.from_arrays(offsets, self.embeddings.ravel())
+        spark.createDataFrame(pa.table({"bucket": self.buckets, "vector": vectors})).write.parquet(path)
         head = {"hasher": asdict(self.hasher), "output": self.output.tolist(), "bias": self.bias.tolist()}
         FileSystem(spark, path).create_text(f"{path}/{_HEAD_FILE}", json.dumps(head))
 
@@ -98,9 +100,7 @@ class SubwordClassifier:
         hasher, output, bias = SubwordHasher(**head["hasher"]), np.float32(head["output"]), np.float32(head["bias"])
         stored = spark.read.parquet(literal_path(path)).toArrow()
         vectors = stored["vector"].combine_chunks().flatten().to_numpy().reshape(-1, output.shape[1])
-        embeddings = np.zeros((1 << hasher.bucket_bits, output.shape[1]), np.float32)
-        embeddings[stored["bucket"].to_numpy()] = vectors
-        return cls(hasher, embeddings, output, bias)
+        return cls(hasher, stored["bucket"].to_numpy(), vectors, output, bias)
 
 
 def train(
@@ -146,8 +146,10 @@ def fit(texts: pa.Array, labels: np.ndarray, recipe: Recipe) -> SubwordClassifie
     # A bucket too slow to learn anything keeps its zero vector, so leaving it out of the bags changes no mean.
     learns = pace >= _LEAST_PACE
     bags = [(rows[learns[rows]], shares[learns[rows]]) for rows, shares in recipe.hasher.bags(texts)]
+    used = _renumber(bags, buckets)
+    pace = pace[used]
 
-    embeddings, bias = np.zeros((buckets, recipe.dimensions), np.float32), np.log(prior, dtype=np.float32)
+    embeddings, bias = np.zeros((len(used), recipe.dimensions), np.float32), np.log(prior, dtype=np.float32)
     output = random.standard_normal((2, recipe.dimensions), np.float32)
     output /= np.linalg.norm(output[1] - output[0])
 
@@ -170,7 +172,18 @@ def fit(texts: pa.Array, labels: np.ndarray, recipe: Recipe) -> SubwordClassifie
         embeddings[rows] = vectors - np.outer(paced, error @ output)
         output -= _OUTPUT_RATE / (1 + hidden @ hidden) * np.outer(error, hidden)
         bias -= _BIAS_RATE * error
-    return SubwordClassifier(recipe.hasher, embeddings, output, bias)
+    return SubwordClassifier(recipe.hasher, used, embeddings, output, bias)
+
+
+def _renumber(bags: list[Bag], buckets: int) -> np.ndarray:
+    """The buckets that occur. In the bags, each is replaced by its place among those."""
+    occurs = np.zeros(buckets, bool)
+    for rows, _ in bags:
+        occurs[rows] = True
+    places = occurs.cumsum(dtype=np.int32) - 1
+    for rows, _ in bags:
+        rows[:] = places[rows]
+    return np.flatnonzero(occurs)
 
 
 def _selectivity(bags: Iterable[Bag], labels: np.ndarray, prior: np.ndarray, buckets: int) -> np.ndarray:

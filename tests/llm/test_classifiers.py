@@ -42,8 +42,9 @@ def test_unseen_misspellings_are_caught_and_clean_texts_stay(spark, rng, toxicit
 
 def test_a_score_is_the_softmax_of_the_mean_embedding(spark, rng, toxicity_model):
     model, texts = toxicity_model, [prose(rng, 9), with_word(rng, "snorkw"), "", "ünï cödé 中文"]
-    bags = model.hasher.bags(pa.array(texts))
-    logits = [model.output @ (shares @ model.embeddings[rows]) + model.bias for rows, shares in bags]
+    bags, embeddings = model.hasher.bags(pa.array(texts)), np.zeros((2**16, model.output.shape[1]))
+    embeddings[model.buckets] = model.embeddings
+    logits = [model.output @ (shares @ embeddings[rows]) + model.bias for rows, shares in bags]
     scores = [score for _, _, score in rows_of(toxicity.score_toxicity(documents(spark, texts), model))]
     assert scores == pytest.approx([np.exp(pair[1]) / np.exp(pair).sum() for pair in logits], rel=1e-3)
 
