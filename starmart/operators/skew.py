@@ -55,8 +55,8 @@ def split_mode(spark: SparkSession) -> str:
     return mode
 
 
-def reads_little(rows: DataFrame) -> bool:
-    """Whether the sources of `rows`, by the sizes that Spark has listed already, are too small to matter."""
+def reads_little(rows: DataFrame, limit: int = MIN_INPUT_BYTES) -> bool:
+    """Whether the sources of `rows`, by the sizes that Spark has listed already, are under `limit` bytes."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
     sizes = (sources.apply(number).computeStats().sizeInBytes() for number in range(sources.size()))
-    return sum(sizes) < MIN_INPUT_BYTES
+    return sum(sizes) < limit

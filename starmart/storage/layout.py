@@ -13,8 +13,9 @@ from starmart.operators.skew import MIN_HEAVY_ROWS, reads_little
 from starmart.session import shuffle_partitions
 
 SAMPLES_PER_RANGE = 100
-# Where the session lets Spark merge small shuffle partitions, no range is made for fewer rows than this.
-MIN_RANGE_ROWS = 30_000
+# Where the session lets Spark merge small shuffle partitions, no range is made for less than this.
+MIN_RANGE_ROWS = 20_000
+MIN_RANGE_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class KeyRanges:
         """Estimate both from one column. `repartitionByRange` would compute whole rows for its sample."""
         spark = keys.sparkSession
         merges_small = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled") == "true"
-        if merges_small and reads_little(keys):
+        if merges_small and reads_little(keys, MIN_RANGE_BYTES):
             return cls()
         rows, ranges = keys.count(), shuffle_partitions(spark)
         if merges_small:

@@ -201,11 +201,11 @@ class StoredTable:
         if not unwanted or not batch.files:
             return batch
         rows = self.scan(batch.files)
+        # A scan may put files together by size, which would mix distant ranges.
+        is_file_by_file = rows.rdd.getNumPartitions() == len(batch.files)
         for keys in unwanted:
             rows = keys.remove_from(rows)
-        # A scan puts files together by size, which would mix distant ranges.
-        keeps_layout = len(batch.files) == 1 and all(keys.is_broadcast for keys in unwanted)
-        return self.write(rows, arrange=not keeps_layout)
+        return self.write(rows, arrange=not (is_file_by_file and all(keys.is_broadcast for keys in unwanted)))
 
     def plan_append(self, batch: Batch) -> Change:
         """The change that adds `batch` to the stored rows."""
