@@ -6,7 +6,6 @@ that is incompatible with the token before, and steps back if none is left. A pl
 from is never entered again, which makes the time linear. All words of a batch take each step together.
 """
 
-from collections import deque
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,40 +20,38 @@ STRETCH = 256
 _SLOT_BITS = 20
 
 
+def _pair(left: int, right: int) -> int:
+    return left << 31 | right
+
+
 def _pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.astype(np.int64) << 31 | right
+    return _pair(left.astype(np.int64), right)
 
 
 class Automaton:
     """An Aho-Corasick automaton of reversed tokens: read backwards, a word shows the longest token at each place."""
 
     def __init__(self, spellings: dict[int, tuple[int, ...]]):
-        children: list[dict[int, int]] = [{}]
-        edges, longest = [], [NONE]
-        for token, spelling in spellings.items():
-            state = 0
-            for symbol in reversed(spelling):
-                if symbol not in children[state]:
-                    children[state][symbol] = len(children)
-                    children.append({})
-                    edges.append((state, symbol))
-                    longest.append(NONE)
-                state = children[state][symbol]
-            longest[state] = token
-
-        # Every symbol is a token, so a chain of failure links always ends at a state that can go on.
-        failure, waiting = [0] * len(children), deque(children[0].values())
-        while waiting:
-            state = waiting.popleft()
-            for symbol, child in children[state].items():
-                fallback = failure[state]
-                while symbol not in children[fallback]:
-                    fallback = failure[fallback]
-                failure[child] = children[fallback][symbol]
-                if longest[child] == NONE:
-                    longest[child] = longest[failure[child]]
-                waiting.append(child)
-        self._edges = pd.Index(_pairs(*np.array(edges).T))
+        # The trie grows level by level, so the states that a new one can fall back to are complete.
+        children: dict[int, int] = {}
+        failure, longest = [0], [NONE]
+        reached = dict.fromkeys(spellings, 0)
+        for depth in range(1, max(map(len, spellings.values())) + 1):
+            reached = {token: state for token, state in reached.items() if len(spellings[token]) >= depth}
+            for token, state in reached.items():
+                symbol = spellings[token][-depth]
+                if _pair(state, symbol) not in children:
+                    # Every symbol is a token, so below the first level the failure links end at a state that goes on.
+                    fallback = failure[state]
+                    while fallback and _pair(fallback, symbol) not in children:
+                        fallback = failure[fallback]
+                    failure.append(children.get(_pair(fallback, symbol), 0))
+                    longest.append(longest[failure[-1]])
+                    children[_pair(state, symbol)] = len(children) + 1
+                reached[token] = children[_pair(state, symbol)]
+                if len(spellings[token]) == depth:
+                    longest[reached[token]] = token
+        self._edges = pd.Index(np.fromiter(children, np.int64))
         self._failure, self._longest = np.array(failure, np.int32), np.array(longest, np.int32)
 
     def longest_tokens(self, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

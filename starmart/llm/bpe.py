@@ -55,8 +55,12 @@ class WordBpe:
     """
 
     def __init__(self, path: str | Path | None = None):
-        source = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
-        library = Tokenizer.from_str(source)
+        merges = self._read(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+        self._encoder = BacktrackingEncoder([*self._inner_symbol.tolist(), *self._last_symbol.tolist()], merges)
+
+    def _read(self, path: str | Path) -> list[tuple[int, int, int]]:
+        """Keep the text rules, symbols and spellings of a vocabulary file, and return its merges."""
+        library = Tokenizer.from_file(str(path))
         settings = json.loads(library.to_str())
         _check_supported(settings)
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
@@ -65,13 +69,12 @@ class WordBpe:
         letters = [chr(letter) for letter in sorted(_BYTE_OF, key=_BYTE_OF.get)]
         self._inner_symbol = np.array([ids[letter] for letter in letters], np.int32)
         self._last_symbol = np.array([ids[letter + suffix] for letter in letters], np.int32)
-        merges = [(ids[left], ids[right], ids[left + right]) for left, right in settings["model"]["merges"]]
-        self._encoder = BacktrackingEncoder([*self._inner_symbol.tolist(), *self._last_symbol.tolist()], merges)
 
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._special_pattern = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or r"\b\B"
         spellings = (library.id_to_token(number) for number in range(max((ids | self._special).values()) + 1))
         self._spellings = pa.array([f"{text} " if text else "" for text in [*spellings, None]], pa.large_binary())
+        return [(ids[left], ids[right], ids[left + right]) for left, right in settings["model"]["merges"]]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. No word spans white space, so each distinct chunk between it is encoded once."""

@@ -5,7 +5,7 @@ of labelled documents. Scoring reads every whole text and needs no shuffle.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import accumulate
 
@@ -22,6 +22,7 @@ from starmart.storage.scratch import checkpoint
 
 Bag = tuple[np.ndarray, np.ndarray]
 
+_MODEL_ARRAYS = {"buckets": "long", "embeddings": "float", "output": "float", "bias": "float"}
 _HEAD_FILE = "_head.json"
 _OUTPUT_RATE = 0.02
 _BIAS_RATE = 0.1
@@ -106,11 +107,35 @@ class SubwordClassifier:
 def train(
     documents: DataFrame, labels: DataFrame, label: str, recipe: Recipe, id_column: str = "doc_id", text: str = "text"
 ) -> SubwordClassifier:
-    """Fit a classifier to the documents whose id has a 0 or 1 in column `label` of `labels`.
+    """Fit a classifier to the `training_sample`, in one task; only the model comes back.
 
-    The sample takes each class's ids in the order of their hashes, up to the recipe's bounds, so it does not
+    With one class in the sample every text leans to it; with none every chance is 0.5.
+    """
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sorted(row for batch in batches for row in zip(*batch.to_pydict().values()))
+        texts, classes = pa.array([row[2] for row in rows], pa.string()), np.array([row[0] for row in rows], int)
+        model = fit(texts, classes, recipe)
+        yield pa.record_batch({name: [getattr(model, name).ravel()] for name in _MODEL_ARRAYS})
+
+    sample = training_sample(documents, labels, label, recipe, id_column, text)
+    schema = ", ".join(f"{name} array<{kind}>" for name, kind in _MODEL_ARRAYS.items())
+    fitted = sample.coalesce(1).mapInArrow(fit_sample, schema).toArrow()
+    if not len(fitted):
+        return fit(pa.array([], pa.string()), np.array([], int), recipe)
+    buckets, embeddings, output, bias = (column[0].values.to_numpy() for column in fitted.columns)
+    shape = (-1, recipe.dimensions)
+    return SubwordClassifier(recipe.hasher, buckets, embeddings.reshape(shape), output.reshape(shape), bias)
+
+
+def training_sample(
+    documents: DataFrame, labels: DataFrame, label: str, recipe: Recipe, id_column: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The `label`, a random `rank` and the `text` of some documents whose id has a 0 or 1 in `labels`.
+
+    Each class's ids are taken in the order of their hashes, up to the recipe's bounds, so the sample does not
     depend on the layout of the tables. Rows with a null id or another label are ignored, repeated rows count
-    once, and a null text is empty. With one class every text leans to it; with none every chance is 0.5.
+    once, and a null text is empty.
     """
     rank = F.xxhash64("id", F.lit(recipe.seed))
     known = labels.select(F.col(id_column).alias("id"), F.col(label).try_cast("int").alias("label")).dropna()
@@ -128,8 +153,7 @@ def train(
         own = [(rank, size) for label, rank, size in sizes if label == value]
         if count := sum(total <= recipe.sample_bytes for total in accumulate(size for _, size in own)):
             fits |= (F.col("label") == value) & (F.col("rank") <= own[count - 1][0])
-    sample = candidates.where(fits).toArrow().sort_by([("label", "ascending"), ("rank", "ascending")])
-    return fit(sample["text"].combine_chunks(), sample["label"].to_numpy(), recipe)
+    return candidates.where(fits)
 
 
 def fit(texts: pa.Array, labels: np.ndarray, recipe: Recipe) -> SubwordClassifier:
@@ -172,7 +196,8 @@ def fit(texts: pa.Array, labels: np.ndarray, recipe: Recipe) -> SubwordClassifie
         embeddings[rows] = vectors - np.outer(paced, error @ output)
         output -= _OUTPUT_RATE / (1 + hidden @ hidden) * np.outer(error, hidden)
         bias -= _BIAS_RATE * error
-    return SubwordClassifier(recipe.hasher, used, embeddings, output, bias)
+    moved = embeddings.any(axis=1)
+    return SubwordClassifier(recipe.hasher, used[moved], embeddings[moved], output, bias)
 
 
 def _renumber(bags: list[Bag], buckets: int) -> np.ndarray:

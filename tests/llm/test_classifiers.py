@@ -78,15 +78,15 @@ def test_odd_rows_and_clashing_columns(spark, rng, toxicity_model, score):
     assert score(rows.limit(0), toxicity_model).collect() == []
 
 
-def test_the_sample_is_bounded_and_ignores_layout_and_unusable_labels(spark, monkeypatch):
-    samples = []
-    monkeypatch.setattr(classifier, "fit", lambda texts, labels, _: samples.append((texts.to_pylist(), list(labels))))
+def test_the_sample_is_bounded_and_ignores_layout_and_unusable_labels(spark):
     rows = table(spark, DOCUMENT, [(None, "nameless"), *((n, f"{n:03}" * (1 + 4 * (n % 2))) for n in range(100))] * 2)
     labels = table(spark, LABELS, [(None, 1, 1), (0, None, 1), (1, 7, 1), *((n, n % 2, 1) for n in range(2, 100))] * 2)
-    for partitions in 1, 5:
-        recipe = replace(toxicity.RECIPE, sample_documents=10, sample_bytes=60)
-        toxicity.train_toxicity_model(rows.repartition(partitions), labels.repartition(partitions), recipe)
-    assert samples[0] == samples[1] and samples[0][1] == [0] * 10 + [1] * 4
+    recipe = replace(toxicity.RECIPE, sample_documents=10, sample_bytes=60)
+    first, second = (
+        rows_of(classifier.training_sample(rows.repartition(parts), labels.repartition(parts), "toxic", recipe))
+        for parts in (1, 5)
+    )
+    assert first == second and [label for label, _, _ in first] == [0] * 10 + [1] * 4
 
 
 @pytest.mark.parametrize(
