@@ -7,19 +7,23 @@ so neither side has to fit into memory or to be broadcast.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.keys import keep_first
 from starmart.session import shuffle_partitions
+from starmart.storage.files import literal_path
 
 CELLS = 16
 INDEX_BLOCK = 16_384
-QUERY_BLOCK = 1_024
+# Each block of queries gets its own copy of the index, so blocks are smaller only where tasks would stand idle.
+QUERY_BLOCK = 16_384
+LEAST_QUERY_BLOCK = 1_024
 QUERIES_PER_SCAN = 64
 
 _DENSITY_BINS = 256
@@ -34,6 +38,61 @@ def to_integers(vector: str | Column, scale: float) -> Column:
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """The approximation file of some vectors: one row for each of `block_count` blocks that is not empty."""
+
+    blocks: DataFrame
+    block_count: int
+
+    @classmethod
+    def build(
+        cls, rows: DataFrame, *, id_column: str = "vec_id", vector: str = "vector", block: int = INDEX_BLOCK
+    ) -> "VectorIndex":
+        """Index all integer vectors that can take part in `top_inner_products`, about `block` to a block."""
+        count = max(1, -(-rows.count() // block))
+        grouped = _in_blocks(rows, id_column, vector, count)
+        return cls(grouped.applyInArrow(_index_block, f"{_BLOCK}, {_APPROXIMATION}"), count)
+
+    def save(self, path: str) -> None:
+        """Store the index as Parquet in a new folder, to be searched any number of times."""
+        self.blocks.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """An index that `save` has stored."""
+        blocks = spark.read.parquet(literal_path(path))
+        return cls(blocks, blocks.selectExpr("nvl(max(block), 0) + 1").first()[0])
+
+    def search(
+        self, queries: DataFrame, k: int, *, id_column: str = "vec_id", vector: str = "vector", block: int = QUERY_BLOCK
+    ) -> DataFrame:
+        """The `top_inner_products` of the queries with the indexed vectors, at most about `block` queries at a time."""
+        if k < 1:
+            raise ValueError("k must be at least 1")
+        size, slots = queries.count(), shuffle_partitions(queries.sparkSession)
+        query_blocks = max(1, -(-size // block), min(-(-slots // self.block_count), -(-size // LEAST_QUERY_BLOCK)))
+        tile_count = self.block_count * query_blocks
+        tasks = min(tile_count, slots)
+
+        def in_tiles(blocks: DataFrame, side: str, tiles: str) -> DataFrame:
+            copies = blocks.selectExpr(f"explode({tiles}) AS tile", f"struct(*) AS {side}")
+            return copies.withColumn("task", F.expr(f"int(tile % {tasks})")).repartitionById(tasks, "task")
+
+        def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for indexed, asked in zip(batch["indexed"], batch["asked"]):
+                    yield _search_block(indexed, asked, k)
+
+        asked = _in_blocks(queries, id_column, vector, query_blocks).applyInArrow(_pack_block, _BLOCK)
+        row = f"sequence(block * {query_blocks}L, (block + 1) * {query_blocks}L - 1)"
+        column = f"sequence(bigint(block), {tile_count - 1}L, {query_blocks}L)"
+        tiles = in_tiles(self.blocks, "indexed", row).join(in_tiles(asked, "asked", column), ["task", "tile"])
+        found = tiles.mapInArrow(search_tiles, "query_id long, vec_id long, score long")
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 def top_inner_products(
     candidates: DataFrame,
     queries: DataFrame,
@@ -54,34 +113,14 @@ def top_inner_products(
     Returns:
         `query_id`, `rank` from 1, the candidate's `vec_id` and the `score`.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    index_blocks = max(1, -(-candidates.count() // index_block))
-    query_blocks = max(1, -(-queries.count() // query_block))
-    tasks = min(index_blocks * query_blocks, shuffle_partitions(candidates.sparkSession))
-
-    def blocks_of(rows: DataFrame, count: int):
-        named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"))
-        usable = keep_first(named.where(F.forall("vector", F.isnotnull)), ["id"], ["vector"])
-        return usable.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {count}))")).groupBy("block")
-
-    def in_tiles(blocks: DataFrame, side: str, tiles: str) -> DataFrame:
-        copies = blocks.selectExpr(f"explode({tiles}) AS tile", f"struct(*) AS {side}")
-        return copies.withColumn("task", F.expr(f"int(tile % {tasks})")).repartitionById(tasks, "task")
-
-    def search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for indexed, asked in zip(batch["indexed"], batch["asked"]):
-                yield _search_block(indexed, asked, k)
-
-    index = blocks_of(candidates, index_blocks).applyInArrow(_index_block, f"{_BLOCK}, {_APPROXIMATION}")
-    asked = blocks_of(queries, query_blocks).applyInArrow(_pack_block, _BLOCK)
-    row = f"sequence(block * {query_blocks}L, (block + 1) * {query_blocks}L - 1)"
-    column = f"sequence(bigint(block), {index_blocks * query_blocks - 1}L, {query_blocks}L)"
-    tiles = in_tiles(index, "indexed", row).join(in_tiles(asked, "asked", column), ["task", "tile"])
-    found = tiles.mapInArrow(search_tiles, "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    index = VectorIndex.build(candidates, id_column=id_column, vector=vector, block=index_block)
+    return index.search(queries, k, id_column=id_column, vector=vector, block=query_block)
+
+
+def _in_blocks(rows: DataFrame, id_column: str, vector: str, count: int) -> GroupedData:
+    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector).alias("vector"))
+    usable = keep_first(named.where(F.forall("vector", F.isnotnull)), ["id"], ["vector"])
+    return usable.withColumn("block", F.expr(f"int(pmod(xxhash64(id), {count}))")).groupBy("block")
 
 
 def _pack_block(rows: pa.Table) -> pa.Table:

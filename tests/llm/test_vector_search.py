@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from starmart.llm import vector_search
-from starmart.llm.vector_search import to_integers, top_inner_products
+from starmart.llm.vector_search import VectorIndex, to_integers, top_inner_products
 from tests.llm.corpus import table
 from tests.support import rows_of
 
@@ -27,6 +27,16 @@ def test_results_equal_brute_force_with_many_ties(spark, rng, spread, blocks):
     assert rows_of(found) == list(brute_force(rows, rows[::10], 5))
 
 
+@pytest.mark.parametrize("size", [0, 200])
+def test_a_stored_index_answers_later_queries(spark, rng, tmp_path, monkeypatch, size):
+    monkeypatch.setattr(vector_search, "LEAST_QUERY_BLOCK", 10)
+    rows = [(number, [rng.randint(-9, 9) for _ in range(6)]) for number in range(size + 30)]
+    indexed, asked = rows[:size], rows[size:]
+    VectorIndex.build(table(spark, VECTORS, indexed), block=70).save(str(tmp_path / "index"))
+    found = VectorIndex.load(spark, str(tmp_path / "index")).search(table(spark, VECTORS, asked), 3)
+    assert rows_of(found) == list(brute_force(indexed, asked, 3))
+
+
 def test_few_exact_vectors_are_read(monkeypatch):
     vectors = np.floor(np.random.default_rng(0).normal(0, 8, (5000, 64))).astype(np.int64)
     rows = pa.table({"id": np.arange(5000), "vector": list(vectors), "block": np.zeros(5000, np.int32)})
