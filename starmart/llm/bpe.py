@@ -6,8 +6,9 @@ Ids are held as binary values of little-endian unsigned 32-bit integers, the for
 import json
 import os
 import re
+from abc import ABC, abstractmethod
 from pathlib import Path
-from string import ascii_letters, digits
+from string import ascii_letters, digits, whitespace
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,11 @@ NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+BYTE_SPLITTER = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    BYTE_SPLITTER | {"use_regex": False},
+]
 
 # Byte-level vocabularies write printable bytes as themselves and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -44,55 +50,112 @@ _LETTER, _DIGIT, _OTHER = range(3)
 _KIND_OF_BYTE = np.full(0x100, _OTHER, np.uint8)
 _KIND_OF_BYTE[[*ascii_letters.encode(), *range(0x80, 0x100)]] = _LETTER
 _KIND_OF_BYTE[[*digits.encode()]] = _DIGIT
+_IS_VISIBLE = np.array([0x20 < byte < 0x7F for byte in range(0x100)])
+_IS_SPACE = np.array([chr(byte) in whitespace for byte in range(0x100)])
 
 
-class WordBpe:
-    """A byte-level BPE vocabulary with word ends, which lower-cases texts and drops their white space.
+class Bpe(ABC):
+    """The tables of a byte-level BPE vocabulary. Subclasses know how it cuts texts into words and joins tokens.
 
     Args:
-        path: A `tokenizers` JSON file, by default `DEFAULT_VOCABULARY` in the folder `$TOKENIZER_DIR`. It is
-            read here, once; executors get the tables made from it.
+        path: A `tokenizers` JSON file. It is read here, once; executors get the tables made from it.
     """
 
-    def __init__(self, path: str | Path | None = None):
-        merges = self._read(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+    def __init__(self, path: str | Path):
+        merges = self._read(path)
         self._encoder = BacktrackingEncoder([*self._inner_symbol.tolist(), *self._last_symbol.tolist()], merges)
 
+    @abstractmethod
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text."""
+
+    @abstractmethod
+    def decode(self, encoded: pa.Array) -> pa.Array:
+        """The text of each id sequence."""
+
+    @abstractmethod
+    def _check_rules(self, settings: dict) -> None:
+        """Raise `ValueError` unless the file states the text rules that the class follows."""
+
+    @abstractmethod
+    def _spell(self, token: str) -> bytes:
+        """What a token adds to a decoded text."""
+
     def _read(self, path: str | Path) -> list[tuple[int, int, int]]:
         """Keep the text rules, symbols and spellings of a vocabulary file, and return its merges."""
         library = Tokenizer.from_file(str(path))
         settings = json.loads(library.to_str())
-        _check_supported(settings)
+        self._check_rules(settings)
+        _check_options(settings)
         self._normalizer, self._pre_tokenizer = library.normalizer, library.pre_tokenizer
 
-        ids, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"]
+        ids, suffix = settings["model"]["vocab"], settings["model"]["end_of_word_suffix"] or ""
         letters = [chr(letter) for letter in sorted(_BYTE_OF, key=_BYTE_OF.get)]
         self._inner_symbol = np.array([ids[letter] for letter in letters], np.int32)
         self._last_symbol = np.array([ids[letter + suffix] for letter in letters], np.int32)
 
         self._special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         self._special_pattern = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) or r"\b\B"
-        spellings = (library.id_to_token(number) for number in range(max((ids | self._special).values()) + 1))
-        self._spellings = pa.array([f"{text} " if text else "" for text in [*spellings, None]], pa.large_binary())
+        tokens = (library.id_to_token(number) for number in range(max((ids | self._special).values()) + 1))
+        self._spellings = pa.array([self._spell(text) if text else b"" for text in [*tokens, None]], pa.large_binary())
         return [(ids[left], ids[right], ids[left + right]) for left, right in settings["model"]["merges"]]
 
+    def _spelled_out(self, encoded: pa.Array) -> pa.Array:
+        """The spellings of each id sequence, copied from one table of bytes and offsets."""
+        ids, offsets = unpack(encoded, ID_TYPE)
+        return _joined(self._spellings.take(np.minimum(ids, len(self._spellings) - 1)), offsets)
+
+    def _encode_any(self, chunks: pa.Array) -> pa.Array:
+        """Leave normalising and splitting to the library, whose Unicode tables decide what a letter is."""
+        words, special_ids, offsets = [], [], [0]
+        for chunk in chunks.to_pylist():
+            for part in re.split(f"({self._special_pattern})", chunk):
+                if part in self._special:
+                    words.append(b"")
+                    special_ids.append(np.array(self._special[part], ID_TYPE).tobytes())
+                    continue
+                normal = part if self._normalizer is None else self._normalizer.normalize_str(part)
+                for word, _ in self._pre_tokenizer.pre_tokenize_str(normal):
+                    words.append(word.translate(_BYTE_OF).encode("latin-1"))
+                    special_ids.append(None)
+            offsets.append(len(words))
+        word_ids = self._encode_words(pa.array(words, pa.large_binary()))
+        return _joined(pc.coalesce(pa.array(special_ids, pa.large_binary()), word_ids), np.array(offsets))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        data, offsets = unpack(coded.dictionary)
+        symbols, lasts = self._inner_symbol[data], offsets[offsets > 0] - 1
+        symbols[lasts] = self._last_symbol[data[lasts]]
+        tokens, offsets = self._encoder.encode(symbols, offsets)
+        return pack(tokens.astype(ID_TYPE), offsets).take(coded.indices)
+
+
+class WordBpe(Bpe):
+    """A vocabulary with word ends, which lower-cases texts and drops their white space.
+
+    Args:
+        path: By default `DEFAULT_VOCABULARY` in the folder `$TOKENIZER_DIR`.
+    """
+
+    def __init__(self, path: str | Path | None = None):
+        super().__init__(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. No word spans white space, so each distinct chunk between it is encoded once."""
         chunks = pc.ascii_split_whitespace(texts)
         coded = chunks.flatten().dictionary_encode()
         unusual = pc.match_substring_regex(coded.dictionary, f"{_NOT_PLAIN}|{self._special_pattern}")
         plain_ids = self._encode_plain(coded.dictionary.filter(pc.invert(unusual)))
-        unusual_ids = self._encode_unusual(coded.dictionary.filter(unusual))
+        unusual_ids = self._encode_any(coded.dictionary.filter(unusual))
         unusual = unusual.to_numpy(zero_copy_only=False)
         places = np.where(unusual, len(plain_ids) + unusual.cumsum(), (~unusual).cumsum()) - 1
         chunk_ids = pa.concat_arrays([plain_ids, unusual_ids]).take(places)
         return _joined(chunk_ids.take(coded.indices), chunks.offsets.to_numpy())
 
     def decode(self, encoded: pa.Array) -> pa.Array:
-        """The tokens of each id sequence between single spaces, copied from one table of bytes and offsets."""
-        ids, offsets = unpack(encoded, ID_TYPE)
-        spaced = _joined(self._spellings.take(np.minimum(ids, len(self._spellings) - 1)), offsets)
-        data, offsets = unpack(spaced)
+        """The tokens of each id sequence between single spaces."""
+        data, offsets = unpack(self._spelled_out(encoded))
         filled = np.diff(offsets) > 0
         return pack(np.delete(data, offsets[1:][filled] - 1), offsets - offsets_of(filled), pa.large_string())
 
@@ -105,32 +168,44 @@ class WordBpe:
         bounds = np.flatnonzero(is_bound)
         return _joined(self._encode_words(pack(data, bounds)), np.searchsorted(bounds, offsets))
 
-    def _encode_unusual(self, chunks: pa.Array) -> pa.Array:
-        """Leave normalising and splitting to the library, whose Unicode tables decide what a letter is."""
-        words, special_ids, offsets = [], [], [0]
-        for chunk in chunks.to_pylist():
-            for part in re.split(f"({self._special_pattern})", chunk):
-                if part in self._special:
-                    words.append(b"")
-                    special_ids.append(np.array(self._special[part], ID_TYPE).tobytes())
-                    continue
-                for word, _ in self._pre_tokenizer.pre_tokenize_str(self._normalizer.normalize_str(part)):
-                    words.append(word.translate(_BYTE_OF).encode("latin-1"))
-                    special_ids.append(None)
-            offsets.append(len(words))
-        word_ids = self._encode_words(pa.array(words, pa.large_binary()))
-        return _joined(pc.coalesce(pa.array(special_ids, pa.large_binary()), word_ids), np.array(offsets))
+    def _check_rules(self, settings: dict) -> None:
+        steps = (settings["pre_tokenizer"] or {}).get("pretokenizers")
+        has_rules = (settings["normalizer"] or {}).get("normalizers") == NORMALIZERS and steps == WORD_SPLITTERS
+        if not has_rules or settings["decoder"] or not settings["model"].get("end_of_word_suffix"):
+            raise ValueError("Expected a lower-casing byte-level BPE vocabulary with word ends")
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        coded = words.dictionary_encode()
-        data, offsets = unpack(coded.dictionary)
-        symbols, lasts = self._inner_symbol[data], offsets[offsets > 0] - 1
-        symbols[lasts] = self._last_symbol[data[lasts]]
-        tokens, offsets = self._encoder.encode(symbols, offsets)
-        return pack(tokens.astype(ID_TYPE), offsets).take(coded.indices)
+    def _spell(self, token: str) -> bytes:
+        return f"{token} ".encode()
+
+
+class ByteBpe(Bpe):
+    """A vocabulary that keeps case and white space, so that decoding gives every text back exactly."""
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. White space can only start a word, so each distinct chunk up to it is encoded once."""
+        data, offsets = unpack(texts)
+        is_bound = np.zeros(len(data) + 1, bool)
+        is_bound[1:-1] = _IS_VISIBLE[data[:-1]] & _IS_SPACE[data[1:]]
+        is_bound[offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        coded = pack(data, bounds, pa.large_string()).dictionary_encode()
+        return _joined(self._encode_any(coded.dictionary).take(coded.indices), np.searchsorted(bounds, offsets))
+
+    def decode(self, encoded: pa.Array) -> pa.Array:
+        """The text of each id sequence. A character that it holds only in part becomes U+FFFD."""
+        texts = [data.decode(errors="replace") for data in self._spelled_out(encoded).to_pylist()]
+        return pa.array(texts, pa.large_string())
+
+    def _check_rules(self, settings: dict) -> None:
+        rules = settings["normalizer"], settings["pre_tokenizer"], (settings["decoder"] or {}).get("type")
+        if rules != (None, BYTE_SPLITTER, "ByteLevel") or settings["model"].get("end_of_word_suffix"):
+            raise ValueError("Expected a byte-level BPE vocabulary that leaves texts as they are")
+
+    def _spell(self, token: str) -> bytes:
+        return token.encode() if token in self._special else token.translate(_BYTE_OF).encode("latin-1")
 
 
-def encode(rows: DataFrame, vocabulary: WordBpe, text: str = "text", name: str = "ids") -> DataFrame:
+def encode(rows: DataFrame, vocabulary: Bpe, text: str = "text", name: str = "ids") -> DataFrame:
     """Add the ids of each whole text as binary column `name`, without a shuffle.
 
     No special token is added, but one that is written out in a text becomes its id. A null, empty or blank
@@ -139,7 +214,7 @@ def encode(rows: DataFrame, vocabulary: WordBpe, text: str = "text", name: str =
     return rows.withColumn(name, stream_slices(vocabulary.encode, text_or_empty(text), "binary", ENCODE_BYTES))
 
 
-def decode(rows: DataFrame, vocabulary: WordBpe, ids: str = "ids", name: str = "decoded") -> DataFrame:
+def decode(rows: DataFrame, vocabulary: Bpe, ids: str = "ids", name: str = "decoded") -> DataFrame:
     """Add the tokens of each id sequence as text column `name`, special ones included.
 
     Null or no ids give the empty text, and unknown ids are skipped. All rows and columns are kept, but for a
@@ -148,7 +223,7 @@ def decode(rows: DataFrame, vocabulary: WordBpe, ids: str = "ids", name: str = "
     return rows.withColumn(name, stream_slices(vocabulary.decode, F.coalesce(ids, F.lit(b"")), "string"))
 
 
-def encode_and_decode(rows: DataFrame, vocabulary: WordBpe, text: str = "text", name: str = "tokens") -> DataFrame:
+def encode_and_decode(rows: DataFrame, vocabulary: Bpe, text: str = "text", name: str = "tokens") -> DataFrame:
     """`encode` and `decode` in one worker, which halves the memory; adds a struct of `ids` and `decoded`."""
 
     def both(texts: pa.Array) -> pa.Array:
@@ -171,16 +246,10 @@ def _joined(parts: pa.Array, offsets: np.ndarray) -> pa.Array:
     return pack(data, part_offsets[offsets])
 
 
-def _check_supported(settings: dict) -> None:
-    model = settings["model"]
-    steps = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
-    split = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    to_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
-    options = [settings["decoder"], model.get("dropout"), model.get("continuing_subword_prefix")]
-    options += [model.get("ignore_merges")]
+def _check_options(settings: dict) -> None:
+    options = [settings["model"].get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
     for token in settings["added_tokens"]:
-        options += [token["single_word"], token["lstrip"], token["rstrip"], token["normalized"]]
-        options += [re.search(r"\s", token["content"])]
-    has_rules = (settings["normalizer"] or {}).get("normalizers") == NORMALIZERS and steps == [split, to_bytes]
-    if not has_rules or not model.get("end_of_word_suffix") or any(options):
-        raise ValueError("Only lower-casing byte-level BPE vocabularies with word ends are supported")
+        options += [token["single_word"], token["lstrip"], token["rstrip"], re.search(r"\s", token["content"])]
+        options += [token["normalized"] and settings["normalizer"]]
+    if any(options):
+        raise ValueError("Dropout, subword prefixes, skipped merges and context-bound special tokens are not supported")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.llm.arrays import offsets_of, pack, span_indices, unpack
-from starmart.llm.bpe import ENCODE_BYTES, ID_TYPE, WordBpe, token_count
+from starmart.llm.bpe import ENCODE_BYTES, ID_TYPE, Bpe, token_count
 from starmart.llm.columns import stream_slices, text_or_empty, unused_name
 from starmart.session import shuffle_partitions
 from starmart.storage.scratch import checkpoint_and_measure
@@ -30,7 +30,7 @@ POOL_TASKS_PER_PARTITION = 2
 
 def pack_documents(
     documents: DataFrame,
-    vocabulary: WordBpe,
+    vocabulary: Bpe,
     capacity: int,
     end_id: int,
     *,
@@ -46,7 +46,7 @@ def pack_documents(
 
 def cut_into_pieces(
     documents: DataFrame,
-    vocabulary: WordBpe,
+    vocabulary: Bpe,
     capacity: int,
     end_id: int,
     *,

@@ -7,16 +7,23 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from starmart.llm import backtracking
 from starmart.llm.arrays import offsets_of
-from starmart.llm.bpe import WordBpe, decode, encode
+from starmart.llm.bpe import DEFAULT_VOCABULARY, ByteBpe, WordBpe, decode, encode
 from tests.llm.corpus import DOCUMENT, prose, table
 from tests.support import rows_of
 
 SCRAPS = [*"astAZ'  \t\n\x0b\x1c\x00\x8509.!<|>éÉßÞ×İΣǅ́ 中😀٣½", "'ll", "'RE", "</w>", "<|endoftext|>"]
 
 
+@pytest.fixture(scope="module")
+def lossless():
+    path = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return ByteBpe(path), Tokenizer.from_file(str(path))
+
+
 def ids_of(encoded: bytes) -> list[int]:
     return np.frombuffer(encoded, "<u4").tolist()
 
@@ -53,6 +60,23 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(vocabulary, library_t
     assert vocabulary.decode(encoded).to_pylist() == [library_tokenizer.decode(ids, False) for ids in expected]
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.text() | st.lists(st.sampled_from(SCRAPS)).map("".join)), st.lists(st.integers(0, 300)))
+def test_a_lossless_vocabulary_gives_the_ids_of_the_library_and_the_texts_back(lossless, texts, any_ids):
+    vocabulary, library = lossless
+    encoded = vocabulary.encode(pa.array(texts, pa.string()))
+    assert list(map(ids_of, encoded.to_pylist())) == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert vocabulary.decode(encoded).to_pylist() == texts
+    broken = pa.array([np.array(any_ids, "<u4").tobytes()])
+    assert vocabulary.decode(broken).to_pylist() == [library.decode(any_ids, False)]
+
+
+def test_documents_come_back_exactly_through_a_lossless_vocabulary(spark, rng, lossless):
+    texts = [None, "", " \n", "It's  Twin\r\n\té ", prose(rng, 20_000), " " * 5_000]
+    rows = decode(encode(table(spark, DOCUMENT, enumerate(texts), 1), lossless[0]), lossless[0])
+    assert rows_of(rows, "doc_id", "decoded") == [(number, text or "") for number, text in enumerate(texts)]
+
+
 def test_odd_rows_and_clashing_columns(spark, rng, vocabulary, library_tokenizer, tiny_batches):
     texts = [None, "", " \n", "Twin", "Twin", prose(rng, 100_000), "a" * 200_000, prose(rng, 9000).replace(" ", "")]
     rows = table(spark, f"{DOCUMENT}, ids int, decoded int", [(n, text, 1, None) for n, text in enumerate(texts)], 1)
@@ -70,3 +94,5 @@ def test_null_and_unknown_ids_decode_to_nothing(spark, vocabulary):
 def test_a_vocabulary_with_other_rules_is_refused():
     with pytest.raises(ValueError, match="word ends"):
         WordBpe(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with pytest.raises(ValueError, match="as they are"):
+        ByteBpe(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY))
