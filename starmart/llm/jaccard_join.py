@@ -1,19 +1,20 @@
-"""An exact Jaccard self-join on word shingles by parity sketches, which returns groups rather than pairs.
+"""An exact Jaccard self-join on word shingles by parity sketches, which returns groups or the links themselves.
 
 Texts with equal sets count as one. Different sets meet in the buckets of `sketch_buckets`, pairs whose sketches
-are too far apart are ruled out, and the rest are verified on their shingles. A bucket is never expanded into all
-its pairs. It is worked off in passes, each with more probes and a larger allowance of pairs, and two sets that
-are connected already are never compared. So a large group of near copies takes about one pair per member. A
+are too far apart are ruled out, and the rest are verified on their shingles. For groups, a bucket is not
+expanded into its pairs. It is worked off in passes, each with more probes and a larger allowance of pairs, and sets
+that are connected already are never compared. So a large group of near copies takes about one pair per member. A
 bucket is done when it is one group or all its pairs are decided, so no link between groups is lost.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounded_ranges, offsets_of, owners_of, pack, run_heads, span_indices, unpack
@@ -33,6 +34,20 @@ GROWTH = 64
 # One task compares about this many probes with as many members at a time.
 TILE = 512
 
+_UNLIMITED = 1 << 62
+
+
+class SimilarPairs(NamedTuple):
+    """All links of a join, without spelling out those between copies.
+
+    Attributes:
+        members: Each row's `doc_id`, and its `representative`: the smallest id with the same set of shingles.
+        links: Representatives `left_id` and `right_id`, the smaller first, and the `jaccard` of their sets.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
 
 def similarity_groups(
     documents: DataFrame,
@@ -81,10 +96,58 @@ def drop_near_duplicates(
     return kept.drop(key[1]).to(documents.schema)
 
 
+def similar_pairs(
+    documents: DataFrame,
+    width: int = SHINGLE_WORDS,
+    threshold: float = THRESHOLD,
+    *,
+    id_column: str = "doc_id",
+    text: str = "text",
+) -> SimilarPairs:
+    """Every link of the `similarity_groups` between two different sets, once, with its exact similarity.
+
+    A row that links with nothing for want of words or of an id represents itself. An id that stands for several
+    texts has the links of each. Links can number the square of a group's size, so prefer groups where they do.
+    """
+    ratio = _ratio(width, threshold)
+    profiles, members, sets = _candidates(documents, width, ratio, id_column, text)
+    apart = members.withColumn("label", F.col("set_id"))
+    tiles = _tiles(apart, checkpoint(_open_buckets(apart, _UNLIMITED)), sets)
+    links = _verify(checkpoint(_closest_pairs(tiles, ratio, _UNLIMITED).distinct()), sets, width, ratio)
+
+    smallest = checkpoint(profiles.groupBy("set_id").agg(F.min("doc_id").alias("smallest")))
+    for side in "ab":
+        links = look_up(links, smallest.toDF(side, f"id_{side}"), [side])
+    return SimilarPairs(
+        look_up(profiles, smallest, ["set_id"]).select("doc_id", _smallest_linked().alias("representative")),
+        links.selectExpr("least(id_a, id_b) AS left_id", "greatest(id_a, id_b) AS right_id", "jaccard"),
+    )
+
+
 def _grouped(documents: DataFrame, width: int, threshold: float, id_column: str, text: str) -> DataFrame:
+    ratio = _ratio(width, threshold)
+    profiles, members, sets = _candidates(documents, width, ratio, id_column, text)
+    labels = _label_sets(members, sets, width, ratio)
+    labelled = look_up(profiles, labels, ["set_id"], "left").withColumn("label", F.coalesce("label", "set_id"))
+    smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("smallest"))
+    component = _smallest_linked().alias("component_id")
+    return look_up(labelled, smallest, ["label"]).select("doc_id", "text_hash", "n_shingles", component)
+
+
+def _smallest_linked() -> Column:
+    return F.expr("IF(n_shingles > 0 AND doc_id IS NOT NULL, smallest, doc_id)")
+
+
+def _ratio(width: int, threshold: float) -> Fraction:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1")
-    ratio = Fraction(threshold).limit_denominator()
+    return Fraction(threshold).limit_denominator()
+
+
+def _candidates(
+    documents: DataFrame, width: int, threshold: Fraction, id_column: str, text: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's `set_id`, the members of the candidate buckets, and the sets that those stand for."""
 
     def profile(texts: pa.Array) -> pa.Array:
         sets = ShingleSets.of(texts, width)
@@ -96,13 +159,8 @@ def _grouped(documents: DataFrame, width: int, threshold: float, id_column: str,
         profiled.selectExpr("doc_id", "xxhash64(text) AS text_hash", "set.*"), shingles="nvl(sum(n_shingles), 0)"
     )
     named = texts.where("doc_id IS NOT NULL")
-    members = checkpoint(candidate_buckets(named.select("text"), width, ratio, found["shingles"]))
-    labels = _label_sets(members, _fetch_sets(members, profiles, named, width), width, ratio)
-
-    labelled = look_up(profiles, labels, ["set_id"], "left").withColumn("label", F.coalesce("label", "set_id"))
-    smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("smallest"))
-    component = "IF(n_shingles > 0 AND doc_id IS NOT NULL, smallest, doc_id) AS component_id"
-    return look_up(labelled, smallest, ["label"]).selectExpr("doc_id", "text_hash", "n_shingles", component)
+    members = checkpoint(candidate_buckets(named.select("text"), width, threshold, found["shingles"]))
+    return profiles, members, _fetch_sets(members, profiles, named, width)
 
 
 def _fetch_sets(members: DataFrame, profiles: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -130,9 +188,8 @@ def _label_sets(members: DataFrame, sets: DataFrame, width: int, threshold: Frac
         buckets, found = checkpoint_and_measure(_open_buckets(labelled, FIRST_PROBES * GROWTH**step), open="count(*)")
         if not found["open"]:
             return labels
-        tiles = _tiles(look_up(labelled, buckets, ["key"]).join(sets.drop("text"), "set_id"))
-        pairs = checkpoint(_closest_pairs(tiles, threshold, GROWTH**step).distinct())
-        links, found = checkpoint_and_measure(_verify(pairs, sets, width, threshold), links="count(*)")
+        pairs = checkpoint(_closest_pairs(_tiles(labelled, buckets, sets), threshold, GROWTH**step).distinct())
+        links, found = checkpoint_and_measure(_verify(pairs, sets, width, threshold).select("a", "b"), links="count(*)")
         if found["links"]:
             merges = connected_components(links).selectExpr("node AS label", "component")
             merged = look_up(labels, merges, ["label"], "left")
@@ -162,13 +219,15 @@ def _open_buckets(members: DataFrame, probes: int) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """One row of `entries` for each block of a bucket's probes with each block of its members."""
     is_probe = "label != largest AND pmod(set_id, shiftleft(1L, 52)) < probe_share * shiftleft(1L, 52)"
     as_member = "transform(sequence(0, probe_blocks - 1), i -> array(0, i, pmod(hash(set_id), member_blocks)))"
     as_probe = "transform(sequence(0, member_blocks - 1), j -> array(1, pmod(hash(set_id), probe_blocks), j))"
     return (
-        members.withColumn("is_probe", F.expr(is_probe))
+        look_up(members, buckets, ["key"])
+        .join(sets.drop("text"), "set_id")
+        .withColumn("is_probe", F.expr(is_probe))
         .withColumn("seat", F.expr(f"explode(concat({as_member}, IF(is_probe, {as_probe}, array())))"))
         .groupBy("key", F.expr("seat[1]"), F.expr("seat[2]"))
         .agg(F.expr("collect_list(struct(seat[0] = 1 AS asks, is_probe, set_id, label, size, sketch)) AS entries"))
@@ -218,7 +277,7 @@ def _compare_tiles(tiles: pa.RecordBatch, threshold: Fraction, allowance: int) -
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """The labels `a` and `b` of the pairs whose shingle sets do reach the threshold."""
+    """The labels `a` and `b` of the pairs whose shingle sets do reach the threshold, and their `jaccard`."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,8 +286,10 @@ def _verify(pairs: DataFrame, sets: DataFrame, width: int, threshold: Fraction)
                 left, right = ShingleSets.of(part["text_a"], width), ShingleSets.of(part["text_b"], width)
                 differences = [len(np.setxor1d(left[row], right[row], True)) for row in range(len(part))]
                 similar = differences <= max_difference(left.sizes, right.sizes, threshold)
-                yield pa.record_batch({"a": part["label_a"], "b": part["label_b"]}).filter(similar)
+                sizes = left.sizes + right.sizes
+                jaccard = (sizes - differences) / (sizes + differences)
+                yield pa.record_batch({"a": part["label_a"], "b": part["label_b"], "jaccard": jaccard}).filter(similar)
 
     for side in "ab":
         pairs = look_up(pairs, sets.selectExpr(f"set_id AS {side}", f"text AS text_{side}"), [side])
-    return pairs.select("label_a", "label_b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+    return pairs.select("label_a", "label_b", "text_a", "text_b").mapInArrow(compare, "a long, b long, jaccard double")

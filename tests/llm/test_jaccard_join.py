@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmart.llm import jaccard_join, sketch_buckets
-from starmart.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from starmart.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
 from starmart.llm.parity_sketch import BANDS, ShingleSets, hamming_distances
 from tests.llm.corpus import DOCUMENT, documents, prose, table, words
 from tests.support import rows_of
@@ -78,6 +78,20 @@ def test_many_passes_and_tiles_lose_no_link(spark, rng, monkeypatch, tiny_batche
     assert rows_of(similarity_groups(documents(spark, texts))) == brute_force(texts, 5, 80)
 
 
+def test_pairs_and_their_similarities_equal_brute_force(spark, rng, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE", 20)
+    texts = [None, "", *tangled_texts(rng)]
+    sets = [shingles(text, 5) for text in texts]
+    members = [(number, sets.index(own) if own else number) for number, own in enumerate(sets)]
+    distinct = sorted({representative for number, representative in members if sets[number]})
+    similarities = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(distinct, 2)]
+
+    rows = [*enumerate(texts), (None, texts[2]), (2, texts[2])]
+    found = similar_pairs(table(spark, f"{DOCUMENT}, jaccard string", [(*row, "j") for row in rows]))
+    assert rows_of(found.links) == [link for link in similarities if link[2] >= 0.8]
+    assert rows_of(found.members) == [(None, None), *sorted([*members, members[2]])]
+
+
 def test_a_large_group_of_near_copies_takes_few_pairs_per_member(spark, rng, monkeypatch):
     verified, verify = [], jaccard_join._verify
 
@@ -143,6 +157,7 @@ def test_one_document_of_each_group_stays(spark, rng):
 
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
+    assert [rows.collect() for rows in similar_pairs(documents(spark, []))] == [[], []]
 
 
 def test_a_threshold_of_zero_is_refused(spark):
