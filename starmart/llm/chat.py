@@ -11,11 +11,14 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import bounded_ranges, offsets_of, span_indices, unpack
 from starmart.llm.columns import SLICE_BYTES, text_or_empty
+from starmart.operators.keys import KeySet
+from starmart.operators.ordered import running
+from starmart.session import shuffle_partitions
 
 TURNS_PER_PART = 1024
 ESCAPE = "\\"
@@ -66,35 +69,47 @@ class ChatTemplate:
         return [self.unescape(data[span["start"] : span["end"]].decode()) for span in loss_spans]
 
 
-def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
-    """The part of its conversation that a row's `turn` falls into."""
-    return F.expr(f"greatest(turn, 0) DIV {turns_per_part:d}")
+class LongConversations:
+    """The conversations with more than `most_turns` rows. They are known by a hash, which a null id has too."""
+
+    def __init__(self, turns: DataFrame, most_turns: int = TURNS_PER_PART):
+        sizes = turns.groupBy(F.xxhash64("conv_id").alias("_conversation")).count()
+        self._hashes = KeySet(sizes.where(F.col("count") > most_turns).drop("count"))
+
+    def __bool__(self) -> bool:
+        return self._hashes.size > 0
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of all other conversations, and the rows of these."""
+        keyed = rows.withColumn("_conversation", F.xxhash64("conv_id"))
+        short, long = self._hashes.remove_from(keyed), self._hashes.select_from(keyed)
+        return short.drop("_conversation"), long.drop("_conversation")
 
 
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text`, with one shuffle.
+    """Format rows of `conv_id`, `turn`, `role` and `text`. Only long conversations take more than one shuffle.
 
     A null role or text is empty. A null turn comes first, rows that tie in turn are ordered by role and text,
     and repeated rows are repeated turns. Rows with a null `conv_id` form one conversation. Other columns are
     ignored, and no rows give no rows.
 
     Args:
-        turns_per_part: A conversation whose turn numbers reach this comes in several parts, made by different
-            tasks. Their texts, joined in the order of `part`, are the whole conversation.
+        turns_per_part: A conversation with more rows comes in parts of this many, made by different tasks, however
+            its turns are numbered. Their texts, joined in the order of `part`, are the whole conversation.
 
     Returns:
-        `conv_id`, `part`, `text`, and `loss_spans`: the `start` and exclusive `end`, in UTF-8 bytes of `text`,
+        `conv_id`, `part` from 0, `text`, and `loss_spans`: the `start` and exclusive `end`, in UTF-8 bytes of `text`,
         of the content of each turn whose role is trained on.
     """
-    rows = turns.select(
-        "conv_id",
-        part_of_turn(turns_per_part).alias("part"),
-        "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
-    )
+    if turns_per_part < 1:
+        raise ValueError("A part must hold at least one turn")
+    rows = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text"))
+    rows = rows.withColumn("part", F.lit(0).cast("long"))
+    if long_conversations := LongConversations(turns, turns_per_part):
+        short, long = long_conversations.separate(rows)
+        rows = short.unionByName(_in_parts(long, turns_per_part))
     in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
     ordered = rows.withColumn("closes", F.lead("role").over(in_order).isNull()).drop("turn")
 
@@ -113,6 +128,21 @@ def format_conversations(
     return ordered.mapInArrow(assemble_all, schema)
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Give the turns their `part`, by a running count over many tasks. Equal rows travel as one until it is known."""
+    order = ["turn", "role", "text"]
+    distinct = turns.groupBy("conv_id", *order).agg(F.count("*").alias("copies"))
+    counted = running(distinct, ["conv_id"], order, totals={"through": F.col("copies")}, split=True)
+    parts = f"sequence((through - copies) DIV {size}, (through - 1) DIV {size})"
+    in_part = f"least(through, (part + 1) * {size}) - greatest(through - copies, part * {size})"
+    return (
+        counted.withColumn("part", F.expr(f"explode({parts})"))
+        .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "part")
+        .withColumn("copy", F.expr(f"explode(sequence(1L, {in_part}))"))
+        .select("conv_id", "part", *order)
+    )
+
+
 def _assemble(turns: pa.RecordBatch, bounds: np.ndarray, template: ChatTemplate) -> pa.RecordBatch:
     """Format whole conversations, whose turns lie between neighbouring `bounds`."""
     segments = [

@@ -39,6 +39,17 @@ def test_a_very_long_conversation_comes_in_parts(spark):
     assert len(parts) == 3 and "".join(text for _, text in parts) == format_conversations(rows).first().text
 
 
+@pytest.mark.parametrize("hot_id", [1, None])
+def test_parts_stay_bounded_where_turn_numbers_tie(spark, rng, hot_id):
+    hot = [*[(None, "user", "again")] * 45, *((0, "assistant", f"{number:02}") for number in range(27))]
+    sparse = [(2, 10**12, "user", "late"), (2, 5, "user", "early")]
+    rows = [*((hot_id, *turn) for turn in hot), *sparse]
+    formatted = format_conversations(table(spark, TURNS, rng.sample(rows, len(rows))), turns_per_part=10).collect()
+    expected = {(hot_id, part): [turn[1:] for turn in hot[10 * part :][:10]] for part in range(8)}
+    expected[2, 0] = [("user", "early"), ("user", "late")]
+    assert {(row.conv_id, row.part): ChatTemplate().parse(row.text) for row in formatted} == expected
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = "x" * 3_000_000
     rows = [(1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, None, None, None), (None, 0, "user", long_text)]
