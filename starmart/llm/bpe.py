@@ -205,6 +205,12 @@ class ByteBpe(Bpe):
         return token.encode() if token in self._special else token.translate(_BYTE_OF).encode("latin-1")
 
 
+def read_vocabulary(path: str | Path) -> Bpe:
+    """The vocabulary in a `tokenizers` JSON file, of whichever supported kind it is."""
+    has_word_ends = json.loads(Path(path).read_bytes())["model"].get("end_of_word_suffix")
+    return WordBpe(path) if has_word_ends else ByteBpe(path)
+
+
 def encode(rows: DataFrame, vocabulary: Bpe, text: str = "text", name: str = "ids") -> DataFrame:
     """Add the ids of each whole text as binary column `name`, without a shuffle.
 

@@ -22,14 +22,19 @@ TOXICITY_TEST_FOLD = (4, 2)
 QUALITY_TEST_FOLD = (5, 0)
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `embeddings` and `conversations`.
+def limit_batches(spark: SparkSession) -> None:
+    """Keep batches for Python small, unless the session has a limit of its own.
 
-    Unless the session has a limit of its own, this also keeps batches for Python small. Spark's default suits
-    narrow rows; with texts, the copies of one batch take hundreds of megabytes outside each executor's heap.
+    Spark's default suits narrow rows; with texts, the copies of one batch take hundreds of megabytes outside each
+    executor's heap.
     """
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One of `documents`, `labels`, `embeddings` and `conversations`. Also applies `limit_batches`."""
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
