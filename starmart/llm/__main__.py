@@ -83,7 +83,7 @@ COMMANDS = {
     fingerprint: {},
     index: {"scale": VECTOR_SCALE},
     search: {"index": None, "k": NEIGHBOURS, "scale": VECTOR_SCALE},
-    dedup_lines: {"min-bytes": line_dedup.MIN_RUN_BYTES},
+    dedup_lines: {"min-bytes": 0},
     dedup_documents: {"width": jaccard_join.SHINGLE_WORDS, "threshold": jaccard_join.THRESHOLD},
     format_chats: {},
     encode: {"vocabulary": None},

@@ -1,8 +1,8 @@
 """Deleting later copies of runs of lines, found with a suffix array over line ids.
 
 Lines end at `\\n` and are compared without the spaces, tabs and carriage returns around them. Blank lines do
-not interrupt a run. Judging whole runs spares a short line that recurs by chance, such as "Yes.", and still
-removes a menu or a licence that consists of such lines.
+not interrupt a run. Every repeated run goes, however short, since boilerplate is often a single line. A caller
+who wants to spare short runs, such as a lone "Yes.", can ask for that with `min_bytes`.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,13 +14,11 @@ from starmart.operators.keys import look_up
 from starmart.operators.ordered import number_rows
 from starmart.storage.scratch import checkpoint
 
-MIN_RUN_BYTES = 50
-
 _MARGIN = " \t\r"
 
 
 def repeated_line_runs(
-    documents: DataFrame, min_bytes: int = MIN_RUN_BYTES, *, id_column: str = "doc_id", text: str = "text"
+    documents: DataFrame, min_bytes: int = 0, *, id_column: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The maximal runs of lines, with `min_bytes` or more, that also start earlier in id and line order.
 
@@ -43,7 +41,7 @@ def repeated_line_runs(
 
 def remove_repeated_lines(
     documents: DataFrame,
-    min_bytes: int = MIN_RUN_BYTES,
+    min_bytes: int = 0,
     *,
     id_column: str = "doc_id",
     text: str = "text",

@@ -76,10 +76,20 @@ def test_deletions_equal_brute_force(spark, rng):
     assert rows_of(remove_repeated_lines(documents(spark, texts), 12)) == deduplicated(texts, 12)
 
 
-def test_short_lines_go_only_as_part_of_a_long_run(spark):
+def test_a_short_line_shared_by_hundreds_of_documents_is_left_once(spark):
+    # Made up for the test: a footer of 30 bytes between lines that occur once.
+    footer = "Subscribe to our news updates!"
+    texts = [f"Top of page {number}\n{footer}\nEnd of page {number}" for number in range(300)]
+    later = [(number, f"Top of page {number}\nEnd of page {number}", 1) for number in range(1, 300)]
+    assert rows_of(remove_repeated_lines(documents(spark, texts))) == [(0, texts[0], 0), *later]
+
+
+def test_short_runs_are_spared_only_on_request(spark):
     menu = "Home\nAbout us\nProducts and services\nContact\nTerms of use"
     texts = [f"First page.\n{menu}", f"{menu}\nSecond page.", "Third page.\nHome"]
     runs = repeated_line_runs(documents(spark, texts))
+    assert rows_of(runs, "document.id", "first_line", "last_line") == [(1, 0, 4), (2, 1, 1)]
+    runs = repeated_line_runs(documents(spark, texts), min_bytes=50)
     assert rows_of(runs, "document.id", "first_line", "last_line") == [(1, 0, 4)]
 
 

@@ -48,12 +48,12 @@ def test_accuracy_on_held_out_labels(spark, query, label, folds, fold):
         assert np.mean([row.predicted == value for row in tested]) > 0.9
 
 
-def test_each_long_line_is_left_exactly_once(spark, sample_folder, texts):
-    def long_lines(all_texts):
-        return Counter(line for text in all_texts for line in map(str.strip, text.split("\n")) if len(line) >= 50)
+def test_each_line_is_left_exactly_once(spark, sample_folder, texts):
+    def filled_lines(all_texts):
+        return Counter(line for text in all_texts for line in map(str.strip, text.split("\n")) if line)
 
-    before = long_lines(texts.values())
-    after = long_lines(row.text for row in queries.without_repeated_lines(spark, sample_folder).collect())
+    before = filled_lines(texts.values())
+    after = filled_lines(row.text for row in queries.without_repeated_lines(spark, sample_folder).collect())
     assert max(before.values()) > 1 and after == dict.fromkeys(before, 1)
 
 
