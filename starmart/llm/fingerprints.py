@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.arrays import hash_runs, hash_spans, mix, sorted_sets, unpack, word_spans
 from starmart.llm.columns import map_slices, slices, text_or_empty, unused_name
-from starmart.operators.keys import look_up
+from starmart.operators.keys import KeySet, group_sizes, look_up
 from starmart.storage.scratch import checkpoint_and_measure
 
 # Terms found in between one in twenty and one in twenty thousand documents.
@@ -37,13 +37,13 @@ class Lexicon:
     """The terms of a corpus whose inverse document frequency, ln(documents / documents with it), is in a band.
 
     A term is a lower-cased run of ASCII letters, digits and non-ASCII characters, known by a 64-bit hash.
-    Every row counts as a document, also one that is repeated or has a null or empty text.
+    Equal texts count as one document, so that no number of copies makes a text's terms common. Null equals empty.
     """
 
     def __init__(self, documents: DataFrame, text: str = "text", idf_band: tuple[float, float] = IDF_BAND):
-        texts = documents.select(text_or_empty(text).alias("text"))
+        texts, total = _distinct_texts(documents, text)
         counts = texts.mapInArrow(_count_terms, "term long, documents long")
-        idf = F.log(F.lit(documents.count()) / F.sum("documents"))
+        idf = F.log(F.lit(total) / F.sum("documents"))
         in_band = counts.groupBy("term").agg(idf.alias("idf")).where(F.col("idf").between(*idf_band))
         self.terms, found = checkpoint_and_measure(in_band.select("term"), size="count(*)")
         self.size: int = found["size"]
@@ -98,6 +98,14 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda value: F.hex(value)), "-")
 
 
+def _distinct_texts(documents: DataFrame, text: str) -> tuple[DataFrame, int]:
+    """Each text once, and their number. Hashes show which texts have copies, so that only those are compared."""
+    texts = documents.select(text_or_empty(text).alias("text")).withColumn("hash", F.xxhash64("text"))
+    sizes, found = checkpoint_and_measure(group_sizes(texts, ["hash"], "copies"), total="count(*)")
+    copied = KeySet(sizes.where("copies > 1").select("hash"))
+    return copied.remove_from(texts).unionByName(copied.select_from(texts).distinct()).select("text"), found["total"]
+
+
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = unpack(pc.utf8_lower(texts))
     starts, lengths, offsets = word_spans(_IN_TERM[data], offsets)

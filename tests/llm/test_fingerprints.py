@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm.fingerprints import SUBSETS, Lexicon, add_fingerprint, likeness
+from starmart.operators import keys
 from tests.llm.corpus import DOCUMENT, documents, table
 from tests.support import rows_of
 
@@ -46,6 +47,15 @@ def test_likeness_follows_the_jaccard_similarity_at_any_length(spark, shared, ow
     assert mean(value for _, value in pairs.collect()) == pytest.approx(shared / (shared + 2 * own), abs=0.08)
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [keys.MAX_BROADCAST_KEYS, 0])
+def test_copies_leave_the_lexicon_as_it_is(spark, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    texts = ["", *(f"the pair{number // 2} own{number}" for number in range(30))]
+    lexicon = Lexicon(documents(spark, [*texts, None, texts[2], *[texts[1]] * 15]))
+    assert lexicon.size == 30
+    assert rows_of(lexicon.terms) == rows_of(Lexicon(documents(spark, texts)).terms)
+
+
 def test_odd_rows_by_broadcast_and_by_join(spark):
     long_text = " ".join(f"w{number % 5000}" for number in range(300_000))
     texts = [None, "", "unknown words", "other words", "w1 w2", "w1 w2", long_text, f"{long_text} last"]
