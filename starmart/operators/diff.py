@@ -5,26 +5,58 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.convert import quote
+from starmart.operators.keys import KeySet
+from starmart.storage.scratch import checkpoint
+
+# Each task sends on at most this many digests, however many rows it reads.
+DIGEST_BUCKETS = 2**12
+
 
 def compare_as_bags(first: DataFrame, second: DataFrame) -> DataFrame:
     """One row that counts both states' rows, and those without an equal row in the other state.
 
-    All columns are compared, nulls are equal, and copies count. One shuffle serves both directions.
+    All columns are compared, nulls are equal, and copies count. A first pass, made now, deals the rows to buckets
+    by value and digests each bucket of each state: its row count and the sums of two 64-bit hashes of whole rows.
+    Where those agree the rows count as equal. Only the other buckets' rows are shuffled, to be matched one by one.
     """
-    tagged = first.withColumn("_is_first", F.lit(True)).unionByName(
-        second.withColumn("_is_first", F.lit(False))
+    values = [quote(name) for name in first.columns]
+    hashed = _hash_inputs(first)
+    tagged = (
+        first.withColumn("_sign", F.lit(1))
+        .unionByName(second.withColumn("_sign", F.lit(-1)))
+        .selectExpr("*", f"xxhash64(1, {hashed}) AS _hash1", f"xxhash64(2, {hashed}) AS _hash2")
+        .withColumn("_bucket", F.pmod("_hash1", F.lit(DIGEST_BUCKETS)))
     )
-    copies = tagged.groupBy(*first.columns).agg(
-        F.expr("count_if(_is_first) AS _first"), F.expr("count_if(NOT _is_first) AS _second")
+    # The hashes are summed in halves, which leaves room for the carries.
+    halves = [half for name in ("_hash1", "_hash2") for half in (f"shiftright({name}, 32)", f"({name} & {2**32 - 1})")]
+    differs = " OR ".join(f"sum(_sign * {term}) != 0" for term in ["1", *halves])
+    buckets = checkpoint(
+        tagged.groupBy("_bucket").agg(
+            F.expr("count_if(_sign > 0) AS _first"),
+            F.expr("count_if(_sign < 0) AS _second"),
+            F.expr(f"{differs} AS _differs"),
+        )
     )
-    return copies.selectExpr(
+    suspects = KeySet(buckets.where("_differs").select("_bucket")).select_from(tagged)
+    surplus = suspects.groupBy(*values).agg(F.expr("sum(_sign) AS _surplus")).select("_surplus")
+    return buckets.unionByName(surplus, allowMissingColumns=True).selectExpr(
         "coalesce(sum(_first), 0) AS rows_in_first",
         "coalesce(sum(_second), 0) AS rows_in_second",
-        "coalesce(sum(greatest(_first - _second, 0)), 0) AS only_in_first",
-        "coalesce(sum(greatest(_second - _first, 0)), 0) AS only_in_second",
+        "coalesce(sum(greatest(_surplus, 0)), 0) AS only_in_first",
+        "coalesce(sum(greatest(-_surplus, 0)), 0) AS only_in_second",
     )
 
 
+def _hash_inputs(rows: DataFrame) -> str:
+    """All of a row's values, and where its nulls are, since Spark's hashes skip those, also in nested values."""
+    inputs = []
+    for name, kind in rows.dtypes:
+        value, is_nested = quote(name), kind.startswith(("array", "struct", "map"))
+        inputs += [f"to_json({value})" if is_nested else value, f"isnull({value})"]
+    return ", ".join(inputs)
+
+
 def compare_by_key(
     before: DataFrame, after: DataFrame, key: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:

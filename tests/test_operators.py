@@ -13,7 +13,7 @@ from starmart.operators.keys import KeySet, flag_first, keep_first
 from starmart.operators.ordered import number_rows, running, trailing
 from starmart.operators.ridge import NotConvergedError, fit_ridge
 from starmart.operators.skew import SPLIT_SETTING, has_heavy_group
-from tests.support import frame, plan_of, rows_of, setting
+from tests.support import frame, plan_of, rows_of, setting, shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +96,22 @@ def test_bag_comparison_counts_copies_and_equates_nulls(spark):
     assert rows_of(compare_as_bags(first, second)) == [(4, 2, 3, 1)]
 
 
+@pytest.mark.parametrize("changed", [0, 3])
+def test_rows_that_both_states_hold_are_not_shuffled(spark, changed):
+    first = spark.range(200_000, numPartitions=2).selectExpr("id", "md5(string(id)) AS note")
+    second = first.selectExpr("id", f"IF(id < {changed}, NULL, note) AS note")
+    found = []
+    assert shuffled_bytes(spark, lambda: found.extend(rows_of(compare_as_bags(first, second)))) < 2_000_000
+    assert found == [(200_000, 200_000, changed, changed)]
+
+
+def test_states_that_differ_only_in_the_place_of_a_null_are_told_apart(spark):
+    columns = "a int, b int, c array<int>"
+    first = frame(spark, columns, (1, None, []), (2, 2, [None, 3]))
+    second = frame(spark, columns, (None, 1, []), (2, 2, [3, None]))
+    assert rows_of(compare_as_bags(first, second)) == [(2, 2, 2, 2)]
+
+
 def test_page_rank_equals_matrix_iteration(spark):
     links = [(0, 1, 3), (0, 2, 1), (1, 2, 2), (2, 0, 1), (2, 3, 1), (4, 0, 5)]
     weights = np.zeros((5, 5))
