@@ -26,6 +26,13 @@ def read_parquet_files(reader: DataFrameReader, paths: Iterable[str]) -> DataFra
     return DataFrame(reader._jreader.parquet(listed), spark)
 
 
+def file_by_file_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that never puts two files into one task. The setting for that goes into a copy of the session."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set("spark.sql.files.openCostInBytes", spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return session.read
+
+
 class FileSystem:
     """The file system that holds `location`, with the session's Hadoop settings."""
 

@@ -30,7 +30,7 @@ from starmart.operators.conform import conform
 from starmart.operators.keys import KeySet
 from starmart.operators.reshape import stack
 from starmart.schema import TableSpec, literal_rows
-from starmart.storage.files import PARQUET_SUFFIX, FileSystem, read_parquet_files
+from starmart.storage.files import PARQUET_SUFFIX, FileSystem, file_by_file_reader, read_parquet_files
 from starmart.storage.layout import with_range_number
 
 SMALL_FILE_BYTES = 16 * 2**20
@@ -200,12 +200,7 @@ class StoredTable:
         unwanted = tuple(keys for keys in unwanted if keys.size)
         if not unwanted or not batch.files:
             return batch
-        rows = self.scan(batch.files)
-        # A scan may put files together by size, which would mix distant ranges.
-        is_file_by_file = rows.rdd.getNumPartitions() == len(batch.files)
-        for keys in unwanted:
-            rows = keys.remove_from(rows)
-        return self.write(rows, arrange=not (is_file_by_file and all(keys.is_broadcast for keys in unwanted)))
+        return self._rewrite(batch.files, unwanted)
 
     def plan_append(self, batch: Batch) -> Change:
         """The change that adds `batch` to the stored rows."""
@@ -265,6 +260,15 @@ class StoredTable:
             raise ConcurrentChangeError(message) from error
         return change
 
+    def _rewrite(self, files: Sequence[str], unwanted: Sequence[KeySet]) -> Batch:
+        """Copy files less some keys. If those are broadcast, each file keeps its range and order without a shuffle."""
+        reader = file_by_file_reader(self.spark).schema(self.spec.schema)
+        # Starting from an empty scan keeps the job in the table's own session.
+        rows = self.scan([]).union(read_parquet_files(reader, (f"{self.path}/{file}" for file in files)))
+        for keys in unwanted:
+            rows = keys.remove_from(rows)
+        return self.write(rows, arrange=not all(keys.is_broadcast for keys in unwanted))
+
     def _claims(self, batch: Batch, scope: KeySet | None) -> list[KeySet]:
         """What an upsert displaces: the scope, and the batch's keys outside it. No row matches both."""
         keys = self.scan(batch.files).select(*self.spec.key)

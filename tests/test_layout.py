@@ -14,7 +14,7 @@ from starmart.storage.layout import KeyRanges, with_range_number
 from starmart.storage.scratch import checkpoint
 from starmart.warehouse.screening import screen, stage
 from starmart.warehouse.single_table import replace_games
-from tests.support import data_folder, frame, plan_of, rows_of, setting
+from tests.support import data_folder, frame, plan_of, rows_of, setting, shuffled_bytes
 
 PLAYS = TableSpec("plays", record(game_id=STRING, number=INT, note=STRING), key=("game_id", "number"))
 
@@ -39,6 +39,24 @@ def skewed_plays(spark):
     )
 
 
+@pytest.fixture
+def stored_plays(spark, warehouse, sixteen_files):
+    """A table of 1,000 games with 100 plays each, whose notes take over 3 MB."""
+    table, game_id = warehouse.table(PLAYS), "lpad(string(id DIV 100), 3, '0') AS game_id"
+    table.append(spark.range(100_000).selectExpr(game_id, "int(id % 100) AS number", "md5(string(id)) AS note"))
+    return table
+
+
+def test_corrections_all_over_a_table_do_not_shuffle_the_rows_that_stay(spark, stored_plays):
+    table, before = stored_plays, stored_plays.read()
+    scope = KeySet(frame(spark, "game_id string", *((f"{n:03d}",) for n in range(0, 1000, 10))))
+    with setting(spark, "spark.sql.files.minPartitionNum", "2"):
+        assert shuffled_bytes(spark, lambda: table.upsert(before.limit(0), scope)) < 500_000
+    assert rows_of(table.read()) == rows_of(before.where("int(game_id) % 10 != 0"))
+    assert len(table.version().files) == 16
+    assert len(table.files_with(KeySet(frame(spark, "game_id string", ("031",))), table.version())) == 1
+
+
 def test_replacing_the_latest_games_and_a_stray_rewrites_few_files(spark, warehouse, sixteen_files):
     table, actions = warehouse.table(ACTIONS), StarModel.landed(spark, data_folder("sf0.1"))[ACTIONS.name]
     stored = table.publish(table.plan_append(stage(actions, table).accepted)).files
