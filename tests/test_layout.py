@@ -71,6 +71,13 @@ def test_replacing_the_latest_games_and_a_stray_rewrites_few_files(spark, wareho
     assert table.read().count() == before.count() and before.exceptAll(table.read()).isEmpty()
 
 
+def test_ranges_grow_in_number_and_not_in_size(spark):
+    with setting(spark, "spark.sql.shuffle.partitions", "2"):
+        for rows in 2_000_000, 8_000_000:
+            edges = [0, *KeyRanges.sample(spark.range(rows)).boundaries, rows]
+            assert max(high - low for low, high in zip(edges, edges[1:])) < 800_000
+
+
 def test_range_numbers_count_the_boundaries_up_to_a_value(spark):
     rows = frame(spark, "id string", *zip([None, "a", "b", "c", 'é"', "z", "😀"]))
     numbered = with_range_number(rows, "id", ["b", "c", "d", 'é"', "😀"], "range")
