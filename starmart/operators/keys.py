@@ -1,6 +1,6 @@
 """Operators on keys: choosing one row per key, and finding repeated or dangling keys."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -55,6 +55,18 @@ class KeySet:
         return rows.join(F.broadcast(self.keys) if self.is_broadcast else self.keys, self.keys.columns, how)
 
 
+def broadcast_groups(key_counts: Mapping[str, int]) -> list[list[str]]:
+    """Put names into groups whose keys fit one broadcast. A name with more keys than that stays alone."""
+    groups, total = [], 0
+    for name, count in key_counts.items():
+        if not groups or total + count > MAX_BROADCAST_KEYS:
+            groups.append([])
+            total = 0
+        groups[-1].append(name)
+        total += count
+    return groups
+
+
 def any_null(columns: Sequence[str]) -> Column:
     """Whether at least one of `columns` is null."""
     return F.expr(" OR ".join(f"{quote(name)} IS NULL" for name in columns))

@@ -27,13 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.conform import conform
-from starmart.operators.keys import KeySet
+from starmart.operators.keys import KeySet, broadcast_groups
 from starmart.operators.reshape import stack
 from starmart.schema import TableSpec, literal_rows
 from starmart.storage.files import PARQUET_SUFFIX, FileSystem, file_by_file_reader, read_parquet_files
 from starmart.storage.layout import with_range_number
+from starmart.storage.scratch import checkpoint
 
 SMALL_FILE_BYTES = 16 * 2**20
+MIN_FILES_PER_GROUP = 4
 # The lowest values of new files, this many per change, are noted one by one. Late rows have low ids, and would
 # otherwise make their file span all the history since.
 LISTED_VALUES = 128
@@ -200,7 +202,9 @@ class StoredTable:
         unwanted = tuple(keys for keys in unwanted if keys.size)
         if not unwanted or not batch.files:
             return batch
-        return self._rewrite(batch.files, unwanted)
+        if all(keys.is_broadcast for keys in unwanted):
+            return self._rewrite(batch.files, unwanted)
+        return self._rewrite_in_groups(batch.files, unwanted)
 
     def plan_append(self, batch: Batch) -> Change:
         """The change that adds `batch` to the stored rows."""
@@ -269,6 +273,25 @@ class StoredTable:
             rows = keys.remove_from(rows)
         return self.write(rows, arrange=not all(keys.is_broadcast for keys in unwanted))
 
+    def _rewrite_in_groups(self, files: Sequence[str], unwanted: Sequence[KeySet]) -> Batch:
+        """For keys too many to broadcast: join only the key columns, then give each group of files the keys it holds.
+
+        Where a few files fill a broadcast, the keys are no small part of the rows, and an ordinary join serves better.
+        """
+        held = [
+            checkpoint(keys.select_from(self.scan(files).select(*keys.keys.columns, "_metadata.file_name")).distinct())
+            for keys in unwanted
+        ]
+        per_file = dict(stack(held).groupBy("file_name").count().collect())
+        groups = broadcast_groups({file: per_file.get(basename(file), 0) for file in files})
+        if len(groups) > max(1, len(files) // MIN_FILES_PER_GROUP):
+            return self._rewrite(files, unwanted)
+        parts = []
+        for group in groups:
+            is_here = F.col("file_name").isin([basename(file) for file in group])
+            parts.append(self._rewrite(group, [KeySet(keys.where(is_here).drop("file_name")) for keys in held]))
+        return Batch([file for part in parts for file in part.files], sum(part.rows for part in parts))
+
     def _claims(self, batch: Batch, scope: KeySet | None) -> list[KeySet]:
         """What an upsert displaces: the scope, and the batch's keys outside it. No row matches both."""
         keys = self.scan(batch.files).select(*self.spec.key)

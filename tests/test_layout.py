@@ -57,6 +57,15 @@ def test_corrections_all_over_a_table_do_not_shuffle_the_rows_that_stay(spark, s
     assert len(table.files_with(KeySet(frame(spark, "game_id string", ("031",))), table.version())) == 1
 
 
+def test_keys_too_many_for_one_broadcast_do_not_shuffle_whole_rows(spark, stored_plays, monkeypatch):
+    monkeypatch.setattr("starmart.operators.keys.MAX_BROADCAST_KEYS", 400)
+    table, before = stored_plays, stored_plays.read()
+    corrected = before.withColumn("note", F.expr("IF(number = 7, 'corrected', note)"))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert shuffled_bytes(spark, lambda: table.upsert(corrected.where("number = 7"))) < 3_000_000
+    assert rows_of(table.read()) == rows_of(corrected)
+
+
 def test_replacing_the_latest_games_and_a_stray_rewrites_few_files(spark, warehouse, sixteen_files):
     table, actions = warehouse.table(ACTIONS), StarModel.landed(spark, data_folder("sf0.1"))[ACTIONS.name]
     stored = table.publish(table.plan_append(stage(actions, table).accepted)).files
