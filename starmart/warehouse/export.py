@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model.tables import ARENAS, DATES, GAMES, PLAYER_STATS, PLAYERS, TEAMS
-from starmart.operators.keys import look_up
+from starmart.operators.keys import KeySet, look_up
 from starmart.schema import BIGINT, BOOLEAN, DATE, INT, STRING
 from starmart.storage.table import StoredTable
 from starmart.warehouse.store import Warehouse
@@ -34,6 +34,8 @@ def player_games(tables: Mapping[str, DataFrame]) -> DataFrame:
     neither side of its game, or both.
     """
     teams = tables[TEAMS.name].select("team_id", "team_name")
+    if KeySet(teams).is_broadcast:
+        teams = F.broadcast(teams)
 
     # All that depends on the game alone is looked up once per game, not once per line.
     games = tables[GAMES.name].withColumnRenamed("game_date_id", "date_id")

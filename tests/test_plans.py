@@ -14,6 +14,7 @@ from starmart.operators.keys import KeySet, look_up
 from starmart.quality import queries as quality
 from starmart.quality.report import first_examples
 from starmart.storage.scratch import checkpoint
+from starmart.warehouse.export import player_games
 from starmart.warehouse.screening import screen
 from tests.support import frame, plan_of, setting
 
@@ -107,6 +108,12 @@ def test_dimensions_are_joined_by_key_and_never_forced_into_one_place(spark, sam
     assert not re.search("Broadcast|Cartesian|SinglePartition", plan_of(query(spark, sample_folder)))
 
 
+def test_the_export_does_not_shuffle_by_team(spark, sample_folder):
+    model = StarModel.landed(spark, sample_folder)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert not re.search(r"Exchange hashpartitioning\(greatest\(\w*team_id", plan_of(player_games(model)))
+
+
 def test_a_lookup_is_split_where_a_plain_join_would_leave_one_key_to_one_task(spark):
     rows = spark.range(300_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "md5(string(id))")
     dimension = spark.range(300_000).selectExpr("id DIV 2 AS key").distinct()
