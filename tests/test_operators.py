@@ -13,6 +13,7 @@ from starmart.operators.keys import KeySet, flag_first, keep_first
 from starmart.operators.ordered import number_rows, running, trailing
 from starmart.operators.ridge import NotConvergedError, fit_ridge
 from starmart.operators.skew import SPLIT_SETTING, has_heavy_group
+from starmart.quality.checks import duplicate_actions
 from tests.support import frame, plan_of, rows_of, setting, shuffled_bytes
 
 
@@ -112,6 +113,15 @@ def test_states_that_differ_only_in_the_place_of_a_null_are_told_apart(spark):
     assert rows_of(compare_as_bags(first, second)) == [(2, 2, 2, 2)]
 
 
+def test_repeated_actions_are_found_without_shuffling_every_key(spark):
+    distinct = spark.range(500_000, numPartitions=4).selectExpr("string(id DIV 500)", "int(id % 500)")
+    twice = [(None, None), (None, 1), ("a", None), ("a", -(2**31)), ("a", -1), ("a", 63)]
+    others = frame(spark, "game_id string, action_number int", *twice, *twice, ("7", 64), ("b", None), ("a", -65))
+    tables, found = {"fact_play_by_play": others.union(distinct)}, []
+    assert shuffled_bytes(spark, lambda: found.extend(rows_of(duplicate_actions(tables)))) < 500_000
+    assert len(found) == 7 and set(found) == {(*key, 2) for key in [*twice, ("7", 64)]}
+
+
 def test_page_rank_equals_matrix_iteration(spark):
     links = [(0, 1, 3), (0, 2, 1), (1, 2, 2), (2, 0, 1), (2, 3, 1), (4, 0, 5)]
     weights = np.zeros((5, 5))

@@ -12,7 +12,8 @@ from starmart.model.star import StarModel
 from starmart.model.tables import ACTIONS, PLAYER_STATS
 from starmart.operators.keys import KeySet, look_up
 from starmart.quality import queries as quality
-from starmart.quality.report import first_examples
+from starmart.quality.checks import standard_checks
+from starmart.quality.report import first_examples, run_checks
 from starmart.storage.scratch import checkpoint
 from starmart.warehouse.export import player_games
 from starmart.warehouse.screening import screen
@@ -82,6 +83,13 @@ def test_violations_are_counted_and_sampled_without_a_shuffle(spark, sample_fold
     assert "TakeOrderedAndProject" in plan_of(examples) and shuffles(examples) == 0
 
 
+def test_violations_that_come_sorted_out_of_a_join_are_all_counted(spark):
+    tables = {PLAYER_STATS.name: spark.range(1000).toDF("player_id"), "dim_players": spark.range(300).toDF("player_id")}
+    found = run_checks(tables, checks=[check for check in standard_checks() if check.number == 4]).first()
+    assert found.violation_count == 700
+    assert found.examples == [f"player_id={n}" for n in range(300, 305)]
+
+
 def test_the_arena_name_is_pushed_into_a_scan_of_the_schedule(spark, sample_folder):
     assert "EqualTo(arenaName,Old Granary Hall)" in plan_of(analytics.games_at_arena(spark, sample_folder))
 
