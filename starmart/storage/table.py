@@ -295,7 +295,8 @@ class StoredTable:
     def _claims(self, batch: Batch, scope: KeySet | None) -> list[KeySet]:
         """What an upsert displaces: the scope, and the batch's keys outside it. No row matches both."""
         keys = self.scan(batch.files).select(*self.spec.key)
-        return [scope, KeySet(scope.remove_from(keys))] if scope else [KeySet(keys)]
+        # A claim is read several times, and finding the few keys outside the scope takes a pass over all.
+        return [scope, KeySet(checkpoint(scope.remove_from(keys)))] if scope else [KeySet(keys)]
 
     def _change(self, base: Version, files: Sequence[str], inserted: Batch = Batch(), removed: int = 0) -> Change:
         """A change with the spans of all its files, unless there is only one and so nothing to choose from."""

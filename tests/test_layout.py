@@ -14,7 +14,7 @@ from starmart.storage.layout import KeyRanges, with_range_number
 from starmart.storage.scratch import checkpoint
 from starmart.warehouse.screening import screen, stage
 from starmart.warehouse.single_table import replace_games
-from tests.support import data_folder, frame, plan_of, rows_of, setting, shuffled_bytes
+from tests.support import data_folder, frame, plan_of, rows_of, setting, shuffled_bytes, stages_of
 
 PLAYS = TableSpec("plays", record(game_id=STRING, number=INT, note=STRING), key=("game_id", "number"))
 
@@ -66,6 +66,16 @@ def test_keys_too_many_for_one_broadcast_do_not_shuffle_whole_rows(spark, stored
     assert rows_of(table.read()) == rows_of(corrected)
 
 
+def test_an_upsert_seeks_the_keys_outside_its_scope_once(spark, warehouse):
+    table = warehouse.table(PLAYS)
+    table.append(frame(spark, "game_id string, number int", ("a", 0), ("b", 0), ("b", 1)))
+    batch = table.write(spark.range(50_000).selectExpr("IF(id = 0, 'b', 'a') AS game_id", "int(id) AS number"))
+    scope = KeySet(frame(spark, "game_id string", ("a",)))
+    stages = stages_of(spark, lambda: table.publish(table.plan_upsert(batch, scope)))
+    assert sum(ran.inputRecords() for ran in stages) < 3 * batch.rows
+    assert table.read().count() == 50_001
+
+
 def test_replacing_the_latest_games_and_a_stray_rewrites_few_files(spark, warehouse, sixteen_files):
     table, actions = warehouse.table(ACTIONS), StarModel.landed(spark, data_folder("sf0.1"))[ACTIONS.name]
     stored = table.publish(table.plan_append(stage(actions, table).accepted)).files
