@@ -29,17 +29,18 @@ def scoreboard(actions: DataFrame) -> DataFrame:
     """Each game as it stands after its furthest action, with each side's highest score; batch or stream.
 
     Every aggregate is a maximum, so neither the order of rows nor copies of them matter, and the state
-    is one small row per game.
+    is one small row per game. A task sorts the rows of one file split by game, so they are narrowed first.
     """
     shown = "struct(order_number, period, clock, score_home, score_away)"
     return (
         actions.dropna(subset=["game_id", "order_number", "score_home", "score_away"])
+        .withColumn("ends_game", F.expr("action_type <=> 'game' AND sub_type <=> 'end'"))
         .groupBy("game_id")
         .agg(
             F.expr(f"max_by({shown}, struct(order_number, ~feed_row)) AS furthest"),
             F.expr("max(score_home) AS max_home"),
             F.expr("max(score_away) AS max_away"),
-            F.expr("bool_or(action_type <=> 'game' AND sub_type <=> 'end') AS is_final"),
+            F.expr("bool_or(ends_game) AS is_final"),
         )
         .select("game_id", "furthest.*", "max_home", "max_away", "is_final")
     )

@@ -6,7 +6,9 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from starmart.model.facts import build_actions
 from starmart.plans.etl import run_etl
 from starmart.plans.streams import STREAMS, stream_job
 from starmart.storage.scratch import checkpoint
@@ -16,9 +18,9 @@ from starmart.streaming.actions import LIVE_ACTIONS, LIVE_QUARANTINE
 from starmart.streaming.alerts import ACTION_ALERTS
 from starmart.streaming.boxscores import BOXSCORE_VERSIONS, LIVE_PLAYER_STATS
 from starmart.streaming.health import ARRIVALS, FEED_HEALTH
-from starmart.streaming.scoreboard import SCOREBOARD
+from starmart.streaming.scoreboard import SCOREBOARD, scoreboard
 from tests.feeds import AWAY, HOME, action, boxscore, deliver, feed_table, game, line, player, typed_feed, write_table
-from tests.support import rows_of
+from tests.support import rows_of, stages_of
 
 
 @pytest.fixture
@@ -71,6 +73,20 @@ def test_a_late_action_never_sets_the_scoreboard_back(warehouse, arrive):
     assert rows_of(board.read(), *shown) == [("g", 50, 21, 90, True), ("h", 1, 2, 2, False)]
 
 
+def test_the_scoreboard_does_not_hold_the_types_of_actions_in_memory(spark, tmp_path):
+    def peak_memory(width: int) -> int:
+        path = str(tmp_path / str(width))
+        numbers = spark.range(20_000, numPartitions=1)
+        feed = numbers.crossJoin(F.broadcast(typed_feed(spark, "pbp", action("g", 1, subType="x" * width))))
+        feed.withColumns({"feedRow": F.col("id"), "orderNumber": F.col("id").cast("int")}).write.parquet(path)
+        board = scoreboard(build_actions(spark.read.parquet(path)))
+        stages = stages_of(spark, board.collect)
+        assert rows_of(board, "game_id", "order_number", "is_final") == [("g", 19_999, False)]
+        return max(stage.peakExecutionMemory() for stage in stages)
+
+    assert peak_memory(width=500) == peak_memory(width=1)
+
+
 def test_late_rows_revise_a_published_window(warehouse, arrive):
     health, first = warehouse.table(FEED_HEALTH), action("g", 1)
     quarter, years_later = dt.datetime(2024, 11, 5, 23), dt.datetime(2030, 1, 1, 0, 15)
