@@ -1,13 +1,15 @@
 """Checking actions against the schedule and the player list as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starmart.functions.basketball import FINAL
+from starmart.functions.basketball import FINAL, names_someone
 from starmart.model.facts import build_actions, describe_games
 from starmart.model.lineage import first_delivered
 from starmart.operators.keys import KeySet, look_up
 from starmart.schema import BIGINT, INT, STRING, TableSpec, record
 from starmart.sources.delivery import Delivery
+from starmart.storage.scratch import checkpoint
 from starmart.storage.table import StoredTable
 from starmart.streaming.runner import StreamJob
 
@@ -17,29 +19,39 @@ ACTION_ALERTS = TableSpec(
     key=("feed_row", "rule"),
 )
 
-# When each rule is broken, in terms of an action joined to its game and its player.
-RULES = {
+# When each rule about games is broken, in terms of an action joined to its game.
+GAME_RULES = {
     "unknown_game": "game_known IS NULL",
     "foreign_team": (
         "game_known AND team_id != 0 AND NOT (team_id <=> home_team_id OR team_id <=> away_team_id)"
     ),
-    "unknown_player": "player_id != 0 AND player_known IS NULL",
     "score_above_final": f"game_status = {FINAL} AND (score_home > home_score OR score_away > away_score)",
 }
 
 
 def broken_rules(actions: DataFrame, games: DataFrame, players: DataFrame) -> DataFrame:
-    """One row per action row and rule that it breaks; batch or stream. Games and players are unique."""
+    """One row per action row and rule that it breaks; batch or stream. Games are unique."""
     facts = ["game_status", "home_team_id", "away_team_id", "home_score", "away_score"]
-    broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in RULES.items())
+    broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in GAME_RULES.items())
     with_game = look_up(actions, games.selectExpr("game_id", "true game_known", *facts), ["game_id"], "left")
+    by_unknown = _by_unknown_players(actions, players.select("player_id"))
     return (
-        look_up(with_game, players.selectExpr("player_id", "true player_known"), ["player_id"], "left")
-        .selectExpr("feed_row", f"explode(array({broken})) AS rule", "game_id", "action_number")
+        with_game.selectExpr("feed_row", f"explode(array({broken})) AS rule", "game_id", "action_number")
         .where("rule IS NOT NULL")
+        .union(by_unknown.selectExpr("feed_row", "'unknown_player' AS rule", "game_id", "action_number"))
     )
 
 
+def _by_unknown_players(actions: DataFrame, players: DataFrame) -> DataFrame:
+    """The actions whose player is not listed. A batch compares only its distinct ids, sparing the actions a shuffle."""
+    named = actions.where(names_someone("player_id"))
+    if named.isStreaming:
+        return named.join(players, "player_id", "left_anti")
+    acting = KeySet(checkpoint(named.select("player_id").distinct()))
+    unknown = acting.keys.join(acting.select_from(players).distinct(), "player_id", "left_anti")
+    return KeySet(checkpoint(unknown)).select_from(named)
+
+
 def raise_alerts(pbp: DataFrame, schedule_path: str, players_path: str, alerts: StoredTable) -> StreamJob:
     """After each micro-batch, add to `alerts` those that are not there yet.
 
@@ -47,14 +59,14 @@ def raise_alerts(pbp: DataFrame, schedule_path: str, players_path: str, alerts:
     The feeds are opened anew for each batch, which lets a running job see files that are added to them.
     """
 
-    # Joining per batch lets Spark adapt to the many actions without a player, which all have one key.
+    # Joining per batch narrows the schedule to the batch's games, which mostly fit a broadcast.
     def apply(batch: DataFrame, batch_id: int) -> None:
         feeds = Delivery(batch.sparkSession, {"schedule": schedule_path, "players": players_path})
         played = KeySet(batch.select("game_id").distinct())
         games = first_delivered(played.select_from(describe_games(feeds["schedule"])), ["game_id"])
-        acting = KeySet(batch.select("player_id").distinct())
-        players = acting.select_from(feeds["players"].selectExpr("playerId AS player_id")).distinct()
-        alerts.insert_new(broken_rules(batch, games, players).distinct())
+        players = feeds["players"].selectExpr("playerId AS player_id")
+        broken = broken_rules(batch, F.broadcast(games) if played.is_broadcast else games, players)
+        alerts.insert_new(broken.distinct())
 
     watched = ["feed_row", "game_id", "action_number", "team_id", "player_id", "score_home", "score_away"]
     return StreamJob(build_actions(pbp).select(*watched), apply, [alerts])

@@ -8,19 +8,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from starmart.model.facts import build_actions
+from starmart.model.facts import build_actions, describe_games
+from starmart.operators import keys
 from starmart.plans.etl import run_etl
 from starmart.plans.streams import STREAMS, stream_job
+from starmart.sources.feeds import PBP
 from starmart.storage.scratch import checkpoint
 from starmart.storage.table import StoredTable
 from starmart.streaming import runner
 from starmart.streaming.actions import LIVE_ACTIONS, LIVE_QUARANTINE
-from starmart.streaming.alerts import ACTION_ALERTS
+from starmart.streaming.alerts import ACTION_ALERTS, broken_rules, raise_alerts
 from starmart.streaming.boxscores import BOXSCORE_VERSIONS, LIVE_PLAYER_STATS
 from starmart.streaming.health import ARRIVALS, FEED_HEALTH
 from starmart.streaming.scoreboard import SCOREBOARD, scoreboard
 from tests.feeds import AWAY, HOME, action, boxscore, deliver, feed_table, game, line, player, typed_feed, write_table
-from tests.support import rows_of, stages_of
+from tests.support import frame, rows_of, setting, stages_of
 
 
 @pytest.fixture
@@ -120,6 +122,44 @@ def test_each_alert_is_raised_once(spark, warehouse, arrive, tmp_path):
     ]
 
 
+def test_actions_that_break_no_rule_are_not_shuffled(spark, warehouse, tmp_path):
+    feeds = deliver(spark, tmp_path, schedule=[game("g")], players=[player(1)]).paths
+    numbered = spark.range(20_000).crossJoin(F.broadcast(typed_feed(spark, "pbp", action("g", 1))))
+    varied = {"feedRow": "id", "personId": "IF(id = 5, 2, id % 2)", "gameId": "IF(id = 6, 'h', 'g')"}
+    pbp = numbered.withColumns({name: F.expr(value) for name, value in varied.items()})
+    job = raise_alerts(pbp, feeds["schedule"], feeds["players"], warehouse.table(ACTION_ALERTS))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        stages = stages_of(spark, lambda: job.process(job.stream, 0))
+    assert rows_of(job.tables[0].read(), "feed_row", "rule") == [(5, "unknown_player"), (6, "unknown_game")]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2_000
+
+
+def test_alerts_are_the_same_for_more_games_and_players_than_a_broadcast_takes(
+    spark, warehouse, arrive, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 1)
+    feeds = deliver(spark, tmp_path, schedule=[game("g")], players=[player(1), player(1), player(None)]).paths
+    rows = [action("g", number, personId=person) for number, person in enumerate([1, 0, None, 2])]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        arrive("alerts", [*rows, action("h", 1, personId=3)], **feeds)
+    assert rows_of(warehouse.table(ACTION_ALERTS).read(), "feed_row", "rule") == [
+        (4, "unknown_player"),
+        (5, "unknown_game"),
+        (5, "unknown_player"),
+    ]
+
+
+def test_the_rules_apply_to_a_stream_directly(spark, tmp_path):
+    rows = [action("g", 1, personId=1), action("g", 2, personId=0), action("h", 3, personId=2)]
+    write_table(tmp_path / "inbox" / "0.parquet", feed_table("pbp", rows))
+    actions = build_actions(runner.read_feed_stream(spark, PBP, str(tmp_path / "inbox")))
+    games, found = describe_games(typed_feed(spark, "schedule", game("g"))), []
+    broken = broken_rules(actions, games, frame(spark, "player_id bigint", (1,)))
+    job = runner.StreamJob(broken, lambda batch, _: found.extend(rows_of(batch, "feed_row", "rule")), [])
+    job.catch_up(str(tmp_path / "progress"))
+    assert found == [(3, "unknown_game"), (3, "unknown_player")]
+
+
 def test_a_quarantined_game_or_player_is_not_unknown(spark, warehouse, arrive, tmp_path):
     feeds = deliver(spark, tmp_path, schedule=[game("g", arenaCity=None)], players=[player(1, lastName=None)])
     run_etl(warehouse, feeds, validate=False)
