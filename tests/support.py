@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -84,8 +85,23 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
         context.removeJobTag(tag)
     jvm_context = context._jsc.sc()
     jvm_context.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, jvm_context.statusTracker().getJobIdsForTag(tag))
-    return [jvm_context.statusStore().lastStageAttempt(n) for n in {n for job in jobs for n in job.stageIds}]
+    store, stages = jvm_context.statusStore(), {}
+    for job in jvm_context.statusTracker().getJobIdsForTag(tag):
+        found = dict(_retained_stages(store, context.statusTracker().getJobInfo(job).stageIds))
+        completed = sum(stage.status().name() == "COMPLETE" for stage in found.values())
+        assert completed >= store.job(job).numCompletedStages(), "Spark has forgotten stages that ran"
+        stages.update(found)
+    return list(stages.values())
+
+
+def _retained_stages(store, stage_ids) -> Iterator[tuple]:
+    """The stages that Spark still knows, by id. A full history loses skipped ones first, however recent."""
+    for stage_id in stage_ids:
+        try:
+            yield stage_id, store.lastStageAttempt(stage_id)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() != "java.util.NoSuchElementException":
+                raise
 
 
 def _sort_key(row: tuple) -> tuple:
